@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.functions.text import normalize_code
+
 from contrail.functions.codelists import (
     clean_airport_name,
     month_number,
@@ -98,7 +100,7 @@ def unique_code_map(dimension: DataFrame, key: str = "iata", value: str = "icao"
     distinct non-NULL value; ambiguous codes map to NULL."""
     return (
         dimension.where(F.col(value).isNotNull())
-        .groupBy(F.upper(F.trim(key)).alias("code"))
+        .groupBy(normalize_code(key).alias("code"))
         .agg(F.when(F.count_distinct(value) == 1, F.min(value)).alias(value))
     )
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.functions.text import ascii_lower
+
 from contrail.functions.flights import airline_icao, is_hex_address, trim_callsign
 from contrail.functions.time import epoch_to_local, settle_cutoff_epoch
 from contrail.schemas import FLIGHT_RECORD_COLUMNS
@@ -51,7 +53,7 @@ def settled_only(records: DataFrame, as_of, lag_days: int = 4, time_col: str = "
 
 def flight_key() -> list[Column]:
     """The flight key: lower-cased aircraft address and take-off second."""
-    return [F.lower("icao24").alias("icao24"), F.col("firstSeen")]
+    return [ascii_lower("icao24").alias("icao24"), F.col("firstSeen")]
 
 
 def _version_rank() -> Column:

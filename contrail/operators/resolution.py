@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.functions.text import normalize_code, ascii_lower
+
 from contrail.functions.time import SECONDS_PER_DAY, settle_cutoff_epoch
 from contrail.operators.codelists import unique_code_map
 from contrail.operators.offers import SEGMENT_COLUMNS
@@ -20,7 +22,7 @@ OFFERED_FLIGHT = ["airlineCode", "flightId", "departureAirportCode", "arrivalAir
 
 
 def _norm(c) -> Column:
-    return F.upper(F.trim(c))
+    return normalize_code(c)
 
 
 def expected_callsign(airline_icao: Column, airline_code: Column, flight_id: Column) -> Column:
@@ -111,7 +113,7 @@ def offer_history(resolved: DataFrame, records: DataFrame, as_of, lookback_days:
             F.trim("callsign").alias("cs"),
             F.col("estDepartureAirport").alias("dep"),
             F.col("estArrivalAirport").alias("arr"),
-            F.lower("icao24").alias("aircraft"),
+            ascii_lower("icao24").alias("aircraft"),
             F.col("firstSeen").alias("t"),
         )
         .where(F.col("cs").isNotNull() & (F.col("cs") != ""))
@@ -125,15 +127,18 @@ def offer_history(resolved: DataFrame, records: DataFrame, as_of, lookback_days:
     )
     matched = (
         targets.join(sightings, cond, "inner")
-        .groupBy(*[F.col(c) for c in OFFERED_FLIGHT])
+        .groupBy(*[F.col(c).alias(f"_m{i}") for i, c in enumerate(OFFERED_FLIGHT)])
         .agg(
             F.count_distinct(F.col("aircraft"), F.col("t")).alias("sightings"),
             F.max("t").alias("last_t"),
         )
     )
-    out = offered.join(matched, [offered[c].eqNullSafe(matched[c]) for c in OFFERED_FLIGHT], "left")
+    # Resolvable flights have every key column set, so a plain equi-join suffices.
+    out = offered.join(
+        matched, [F.col(c) == F.col(f"_m{i}") for i, c in enumerate(OFFERED_FLIGHT)], "left"
+    )
     return out.select(
-        *[offered[c] for c in OFFERED_FLIGHT],
+        *OFFERED_FLIGHT,
         "expectedCallsign",
         F.when(resolvable, F.coalesce("sightings", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("sightings"),
         F.when(resolvable, F.timestamp_seconds("last_t")).alias("last_seen"),

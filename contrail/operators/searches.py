@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.functions.text import normalize_code
+
 # The seven parallel lists of a search batch and the search column each fills.
 BATCH_LISTS = [
     ("from_airports", "from_airport_iata"),
@@ -117,8 +119,8 @@ def page_offsets(first_pages: DataFrame) -> DataFrame:
 
 def search_demand(searches: DataFrame) -> DataFrame:
     """Searches, round trips and passengers per normalized pair and travel month."""
-    f = F.upper(F.trim("from_airport_iata"))
-    t = F.upper(F.trim("to_airport_iata"))
+    f = normalize_code("from_airport_iata")
+    t = normalize_code("to_airport_iata")
     passengers = (
         F.coalesce("adults", F.lit(DEFAULT_ADULTS))
         + F.coalesce("children", F.lit(DEFAULT_CHILDREN))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.functions.text import ascii_lower
+
 from contrail.functions.time import SECONDS_PER_DAY, epoch_utc_date, settle_cutoff_epoch
 
 
@@ -220,7 +222,7 @@ def approx_distinct_aircraft(records: DataFrame, lg_config_k: int = 12) -> DataF
         )
         .groupBy(F.col("estDepartureAirport").alias("airport"),
                  epoch_utc_date("firstSeen").alias("flight_date"))
-        .agg(F.hll_sketch_agg(F.lower("icao24"), lg_config_k).alias("sketch"))
+        .agg(F.hll_sketch_agg(ascii_lower("icao24"), lg_config_k).alias("sketch"))
         .select("airport", "flight_date",
                 F.hll_sketch_estimate("sketch").cast("double").alias("aircraft_estimate"))
     )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.functions.text import ascii_lower
+
 from contrail.operators import flights as fl
 from contrail.operators import traffic as tr
 from contrail.plans.defaults import AS_OF
@@ -54,7 +56,7 @@ def flight_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """
     s = sightings(spark, root)
     cs = F.col("callsign")
-    per_key = s.groupBy("extracted_at", F.lower("icao24").alias("k1"), F.col("firstSeen").alias("k2")).agg(
+    per_key = s.groupBy("extracted_at", ascii_lower("icao24").alias("k1"), F.col("firstSeen").alias("k2")).agg(
         F.count("*").alias("rows"),
         F.count_if(is_unparsable()).alias("unparsable"),
         F.count_if(cs.isNull()).alias("null_callsign"),
