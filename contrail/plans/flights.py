@@ -9,6 +9,7 @@ from contrail.functions.text import ascii_lower
 
 from contrail.operators import flights as fl
 from contrail.operators import traffic as tr
+from contrail.plans import sql as sq
 from contrail.plans.defaults import AS_OF
 from contrail.session import run_folder
 from contrail.sinks.parquet import write_parquet
@@ -139,3 +140,144 @@ def late_landed_flights(spark: SparkSession, root: str, late_days: int = 6) -> D
 
 def top_callsigns(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     return tr.top_callsigns(sightings(spark, root), k)
+
+
+# Plain-SQL statements of the same results over the stored tables.
+
+FLIGHTS_DEDUP_SQL = f"WITH {sq.DEDUPLICATED_FLIGHTS} SELECT * FROM flights_dedup"
+
+SETTLED_FLIGHTS_SQL = f"SELECT * FROM flight_sightings WHERE firstSeen < {sq.CUTOFF}"
+
+NULL_CALLSIGN_COUNT_SQL = "SELECT count(*) FILTER (WHERE callsign IS NULL) AS cnt FROM flight_sightings"
+
+FLIGHTS_CLEAN_SQL = f"""
+SELECT icao24, {sq.utc_text('firstSeen')} AS firstSeen, estDepartureAirport,
+       {sq.utc_text('lastSeen')} AS lastSeen, estArrivalAirport, trim(callsign) AS callsign,
+       estDepartureAirportHorizDistance, estDepartureAirportVertDistance,
+       estArrivalAirportHorizDistance, estArrivalAirportVertDistance,
+       departureAirportCandidatesCount, arrivalAirportCandidatesCount,
+       substr(trim(callsign), 1, 3) AS airlineIcao
+FROM flight_sightings"""
+
+FLIGHT_QUALITY_REPORT_SQL = f"""
+SELECT extracted_at,
+       count(*) AS records,
+       count(*) FILTER (WHERE {sq.ALL_FIELDS_NULL}) AS unparsable,
+       count(*) FILTER (WHERE callsign IS NULL) AS null_callsign,
+       count(*) FILTER (WHERE callsign IS NOT NULL AND trim(callsign) = '') AS blank_callsign,
+       count(*) FILTER (WHERE estDepartureAirport IS NULL) AS null_departure,
+       count(*) FILTER (WHERE estArrivalAirport IS NULL) AS null_arrival,
+       count(*) FILTER (WHERE lastSeen < firstSeen) AS negative_duration,
+       count(*)
+         - count(DISTINCT CASE WHEN icao24 IS NOT NULL AND firstSeen IS NOT NULL
+                               THEN lower(icao24) || '|' || CAST(firstSeen AS VARCHAR) END)
+         - count(*) FILTER (WHERE icao24 IS NULL OR firstSeen IS NULL) AS repeated
+FROM flight_sightings GROUP BY extracted_at"""
+
+QUARANTINE_FLIGHT_RECORDS_SQL = f"""
+SELECT source_file, icao24, firstSeen, lastSeen, callsign,
+       CASE WHEN {sq.ALL_FIELDS_NULL} THEN 'unparsable'
+            WHEN icao24 IS NULL OR firstSeen IS NULL THEN 'missing_key'
+            WHEN NOT regexp_full_match(icao24, '[0-9A-Fa-f]{{6}}') THEN 'bad_icao24'
+            WHEN lastSeen IS NOT NULL AND lastSeen < firstSeen THEN 'negative_duration'
+       END AS reason
+FROM flight_sightings"""
+
+ROUTE_DAILY_FLIGHTS_SQL = f"""
+WITH {sq.DEDUPLICATED_FLIGHTS}
+SELECT {sq.utc_date('firstSeen')} AS flight_date, estDepartureAirport, estArrivalAirport,
+       count(*) AS flights, count(DISTINCT icao24) AS aircraft
+FROM flights_dedup WHERE estDepartureAirport IS NOT NULL AND estArrivalAirport IS NOT NULL
+GROUP BY ALL"""
+
+AIRLINE_DAILY_FLIGHTS_SQL = f"""
+WITH {sq.DEDUPLICATED_FLIGHTS}
+SELECT {sq.utc_date('firstSeen')} AS flight_date, substr(callsign, 1, 3) AS airlineIcao,
+       count(*) AS flights, count(DISTINCT callsign) AS callsigns
+FROM flights_dedup WHERE callsign IS NOT NULL AND callsign <> ''
+GROUP BY ALL"""
+
+AIRPORT_DAILY_TRAFFIC_SQL = f"""
+WITH {sq.DEDUPLICATED_FLIGHTS},
+ev AS (
+  SELECT {sq.utc_date('firstSeen')} AS traffic_date, estDepartureAirport AS airport, 1 AS dep, 0 AS arr
+  FROM flights_dedup WHERE estDepartureAirport IS NOT NULL
+  UNION ALL
+  SELECT {sq.utc_date('lastSeen')}, estArrivalAirport, 0, 1
+  FROM flights_dedup WHERE estArrivalAirport IS NOT NULL AND lastSeen IS NOT NULL
+)
+SELECT traffic_date, airport, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals
+FROM ev GROUP BY ALL"""
+
+CALLSIGN_LAST_SEEN_SQL = f"""
+WITH {sq.DEDUPLICATED_FLIGHTS}
+SELECT callsign, count(*) AS flights, {sq.epoch_ts('min(firstSeen)')} AS first_seen,
+       {sq.epoch_ts('max(firstSeen)')} AS last_seen,
+       count(DISTINCT {sq.utc_date('firstSeen')}) AS days_seen
+FROM flights_dedup WHERE callsign IS NOT NULL AND callsign <> '' GROUP BY callsign"""
+
+DISCONTINUED_CALLSIGNS_SQL = f"""
+WITH {sq.DEDUPLICATED_FLIGHTS}
+SELECT callsign,
+       count(*) FILTER (WHERE firstSeen >= {sq.CUTOFF - 60 * 86400} AND firstSeen < {sq.CUTOFF - 14 * 86400}) AS flights_before,
+       {sq.epoch_ts(f'max(firstSeen) FILTER (WHERE firstSeen < {sq.CUTOFF - 14 * 86400})')} AS last_seen
+FROM flights_dedup WHERE callsign IS NOT NULL AND callsign <> ''
+GROUP BY callsign
+HAVING flights_before >= 5
+   AND count(*) FILTER (WHERE firstSeen >= {sq.CUTOFF - 14 * 86400} AND firstSeen < {sq.CUTOFF}) = 0"""
+
+NEW_CALLSIGNS_SQL = f"""
+WITH {sq.DEDUPLICATED_FLIGHTS}
+SELECT callsign, {sq.epoch_ts('min(firstSeen)')} AS first_seen,
+       count(*) FILTER (WHERE firstSeen < {sq.CUTOFF}) AS flights
+FROM flights_dedup WHERE callsign IS NOT NULL AND callsign <> ''
+GROUP BY callsign
+HAVING min(firstSeen) >= {sq.CUTOFF - 14 * 86400} AND min(firstSeen) < {sq.CUTOFF}"""
+
+AIRCRAFT_ROTATIONS_SQL = f"""
+WITH {sq.DEDUPLICATED_FLIGHTS}
+SELECT icao24, firstSeen, callsign, estArrivalAirport,
+       lead(firstSeen) OVER w AS next_firstSeen,
+       lead(callsign) OVER w AS next_callsign,
+       lead(estDepartureAirport) OVER w AS next_estDepartureAirport,
+       lead(firstSeen) OVER w - lastSeen AS ground_seconds
+FROM flights_dedup WINDOW w AS (PARTITION BY icao24 ORDER BY firstSeen)"""
+
+AIRCRAFT_TURNAROUNDS_SQL = f"""
+WITH r AS ({AIRCRAFT_ROTATIONS_SQL})
+SELECT estArrivalAirport AS airport, count(*) AS turnarounds, avg(ground_seconds) AS avg_ground_seconds,
+       min(ground_seconds) AS min_ground_seconds, max(ground_seconds) AS max_ground_seconds
+FROM r WHERE estArrivalAirport IS NOT NULL AND estArrivalAirport = next_estDepartureAirport
+  AND ground_seconds BETWEEN 0 AND 86400
+GROUP BY estArrivalAirport"""
+
+FLIGHT_DURATION_STATS_SQL = f"""
+WITH {sq.DEDUPLICATED_FLIGHTS}
+SELECT estDepartureAirport, estArrivalAirport, count(*) AS flights,
+       avg(lastSeen - firstSeen) AS avg_seconds, stddev_samp(lastSeen - firstSeen) AS stddev_seconds,
+       min(lastSeen - firstSeen) AS min_seconds, max(lastSeen - firstSeen) AS max_seconds
+FROM flights_dedup
+WHERE estDepartureAirport IS NOT NULL AND estArrivalAirport IS NOT NULL AND lastSeen >= firstSeen
+GROUP BY ALL"""
+
+LATE_LANDED_FLIGHTS_SQL = f"""
+SELECT {sq.utc_date('firstSeen')} AS flight_date, count(*) AS records,
+       count(*) FILTER (WHERE extracted_at - {sq.utc_date('firstSeen')} > 6) AS late_records,
+       count(*) FILTER (WHERE extracted_at - {sq.utc_date('firstSeen')} <= 4) AS settled_by_4,
+       CAST(max(extracted_at - {sq.utc_date('firstSeen')}) AS INTEGER) AS max_lag_days
+FROM flight_sightings WHERE firstSeen IS NOT NULL GROUP BY 1"""
+
+TOP_CALLSIGNS_SQL = """
+WITH c AS (
+  SELECT trim(callsign) AS callsign, count(*) AS records FROM flight_sightings
+  WHERE trim(callsign) <> '' GROUP BY 1
+), r AS (SELECT callsign, records, CAST(rank() OVER (ORDER BY records DESC) AS INTEGER) AS records_rank FROM c)
+SELECT * FROM r WHERE records_rank <= 100"""
+
+AIRCRAFT_DAILY_UTILIZATION_SQL = f"""
+WITH {sq.DEDUPLICATED_FLIGHTS}
+SELECT icao24, {sq.utc_date('firstSeen')} AS flight_date, count(*) AS flights,
+       sum(lastSeen - firstSeen) / 3600.0 AS airborne_hours,
+       list_sort(coalesce(list(DISTINCT substr(callsign, 1, 3)) FILTER (WHERE callsign <> ''), [])) AS airlines
+FROM flights_dedup WHERE lastSeen IS NOT NULL AND lastSeen >= firstSeen
+GROUP BY ALL"""
