@@ -26,16 +26,19 @@ def global_windows(cursors: DataFrame, as_of) -> DataFrame:
     next begins one second after that end, so windows are closed, disjoint
     and 7,201 s apart.  A cursor at or after the cutoff gives no rows.
     """
-    cutoff = settle_cutoff_epoch(as_of)
-    begin = F.unix_seconds("cursor_at")
-    starts = F.sequence(begin, F.lit(cutoff - 1), F.lit(GLOBAL_WINDOW_SECONDS + 1))
+    cutoff_us = settle_cutoff_epoch(as_of) * 1_000_000
+    step_us = (GLOBAL_WINDOW_SECONDS + 1) * 1_000_000
+    begin = F.unix_micros("cursor_at")
+    starts = F.sequence(begin, F.lit(cutoff_us - 1), F.lit(step_us))
     return (
-        cursors.where((F.col("kind") == "global") & (begin < cutoff))
+        cursors.where((F.col("kind") == "global") & (begin < cutoff_us))
         .select("cursor_id", F.explode(starts).alias("b"))
         .select(
             "cursor_id",
-            F.timestamp_seconds("b").alias("window_begin"),
-            F.timestamp_seconds(F.least(F.col("b") + GLOBAL_WINDOW_SECONDS, F.lit(cutoff))).alias("window_end"),
+            F.timestamp_micros("b").alias("window_begin"),
+            F.timestamp_micros(
+                F.least(F.col("b") + GLOBAL_WINDOW_SECONDS * 1_000_000, F.lit(cutoff_us))
+            ).alias("window_end"),
         )
     )
 
