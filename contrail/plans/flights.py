@@ -281,3 +281,15 @@ SELECT icao24, {sq.utc_date('firstSeen')} AS flight_date, count(*) AS flights,
        list_sort(coalesce(list(DISTINCT substr(callsign, 1, 3)) FILTER (WHERE callsign <> ''), [])) AS airlines
 FROM flights_dedup WHERE lastSeen IS NOT NULL AND lastSeen >= firstSeen
 GROUP BY ALL"""
+
+
+def flights_upsert(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Merge each landing date's records, in date order, into a keyed flight table."""
+    from contrail.operators.upsert import merge_flights, read_flights
+
+    table = output or run_folder(spark, "flights_upsert")
+    s = sightings(spark, root)
+    dates = [r[0] for r in s.select("extracted_at").distinct().orderBy("extracted_at").collect()]
+    for d in dates:
+        merge_flights(spark, table, s.where(F.col("extracted_at") == F.lit(d)), d)
+    return read_flights(spark, table)
