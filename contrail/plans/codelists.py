@@ -12,7 +12,7 @@ from contrail.sinks.landing import land_tables
 from contrail.sinks.parquet import write_snapshot
 from contrail.sources import codelists as src
 from contrail.sources.html import extract_html_tables as _extract
-from contrail.sources.tables import read_table
+from contrail.sources.tables import read_table, spread
 
 AIRPORT_LINES = "airport_list_lines"
 AIRLINE_LINES = "airline_list_lines"
@@ -80,7 +80,7 @@ def airport_dimension_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_html_tables(spark: SparkSession, root: str) -> DataFrame:
-    return _extract(read_table(spark, root, WIKI_PAGES))
+    return _extract(spread(read_table(spark, root, WIKI_PAGES)))
 
 
 def html_tables_to_csv(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -88,5 +88,5 @@ def html_tables_to_csv(spark: SparkSession, root: str, output: str | None = None
     other pages under their own root."""
     out = output or run_folder(spark, "html_tables_to_csv")
     pages = read_table(spark, root, WIKI_PAGES)
-    rows = _extract(pages).checkpoint()
+    rows = _extract(spread(pages)).checkpoint()
     return land_tables(rows, pages, f"{out}/airports", f"{out}/other")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators import codelists as cl
 from contrail.operators import resolution as rs
-from contrail.operators import flights as fl
 from contrail.plans.codelists import airline_lines, airport_lines
 from contrail.plans.defaults import AS_OF, CODE_LIST_DATE, LOOKBACK_DAYS
 from contrail.plans.flights import sightings
 from contrail.plans.offers import segments
+from contrail.session import checkpoint_root
 from contrail.sources.tables import read_table
 
 
@@ -33,7 +33,9 @@ def offer_flight_history(spark: SparkSession, root: str, extract_date=CODE_LIST_
 def unflown_offers(spark: SparkSession, root: str, extract_date=CODE_LIST_DATE,
                    as_of=AS_OF, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Offered legs whose flight was not seen flying on its route recently."""
-    resolved = resolve_offer_codes(spark, root, extract_date)
+    checkpoint_root(spark)
+    # Parsed once, read twice: by the history and by the final semi-join.
+    resolved = resolve_offer_codes(spark, root, extract_date).checkpoint()
     history = rs.offer_history(resolved, sightings(spark, root), as_of, lookback_days)
     return rs.unflown_offers(resolved, history)
 

@@ -13,7 +13,7 @@ from contrail.session import run_folder
 from contrail.sinks.landing import OFFER_SOURCE, land_offers
 from contrail.sinks.parquet import write_compacted
 from contrail.sources.offers import parsed_pages, scan_offer_pages as _scan_pages
-from contrail.sources.tables import read_table
+from contrail.sources.tables import read_table, spread
 
 OFFER_PAGES = "offer_pages"
 
@@ -22,9 +22,14 @@ def pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, OFFER_PAGES)
 
 
+def spread_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Landed pages spread over all cores before their bodies are parsed."""
+    return spread(pages(spark, root))
+
+
 def parsed(spark: SparkSession, root: str) -> DataFrame:
     """Landed pages whose body is a JSON object, with ``page`` parsed."""
-    return parsed_pages(pages(spark, root))
+    return parsed_pages(spread_pages(spark, root))
 
 
 def segments(spark: SparkSession, root: str) -> DataFrame:
@@ -45,7 +50,7 @@ def offers_to_segments(spark: SparkSession, root: str, output: str | None = None
 
 
 def scan_offer_pages(spark: SparkSession, root: str) -> DataFrame:
-    return _scan_pages(pages(spark, root))
+    return _scan_pages(spread_pages(spark, root))
 
 
 def offer_items(spark: SparkSession, root: str) -> DataFrame:
@@ -91,11 +96,11 @@ def offer_leg_observations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def offer_page_quality(spark: SparkSession, root: str) -> DataFrame:
-    return oa.offer_page_quality(pages(spark, root))
+    return oa.offer_page_quality(spread_pages(spark, root))
 
 
 def offer_schema_drift(spark: SparkSession, root: str) -> DataFrame:
-    return oa.offer_schema_drift(pages(spark, root))
+    return oa.offer_schema_drift(spread_pages(spark, root))
 
 
 def land_offer_pages(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

@@ -5,6 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer splits than the cluster's parallelism.
+
+    Costly per-row parsing (JSON bodies, HTML pages) runs one task per input
+    split; a small table stored as one row group would be parsed by a
+    single core.  A large table already has many splits and is left alone,
+    so no shuffle is added where the scan is parallel anyway.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored under folder ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
