@@ -90,3 +90,82 @@ def html_tables_to_csv(spark: SparkSession, root: str, output: str | None = None
     pages = read_table(spark, root, WIKI_PAGES)
     rows = _extract(spread(pages)).checkpoint()
     return land_tables(rows, pages, f"{out}/airports", f"{out}/other")
+
+
+# Plain-SQL statements of the same results over the stored tables.  CSV
+# fields are split with a regular expression: every field follows a comma
+# once the line is prefixed with one, and is either quoted (with doubled
+# inner quotes) or runs to the next comma.
+
+_FIELD = r""",(\s*"(?:[^"]|"")*"\s*|[^,]*)"""
+_FIELD_NO_TRIM = r""",("(?:[^"]|"")*"|[^,]*)"""
+
+
+def _fields_sql(table: str, where: str, trim: bool) -> str:
+    pattern = _FIELD if trim else _FIELD_NO_TRIM
+    clean = "trim(x, ' \t')" if trim else "x"
+    return f"""
+  SELECT source_file, line_no,
+         list_transform(regexp_extract_all(',' || line, '{pattern}', 1),
+           lambda x: CASE WHEN length({clean}) >= 2 AND starts_with({clean}, '"') AND ends_with({clean}, '"')
+                          THEN nullif(replace(substr({clean}, 2, length({clean}) - 2), '""', '"'), '')
+                          ELSE nullif({clean}, '') END) AS v
+  FROM {table} WHERE line <> '' AND {where}"""
+
+
+def _month(expr: str) -> str:
+    months = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+    whens = " ".join(f"WHEN '{m}' THEN '{i:02d}'" for i, m in enumerate(months, start=1))
+    return f"(CASE {expr} {whens} END)"
+
+
+SCAN_AIRPORT_LINES_SQL = f"""
+WITH f AS ({_fields_sql('airport_list_lines', "NOT starts_with(line, '-')", False)})
+SELECT source_file, line_no, v[1] AS f1, v[2] AS f2, v[3] AS f3, v[4] AS f4, v[5] AS f5, v[6] AS f6
+FROM f WHERE len(v) = 6"""
+
+SCAN_AIRLINE_LINES_SQL = f"""
+WITH f AS ({_fields_sql('airline_list_lines', "ends_with(source_file, '.csv')", True)})
+SELECT source_file, line_no, v[1] AS f1, v[2] AS f2, v[3] AS f3, v[4] AS f4, v[5] AS f5, v[6] AS f6
+FROM f WHERE len(v) = 6"""
+
+
+def _airports_sql(where: str, keep: str = "") -> str:
+    return f"""
+WITH f AS ({_fields_sql('airport_list_lines', "NOT starts_with(line, '-') AND ends_with(source_file, '.csv') AND " + where, False)}),
+b AS (
+  SELECT {keep} v[1] AS iata, v[2] AS icao, v[3] AS airportName, v[4] AS locationServed, v[5] AS timezone,
+         replace(v[6], '–', '-') AS daylightSavingPeriod
+  FROM f WHERE len(v) = 6 AND v[1] IS NOT NULL AND v[1] <> 'IATA'
+)
+SELECT {"extracted_at," if keep else ""} iata, icao, replace(replace(replace(airportName, '[', ''), '1', ''), ']', '') AS airportName,
+       locationServed, timezone, daylightSavingPeriod,
+       {_month("string_split(daylightSavingPeriod, '-')[1]")} AS monthDaylightSavingStart,
+       {_month("regexp_replace(string_split(daylightSavingPeriod, '-')[2], '[0-9]', '', 'g')")} AS monthDaylightSavingEnd
+FROM b"""
+
+
+def _airlines_sql(where: str, keep: str = "") -> str:
+    return f"""
+WITH f AS ({_fields_sql('airline_list_lines', "ends_with(source_file, '.csv') AND " + where, True)})
+SELECT {keep} v[1] AS iata, v[2] AS icao, v[3] AS airline, v[4] AS callsign, v[5] AS country_region, v[6] AS comments
+FROM f WHERE len(v) = 6 AND v[1] IS NOT NULL AND v[1] <> 'IATA'"""
+
+
+_DATE = f"'%/extracted_at={CODE_LIST_DATE.isoformat()}/%'"
+_EXTRACTED = "CAST(regexp_extract(source_file, '/extracted_at=([0-9-]+)/', 1) AS DATE) AS extracted_at,"
+
+AIRPORTS_SNAPSHOT_SQL = _airports_sql(f"source_file LIKE {_DATE}")
+AIRLINES_SNAPSHOT_SQL = _airlines_sql(f"source_file LIKE {_DATE}")
+
+AIRPORT_CODE_CONFLICTS_SQL = f"""
+WITH d AS ({_airports_sql('true', _EXTRACTED)})
+SELECT extracted_at, iata, list_sort(list(DISTINCT icao) FILTER (WHERE icao IS NOT NULL)) AS icao_codes,
+       count(*) AS row_count
+FROM d GROUP BY extracted_at, iata HAVING count(DISTINCT icao) >= 2"""
+
+AIRLINE_CODE_CONFLICTS_SQL = f"""
+WITH d AS ({_airlines_sql('true', _EXTRACTED)})
+SELECT extracted_at, iata, list_sort(list(DISTINCT icao) FILTER (WHERE icao IS NOT NULL)) AS icao_codes,
+       list_sort(list(DISTINCT airline) FILTER (WHERE airline IS NOT NULL)) AS airlines
+FROM d GROUP BY extracted_at, iata HAVING count(DISTINCT icao) >= 2"""

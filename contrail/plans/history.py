@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators import codelists as cl
 from contrail.operators import resolution as rs
-from contrail.plans.codelists import airline_lines, airport_lines
+from contrail.plans.codelists import AIRLINES_SNAPSHOT_SQL, AIRPORTS_SNAPSHOT_SQL, airline_lines, airport_lines
 from contrail.plans.defaults import AS_OF, CODE_LIST_DATE, LOOKBACK_DAYS
 from contrail.plans.flights import sightings
-from contrail.plans.offers import segments
+from contrail.plans.offers import OFFERS_TO_SEGMENTS_SQL, segments
 from contrail.session import checkpoint_root
 from contrail.sources.tables import read_table
 
@@ -73,3 +73,95 @@ def unknown_airline_callsigns(spark: SparkSession, root: str, extract_date=CODE_
         .groupBy("prefix")
         .agg(F.count("*").alias("records"), F.countDistinct("callsign").alias("callsigns"))
     )
+
+
+# Plain-SQL statements of the same results over the stored tables, built
+# from the statements of the offer legs and the code-list snapshots.
+
+_LO, _HI = rs.lookback_window(AS_OF, LOOKBACK_DAYS)
+
+
+def _code_map(source: str) -> str:
+    return (f"SELECT upper(trim(iata)) AS code, CASE WHEN count(DISTINCT icao) = 1 THEN min(icao) END AS icao "
+            f"FROM ({source}) WHERE icao IS NOT NULL GROUP BY 1")
+
+
+_NUMBER = "ltrim(substr(flightId, length(airlineCode) + 1), '0')"
+
+RESOLVE_OFFER_CODES_SQL = f"""
+WITH seg AS ({OFFERS_TO_SEGMENTS_SQL}),
+apm AS ({_code_map(AIRPORTS_SNAPSHOT_SQL)}),
+alm AS ({_code_map(AIRLINES_SNAPSHOT_SQL)})
+SELECT seg.*, d.icao AS departureAirportIcao, a.icao AS arrivalAirportIcao, l.icao AS airlineIcao,
+       CASE WHEN l.icao IS NOT NULL AND starts_with(flightId, airlineCode)
+                 AND regexp_full_match({_NUMBER}, '[0-9]+') THEN l.icao || {_NUMBER} END AS expectedCallsign
+FROM seg
+LEFT JOIN apm d ON upper(trim(seg.departureAirportCode)) = d.code
+LEFT JOIN apm a ON upper(trim(seg.arrivalAirportCode)) = a.code
+LEFT JOIN alm l ON upper(trim(seg.airlineCode)) = l.code"""
+
+_KEY = ["airlineCode", "flightId", "departureAirportCode", "arrivalAirportCode"]
+_KEY_MATCH = " AND ".join(f"o.{c} IS NOT DISTINCT FROM m.{c}" for c in _KEY)
+_RESOLVABLE = "o.expectedCallsign IS NOT NULL AND o.departureAirportIcao IS NOT NULL AND o.arrivalAirportIcao IS NOT NULL"
+
+OFFER_FLIGHT_HISTORY_SQL = f"""
+WITH r AS ({RESOLVE_OFFER_CODES_SQL}),
+o AS (SELECT DISTINCT airlineCode, flightId, departureAirportCode, arrivalAirportCode, expectedCallsign,
+             departureAirportIcao, arrivalAirportIcao FROM r),
+m AS (
+  SELECT o.airlineCode, o.flightId, o.departureAirportCode, o.arrivalAirportCode,
+         count(DISTINCT CASE WHEN s.icao24 IS NOT NULL THEN lower(s.icao24) || '|' || CAST(s.firstSeen AS VARCHAR) END) AS n,
+         max(s.firstSeen) AS last_t
+  FROM o JOIN flight_sightings s
+    ON trim(s.callsign) = o.expectedCallsign AND s.firstSeen >= {_LO} AND s.firstSeen < {_HI}
+   AND (s.estDepartureAirport IS NULL OR s.estDepartureAirport = o.departureAirportIcao)
+   AND (s.estArrivalAirport IS NULL OR s.estArrivalAirport = o.arrivalAirportIcao)
+  WHERE o.departureAirportIcao IS NOT NULL AND o.arrivalAirportIcao IS NOT NULL
+  GROUP BY 1, 2, 3, 4
+)
+SELECT o.airlineCode, o.flightId, o.departureAirportCode, o.arrivalAirportCode, o.expectedCallsign,
+       CASE WHEN {_RESOLVABLE} THEN coalesce(m.n, 0) ELSE 0 END AS sightings,
+       CASE WHEN {_RESOLVABLE} THEN make_timestamp(m.last_t * 1000000) END AS last_seen,
+       CASE WHEN NOT ({_RESOLVABLE}) THEN 'unresolved' WHEN coalesce(m.n, 0) > 0 THEN 'seen' ELSE 'not_seen' END AS status
+FROM o LEFT JOIN m ON {_KEY_MATCH}"""
+
+UNFLOWN_OFFERS_SQL = f"""
+WITH r AS ({RESOLVE_OFFER_CODES_SQL}), h AS ({OFFER_FLIGHT_HISTORY_SQL})
+SELECT id_number, departureAirportCode, departureDate, arrivalAirportCode, arrivalDate, airlineCode, flightId, expectedCallsign
+FROM r WHERE EXISTS (
+  SELECT 1 FROM h WHERE h.status = 'not_seen' AND {" AND ".join(f"h.{c} = r.{c}" for c in _KEY)})"""
+
+OFFERED_VS_FLOWN_BY_AIRLINE_SQL = f"""
+WITH h AS ({OFFER_FLIGHT_HISTORY_SQL})
+SELECT airlineCode, count(*) AS offered, count(*) FILTER (WHERE status = 'seen') AS seen,
+       count(*) FILTER (WHERE status = 'not_seen') AS not_seen, count(*) FILTER (WHERE status = 'unresolved') AS unresolved,
+       CAST(count(*) FILTER (WHERE status = 'not_seen') AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE status IN ('seen', 'not_seen')), 0) AS not_seen_share
+FROM h GROUP BY airlineCode"""
+
+ROUTE_SUPPLY_VS_OFFERS_SQL = f"""
+WITH r AS ({RESOLVE_OFFER_CODES_SQL}),
+flown AS (
+  SELECT DISTINCT estDepartureAirport AS departure_icao, estArrivalAirport AS arrival_icao, trim(callsign) AS cs
+  FROM flight_sightings
+  WHERE firstSeen >= {_LO} AND firstSeen < {_HI} AND estDepartureAirport IS NOT NULL
+    AND estArrivalAirport IS NOT NULL AND trim(callsign) <> ''
+),
+offered AS (
+  SELECT DISTINCT departureAirportIcao AS departure_icao, arrivalAirportIcao AS arrival_icao, expectedCallsign AS cs
+  FROM r WHERE expectedCallsign IS NOT NULL AND departureAirportIcao IS NOT NULL AND arrivalAirportIcao IS NOT NULL
+),
+pairs AS (SELECT departure_icao, arrival_icao FROM flown UNION SELECT departure_icao, arrival_icao FROM offered)
+SELECT p.departure_icao, p.arrival_icao,
+  (SELECT count(*) FROM flown f WHERE f.departure_icao = p.departure_icao AND f.arrival_icao = p.arrival_icao) AS flown_callsigns,
+  (SELECT count(*) FROM offered o WHERE o.departure_icao = p.departure_icao AND o.arrival_icao = p.arrival_icao) AS offered_callsigns,
+  (SELECT count(*) FROM flown f JOIN offered o USING (departure_icao, arrival_icao, cs)
+    WHERE f.departure_icao = p.departure_icao AND f.arrival_icao = p.arrival_icao) AS in_both
+FROM pairs p"""
+
+UNKNOWN_AIRLINE_CALLSIGNS_SQL = f"""
+WITH known AS (SELECT DISTINCT icao FROM ({AIRLINES_SNAPSHOT_SQL}) WHERE icao IS NOT NULL),
+c AS (SELECT trim(callsign) AS callsign, substr(trim(callsign), 1, 3) AS prefix FROM flight_sightings
+      WHERE trim(callsign) <> '')
+SELECT prefix, count(*) AS records, count(DISTINCT callsign) AS callsigns
+FROM c WHERE prefix NOT IN (SELECT icao FROM known) GROUP BY prefix"""
