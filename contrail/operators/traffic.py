@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from contrail.functions.text import ascii_lower
 
 from contrail.functions.time import SECONDS_PER_DAY, epoch_utc_date, settle_cutoff_epoch
+from contrail.operators.sequences import with_next
 
 
 def _nonempty_callsign(df: DataFrame, c: str = "callsign") -> DataFrame:
@@ -117,18 +118,16 @@ def new_callsigns(flights: DataFrame, as_of, recent_days: int = 14) -> DataFrame
     )
 
 
-def aircraft_rotations(flights: DataFrame) -> DataFrame:
+def aircraft_rotations(flights: DataFrame, bucket_days: int = 7) -> DataFrame:
     """Each flight paired with the same aircraft's next flight and ground time.
 
-    A window per aircraft ordered by take-off.  After de-duplication an
-    aircraft's group holds only the flights it really flew, so groups stay
-    bounded by how often one aircraft can fly.
+    The next flight is looked up per aircraft and week of take-off, bridged
+    across weeks (:func:`contrail.operators.sequences.with_next`), so an
+    address shared by many flights does not load one task.
     """
-    w = Window.partitionBy("icao24").orderBy("firstSeen")
-    nxt = F.lead(F.struct("firstSeen", "callsign", "estDepartureAirport")).over(w)
-    return flights.select(
-        "icao24", "firstSeen", "lastSeen", "callsign", "estArrivalAirport", nxt.alias("n")
-    ).select(
+    bucket = F.floor(F.col("firstSeen") / (bucket_days * SECONDS_PER_DAY))
+    paired = with_next(flights, "icao24", ["firstSeen"], ["callsign", "estDepartureAirport"], bucket, "n")
+    return paired.select(
         "icao24",
         "firstSeen",
         "callsign",

@@ -190,3 +190,33 @@ def test_dimension_history_merge_equals_batch(spark):
         else:
             history = cl.merge_dimension_history(history, snap, d)
     assert sorted(tuple(r) for r in history.select(batch.columns).collect()) == sorted(tuple(r) for r in got)
+
+
+def test_next_row_bridges_buckets_for_a_hot_key(spark):
+    from contrail.operators.traffic import aircraft_rotations
+
+    # One made-up aircraft flying every 2 days for 60 days, plus a second one.
+    rows = [("hot", 86400 * 2 * i, 86400 * 2 * i + 3600, f"C{i}", "A", "B") for i in range(30)]
+    rows += [("other", 0, 100, "Z", None, None)]
+    df = spark.createDataFrame(rows, "icao24 string, firstSeen bigint, lastSeen bigint, callsign string, "
+                                     "estDepartureAirport string, estArrivalAirport string")
+    got = {(r.icao24, r.firstSeen): r for r in aircraft_rotations(df).collect()}
+    for i in range(29):
+        r = got[("hot", 86400 * 2 * i)]
+        assert r.next_firstSeen == 86400 * 2 * (i + 1) and r.next_callsign == f"C{i + 1}"
+        assert r.ground_seconds == 86400 * 2 - 3600
+    assert got[("hot", 86400 * 58)].next_firstSeen is None
+    assert got[("other", 0)].next_firstSeen is None
+
+
+def test_fare_changes_across_days(spark):
+    from contrail.operators.offer_analytics import fare_changes
+
+    def page(t, amount):
+        body = json.dumps({"items": [{"item": {"id": "it", "priceDetail": {"mainFare": {"amount": amount}}}}]})
+        return (_ts(2024, 1, 1) + dt.timedelta(hours=t), body)
+
+    obs = [page(0, 100), page(30, 100), page(60, 120), page(61, 90), page(200, 90), page(201, 95)]
+    pages = spark.createDataFrame(obs, "landed_at timestamp, body string")
+    got = [(r.previous_fare, r.fare, r.fare_change) for r in fare_changes(parsed_pages(pages)).orderBy("landed_at").collect()]
+    assert got == [(100, 120, 20), (120, 90, -30), (90, 95, 5)]
