@@ -16,12 +16,15 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def clean_airport_name(c) -> Column:
+def clean_airport_name(c, footnotes_only: bool = False) -> Column:
     """Delete every ``[``, ``1`` and ``]`` character.
 
     This works per character, so ``Terminal 1 Field[12]`` becomes
-    ``Terminal  Field2``; the list pages are cleaned this way.
+    ``Terminal  Field2``; the list pages are cleaned this way.  With
+    ``footnotes_only`` only footnote marks such as ``[12]`` are removed.
     """
+    if footnotes_only:
+        return F.regexp_replace(_col(c), r"\[\d+\]", "")
     return F.translate(_col(c), "[1]", "")
 
 

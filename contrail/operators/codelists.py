@@ -31,8 +31,15 @@ def bind_fields(fields: DataFrame, names, keep=()) -> DataFrame:
     return fields.select(*keep, *[F.col(f"f{i}").alias(n) for i, n in enumerate(names, start=1)])
 
 
-def drop_header_rows(df: DataFrame, key: str = "iata", label: str = "IATA") -> DataFrame:
-    """Drop the header row of every concatenated file and rows without a key."""
+def drop_header_rows(df: DataFrame, key: str = "iata", label: str = "IATA",
+                     keep_null_key: bool = False) -> DataFrame:
+    """Drop the header row of every concatenated file and rows without a key.
+
+    With ``keep_null_key`` rows without a key (carriers with only an ICAO
+    code) are kept.
+    """
+    if keep_null_key:
+        return df.where(~F.col(key).eqNullSafe(F.lit(label)))
     return df.where(F.col(key).isNotNull() & (F.col(key) != label))
 
 

@@ -19,7 +19,7 @@ import argparse
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.operators import codelists as cl
@@ -32,16 +32,20 @@ from contrail.sources.flights import record_columns, scan_flight_lines
 from contrail.sources.offers import parsed_pages, read_offer_lines
 
 
-def _lines(spark: SparkSession, path: str, fmt: str) -> DataFrame:
-    """Saved CSV lines ``(source_file, line_no, line)`` from a table or from files."""
+def _lines(spark: SparkSession, path: str, fmt: str, extract_date=None) -> DataFrame:
+    """Saved CSV lines ``(source_file, line_no, line)`` from a table or from files.
+
+    Files are read with partition discovery, so an ``extract_date`` prunes
+    the scan to that date's ``extracted_at=D`` folders.
+    """
     if fmt == "parquet":
         return spark.read.parquet(path)
     raw = spark.read.option("lineSep", "\n").text(path)
-    # Files are read whole per task, so numbering within a file keeps its order.
+    if extract_date is not None and "extracted_at" in raw.columns:
+        raw = raw.where(F.col("extracted_at") == F.lit(str(extract_date)).cast("date"))
+    # A file is read whole by one task, so numbering within a file keeps its order.
     with_file = raw.select(F.input_file_name().alias("source_file"), F.col("value").alias("line"),
                            F.monotonically_increasing_id().alias("_i"))
-    from pyspark.sql import Window
-
     w = Window.partitionBy("source_file").orderBy("_i")
     return with_file.select("source_file", F.row_number().over(w).cast("int").alias("line_no"), "line")
 
@@ -62,13 +66,13 @@ def flights_job(spark: SparkSession, source: str, output: str, source_format: st
 
 def airports_job(spark: SparkSession, source: str, output: str, source_format: str = "text",
                  extract_date=CODE_LIST_DATE, processed_at=PROCESSED_AT) -> DataFrame:
-    dim = cl.airports_snapshot(_lines(spark, source, source_format), extract_date)
+    dim = cl.airports_snapshot(_lines(spark, source, source_format, extract_date), extract_date)
     return spark.read.parquet(write_snapshot(dim, output, processed_at))
 
 
 def airlines_job(spark: SparkSession, source: str, output: str, source_format: str = "text",
                  extract_date=CODE_LIST_DATE, processed_at=PROCESSED_AT) -> DataFrame:
-    dim = cl.airlines_snapshot(_lines(spark, source, source_format), extract_date)
+    dim = cl.airlines_snapshot(_lines(spark, source, source_format, extract_date), extract_date)
     return spark.read.parquet(write_snapshot(dim, output, processed_at))
 
 

@@ -95,3 +95,13 @@ def test_ansi_off_gives_same_answers(spark):
         assert got == [("03", None), (None, None)]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", old)
+
+
+def test_opt_in_corrections(spark):
+    from contrail.operators.codelists import drop_header_rows
+
+    df = spark.createDataFrame([("Terminal 1 Field[12]",)], "n string")
+    assert df.select(clean_airport_name("n", footnotes_only=True)).first()[0] == "Terminal 1 Field"
+    dim = spark.createDataFrame([("IATA", "ICAO"), (None, "XYZ"), ("AB", "ABC")], "iata string, icao string")
+    assert drop_header_rows(dim).count() == 1
+    assert drop_header_rows(dim, keep_null_key=True).count() == 2
