@@ -169,3 +169,31 @@ WITH d AS ({_airlines_sql('true', _EXTRACTED)})
 SELECT extracted_at, iata, list_sort(list(DISTINCT icao) FILTER (WHERE icao IS NOT NULL)) AS icao_codes,
        list_sort(list(DISTINCT airline) FILTER (WHERE airline IS NOT NULL)) AS airlines
 FROM d GROUP BY extracted_at, iata HAVING count(DISTINCT icao) >= 2"""
+
+AIRPORT_DIMENSION_HISTORY_SQL = f"""
+WITH d AS ({_airports_sql('true', _EXTRACTED)}),
+dates AS (
+  SELECT extracted_at, row_number() OVER (ORDER BY extracted_at) AS idx, lead(extracted_at) OVER (ORDER BY extracted_at) AS next_date
+  FROM (SELECT DISTINCT CAST(regexp_extract(source_file, '/extracted_at=([0-9-]+)/', 1) AS DATE) AS extracted_at
+        FROM airport_list_lines)
+),
+states AS (
+  SELECT iata, extracted_at,
+         list_sort(list(DISTINCT [coalesce(icao, '\\x00'), coalesce(airportName, '\\x00'), coalesce(locationServed, '\\x00'),
+                                  coalesce(timezone, '\\x00'), coalesce(daylightSavingPeriod, '\\x00')])) AS state
+  FROM d GROUP BY iata, extracted_at
+),
+s AS (
+  SELECT states.*, dates.idx, dates.next_date,
+         coalesce(lag(idx) OVER w <> idx - 1, true) OR coalesce(lag(state) OVER w <> state, false) AS is_start
+  FROM states JOIN dates USING (extracted_at) WINDOW w AS (PARTITION BY iata ORDER BY idx)
+),
+v AS (SELECT *, sum(CAST(is_start AS INTEGER)) OVER (PARTITION BY iata ORDER BY idx) AS version FROM s),
+runs AS (
+  SELECT iata, version, arg_min(extracted_at, idx) AS valid_from, arg_max_null(next_date, idx) AS valid_to,
+         any_value(state) AS state
+  FROM v GROUP BY iata, version
+)
+SELECT DISTINCT r.iata, d.icao, d.airportName, d.locationServed, d.timezone, d.daylightSavingPeriod,
+       r.valid_from, r.valid_to, r.valid_to IS NULL AS is_current
+FROM runs r JOIN d ON d.iata = r.iata AND d.extracted_at = r.valid_from"""

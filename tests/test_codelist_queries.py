@@ -22,3 +22,9 @@ def test_matches_sql(spark, data_dir, scale, query, sql):
     if not os.path.isdir(root):
         pytest.skip(f"no {scale} tables")
     assert_same_rows(query(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_dimension_history_matches_sql(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same_rows(q.airport_dimension_history(spark, root), root, q.AIRPORT_DIMENSION_HISTORY_SQL)

@@ -95,3 +95,10 @@ def test_rank_matches_linear_solve(spark):
     for a in names:
         higher = sum(1 for b in names if round(score[idx[b]], 12) > round(score[idx[a]], 12))
         assert got[a][1] == higher + 1, order
+
+
+def test_network_queries_match_recursive_sql(spark, sf001):
+    from tests.oracle import assert_same_rows
+
+    assert_same_rows(q.airport_reachability(spark, sf001), sf001, q.AIRPORT_REACHABILITY_SQL)
+    assert_same_rows(q.route_network_components(spark, sf001), sf001, q.ROUTE_NETWORK_COMPONENTS_SQL)
