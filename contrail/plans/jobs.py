@@ -122,5 +122,9 @@ def main(argv=None) -> None:
     args = p.parse_args(argv)
     with open(args.config, encoding="utf-8") as fh:
         config = json.load(fh)
-    spark = SparkSession.builder.appName(f"contrail-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"contrail-{args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     run_job(spark, args.job, config)
