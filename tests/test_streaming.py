@@ -84,3 +84,25 @@ def test_partial_counts_survive_restarts(spark, sf0001):
              F.timestamp_seconds(F.max("firstSeen")).alias("last_seen"))
     )
     assert _bag(cs) == _bag(want_cs)
+
+
+def test_incremental_flights_from_landed_json(spark, sf0001):
+    from contrail.sinks.landing import land_flights
+    from contrail.streaming.sources import json_flight_stream
+
+    records = spark.read.parquet(os.path.join(sf0001, "flight_sightings.parquet"))
+    obj = F.to_json(F.struct(*FLIGHT_RECORD_COLUMNS), {"ignoreNullFields": "false"})
+    parsable = records.where(
+        F.greatest(*[F.col(c).isNotNull().cast("int") for c in FLIGHT_RECORD_COLUMNS]) == 1
+    )
+    responses = parsable.groupBy("source_file", "direction", "airport", "extracted_at").agg(
+        F.concat(F.lit("["), F.array_join(F.collect_list(obj), ","), F.lit("]")).alias("body")
+    )
+    raw = tempfile.mkdtemp(prefix="raw-")
+    land_flights(responses, raw)
+    run = tempfile.mkdtemp(prefix="run-")
+    for _ in range(2):  # a second run finds nothing new
+        jobs.incremental_flights(json_flight_stream(spark, raw, max_files_per_trigger=50), f"{run}/out", f"{run}/cp")
+    got = spark.read.parquet(f"{run}/out")
+    want = clean_flights(parsable.select(*FLIGHT_RECORD_COLUMNS))
+    assert _bag(got) == _bag(want)
