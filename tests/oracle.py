@@ -21,11 +21,14 @@ def duckdb_rows(root: str, sql: str):
     return rel.columns, rel.fetchall()
 
 
-def _norm(v):
+def _norm(v, naive_is_local: bool = True):
     if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
+        # Spark returns instants as naive times of the Python process's zone
+        # (astimezone() reads a naive value that way); DuckDB's naive
+        # timestamps are UTC wall-clock times.
+        if v.tzinfo is None and not naive_is_local:
+            return v
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, decimal.Decimal):
         v = float(v)
     if isinstance(v, float):
@@ -33,9 +36,9 @@ def _norm(v):
             return "nan"
         return float(f"{v:.9g}")
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, naive_is_local) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(sorted((k, _norm(x, naive_is_local)) for k, x in v.items()))
     return v
 
 
@@ -48,7 +51,7 @@ def assert_same_rows(df, root: str, sql: str):
     cols, expected = duckdb_rows(root, sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
-    want = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
+    want = sorted((tuple(_norm(v, naive_is_local=False) for v in r) for r in expected), key=_key)
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
     for g, w in zip(got, want):
         assert g == w, f"Spark row {g} != SQL row {w}"
