@@ -87,9 +87,23 @@ def project_segments(segments: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     )
 
 
-def flatten_offers(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Parsed pages to one row per offered flight leg (13 columns + ``keep``)."""
-    return project_segments(offer_segments(parsed, keep), keep)
+def flatten_offers(parsed: DataFrame, keep: Sequence[str] = (), positions: bool = False) -> DataFrame:
+    """Parsed pages to one row per offered flight leg (13 columns + ``keep``).
+
+    With ``positions`` each leg also carries the 0-based positions of its
+    item, route choice, route and leg (``posexplode``), which tells repeated
+    legs apart.
+    """
+    if not positions:
+        return project_segments(offer_segments(parsed, keep), keep)
+    keep = list(keep)
+    pos = ["item_pos", "choice_pos", "route_pos", "leg_pos"]
+    items = parsed.select(*keep, F.posexplode("page.items").alias("item_pos", "it"))
+    choices = items.select(*keep, "item_pos", F.col("it.item.id").alias("id"),
+                           F.posexplode("it.item.routeChoices").alias("choice_pos", "rc"))
+    routes = choices.select(*keep, *pos[:2], "id", F.posexplode("rc.routes").alias("route_pos", "route"))
+    legs = routes.select(*keep, *pos[:3], "id", F.posexplode("route.segments").alias("leg_pos", "seg"))
+    return project_segments(legs, keep + pos)
 
 
 def segment_pairs(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

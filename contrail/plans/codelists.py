@@ -20,18 +20,22 @@ WIKI_PAGES = "wiki_pages"
 
 
 def airport_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The saved airport list CSV lines."""
     return read_table(spark, root, AIRPORT_LINES)
 
 
 def airline_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The saved airline list CSV lines."""
     return read_table(spark, root, AIRLINE_LINES)
 
 
 def scan_airport_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every saved airport line as six positional fields (comments and wrong widths dropped)."""
     return src.scan_airport_lines(airport_lines(spark, root))
 
 
 def scan_airline_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every saved airline line as six trimmed positional fields (wrong widths dropped)."""
     return src.scan_airline_lines(airline_lines(spark, root))
 
 
@@ -80,6 +84,7 @@ def airport_dimension_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_html_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Every row of every HTML table of the stored list pages, as cell texts."""
     return _extract(spread(read_table(spark, root, WIKI_PAGES)))
 
 

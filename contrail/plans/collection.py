@@ -16,38 +16,47 @@ def _t(spark, root, name):
 
 
 def airport_window_plan(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Seven-day per-airport collection windows each saved cursor still needs."""
     return wi.airport_windows(_t(spark, root, "collector_cursors"), as_of)
 
 
 def global_window_plan(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Two-hour all-flights collection windows from the saved global cursor."""
     return wi.global_windows(_t(spark, root, "collector_cursors"), as_of)
 
 
 def fan_out_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Every requested all-flights window for every tracked airport and direction."""
     return wi.fan_out_windows(_t(spark, root, "window_requests"), _t(spark, root, "collector_cursors"))
 
 
 def validate_airport_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Per-airport window requests with the first rule each breaks."""
     return wi.validate_airport_windows(_t(spark, root, "window_requests"))
 
 
 def validate_global_windows(spark: SparkSession, root: str) -> DataFrame:
+    """All-flights window requests with the first rule each breaks."""
     return wi.validate_global_windows(_t(spark, root, "window_requests"))
 
 
 def local_to_epoch(spark: SparkSession, root: str, tz: str = "America/Sao_Paulo") -> DataFrame:
+    """Window bounds read as wall-clock times of zone ``tz``, as epoch seconds."""
     return wi.window_bounds_epoch(_t(spark, root, "window_requests"), tz)
 
 
 def validate_searches(spark: SparkSession, root: str) -> DataFrame:
+    """Configured searches with the first search rule each breaks."""
     return se.validate_searches(_t(spark, root, "search_requests"))
 
 
 def normalize_searches(spark: SparkSession, root: str) -> DataFrame:
+    """Configured searches as request parameters: default passengers, text dates."""
     return se.normalize_searches(_t(spark, root, "search_requests"))
 
 
 def zip_search_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Search batches of seven parallel lists paired by position."""
     return se.zip_searches(_t(spark, root, "search_batches"))
 
 
@@ -57,10 +66,12 @@ def rejected_search_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def search_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Search batches as normalized, validated searches, one per list position."""
     return se.search_plan(_t(spark, root, "search_batches"))
 
 
 def search_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Configured searches per normalized airport pair and travel month."""
     return se.search_demand(_t(spark, root, "search_requests"))
 
 

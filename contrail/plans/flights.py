@@ -20,10 +20,12 @@ SIGHTINGS = "flight_sightings"
 
 
 def sightings(spark: SparkSession, root: str) -> DataFrame:
+    """The landed flight-tracking records."""
     return read_table(spark, root, SIGHTINGS)
 
 
 def deduped(spark: SparkSession, root: str) -> DataFrame:
+    """One record per aircraft and take-off, the best landed version."""
     return fl.dedup_flights(sightings(spark, root))
 
 
@@ -86,59 +88,73 @@ def quarantine_flight_records(spark: SparkSession, root: str, output: str | None
 
 
 def route_daily_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Flights and distinct aircraft per UTC day and estimated route."""
     return tr.route_daily_flights(deduped(spark, root))
 
 
 def airline_daily_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Flights and distinct callsigns per UTC day and callsign airline prefix."""
     return tr.airline_daily_flights(deduped(spark, root))
 
 
 def airport_daily_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Daily departures and arrivals per airport from distinct flights."""
     return tr.airport_daily_traffic(deduped(spark, root))
 
 
 def callsign_last_seen(spark: SparkSession, root: str) -> DataFrame:
+    """When each callsign was first and last seen flying, and how often."""
     return tr.callsign_last_seen(deduped(spark, root))
 
 
 def discontinued_callsigns(spark: SparkSession, root: str, as_of=AS_OF, recent_days: int = 14,
                            history_days: int = 60, min_flights: int = 5) -> DataFrame:
+    """Callsigns that flew regularly before a recent period and not during it."""
     return tr.discontinued_callsigns(deduped(spark, root), as_of, recent_days, history_days, min_flights)
 
 
 def new_callsigns(spark: SparkSession, root: str, as_of=AS_OF, recent_days: int = 14) -> DataFrame:
+    """Callsigns first seen flying within the recent period."""
     return tr.new_callsigns(deduped(spark, root), as_of, recent_days)
 
 
 def aircraft_rotations(spark: SparkSession, root: str) -> DataFrame:
+    """Each flight with the same aircraft's next flight and the ground time between."""
     return tr.aircraft_rotations(deduped(spark, root))
 
 
 def aircraft_turnarounds(spark: SparkSession, root: str) -> DataFrame:
+    """Ground time per airport between an aircraft's arrival and next departure there."""
     return tr.aircraft_turnarounds(aircraft_rotations(spark, root))
 
 
 def flight_duration_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Flight time count, mean, deviation and extremes per estimated route."""
     return tr.flight_duration_stats(deduped(spark, root))
 
 
 def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile flight time per estimated route."""
     return tr.approx_duration_quantiles(deduped(spark, root))
 
 
 def approx_distinct_aircraft(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct aircraft departing each airport per UTC day (HLL sketch)."""
     return tr.approx_distinct_aircraft(sightings(spark, root))
 
 
 def aircraft_daily_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """Flights, airborne hours and airline prefixes per aircraft and take-off day."""
     return tr.aircraft_daily_utilization(deduped(spark, root))
 
 
 def late_landed_flights(spark: SparkSession, root: str, late_days: int = 6) -> DataFrame:
+    """How many days after take-off records land, per take-off date, to tune the settling lag."""
     return tr.late_landed_flights(sightings(spark, root), late_days)
 
 
 def top_callsigns(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """Callsigns with the most records, every tie at the cut included."""
     return tr.top_callsigns(sightings(spark, root), k)
 
 

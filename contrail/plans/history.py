@@ -43,6 +43,7 @@ def unflown_offers(spark: SparkSession, root: str, extract_date=CODE_LIST_DATE,
 
 def offered_vs_flown_by_airline(spark: SparkSession, root: str, extract_date=CODE_LIST_DATE,
                                 as_of=AS_OF, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Per airline, offered flights seen flying, not seen and unresolved."""
     return rs.offered_vs_flown_by_airline(
         offer_flight_history(spark, root, extract_date, as_of, lookback_days)
     )
@@ -50,6 +51,7 @@ def offered_vs_flown_by_airline(spark: SparkSession, root: str, extract_date=COD
 
 def route_supply_vs_offers(spark: SparkSession, root: str, extract_date=CODE_LIST_DATE,
                            as_of=AS_OF, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Per ICAO airport pair, distinct callsigns flown recently against those offered."""
     return rs.route_supply_vs_offers(resolve_offer_codes(spark, root, extract_date),
                                      sightings(spark, root), as_of, lookback_days)
 

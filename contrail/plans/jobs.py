@@ -52,6 +52,7 @@ def _lines(spark: SparkSession, path: str, fmt: str, extract_date=None) -> DataF
 
 def offers_job(spark: SparkSession, source: str, output: str, source_format: str = "json",
                files: int | None = None) -> DataFrame:
+    """Landed offer pages to offer legs in ``files`` Parquet files (rebalanced when unset)."""
     pages = spark.read.parquet(source) if source_format == "parquet" else read_offer_lines(spark, source)
     write_compacted(flatten_offers(parsed_pages(pages)), output, files)
     return spark.read.parquet(output)
@@ -59,6 +60,7 @@ def offers_job(spark: SparkSession, source: str, output: str, source_format: str
 
 def flights_job(spark: SparkSession, source: str, output: str, source_format: str = "json",
                 tz: str = "UTC") -> DataFrame:
+    """Landed flight records to clean flights, times shown in zone ``tz``."""
     records = spark.read.parquet(source) if source_format == "parquet" else scan_flight_lines(spark, source)
     write_parquet(clean_flights(record_columns(records), tz), output)
     return spark.read.parquet(output)
@@ -66,12 +68,14 @@ def flights_job(spark: SparkSession, source: str, output: str, source_format: st
 
 def airports_job(spark: SparkSession, source: str, output: str, source_format: str = "text",
                  extract_date=CODE_LIST_DATE, processed_at=PROCESSED_AT) -> DataFrame:
+    """Saved airport CSV of one extraction date to the dimension under ``processed_at=P``."""
     dim = cl.airports_snapshot(_lines(spark, source, source_format, extract_date), extract_date)
     return spark.read.parquet(write_snapshot(dim, output, processed_at))
 
 
 def airlines_job(spark: SparkSession, source: str, output: str, source_format: str = "text",
                  extract_date=CODE_LIST_DATE, processed_at=PROCESSED_AT) -> DataFrame:
+    """Saved airline CSV of one extraction date to the dimension under ``processed_at=P``."""
     dim = cl.airlines_snapshot(_lines(spark, source, source_format, extract_date), extract_date)
     return spark.read.parquet(write_snapshot(dim, output, processed_at))
 

@@ -9,8 +9,10 @@ from contrail.plans.flights import deduped
 
 
 def flight_duration_model(spark: SparkSession, root: str, split_date="2024-03-15") -> DataFrame:
+    """Flight time predicted from callsign, route and time, scored on later flights."""
     return md.flight_duration_model(deduped(spark, root), split_date)
 
 
 def arrival_airport_imputation(spark: SparkSession, root: str) -> DataFrame:
+    """Missing and held-out arrival airports predicted from callsign, departure and time."""
     return md.arrival_airport_imputation(deduped(spark, root))

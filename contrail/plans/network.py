@@ -31,11 +31,13 @@ def airport_reachability(spark: SparkSession, root: str, origin: str | None = No
 
 
 def route_network_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected parts of the observed route network, labelled by smallest code."""
     checkpoint_root(spark)
     return nw.connected_components(nw.route_edges(sightings(spark, root)))
 
 
 def airport_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Damped random-walk importance score of every airport in the route network."""
     checkpoint_root(spark)
     return nw.airport_rank(nw.route_edges(deduped(spark, root)))
 

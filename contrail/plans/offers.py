@@ -19,6 +19,7 @@ OFFER_PAGES = "offer_pages"
 
 
 def pages(spark: SparkSession, root: str) -> DataFrame:
+    """The landed offer response pages."""
     return read_table(spark, root, OFFER_PAGES)
 
 
@@ -50,14 +51,17 @@ def offers_to_segments(spark: SparkSession, root: str, output: str | None = None
 
 
 def scan_offer_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed page with its search id, pagination and item count."""
     return _scan_pages(spread_pages(spark, root))
 
 
 def offer_items(spark: SparkSession, root: str) -> DataFrame:
+    """One row per offered itinerary on each landed page, with fare and shape."""
     return oa.offer_items(parsed(spark, root))
 
 
 def offer_page_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """Result-page offsets every search must fetch, from its landed first page."""
     return page_offsets(parsed(spark, root))
 
 
@@ -72,34 +76,42 @@ def missing_offer_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_offer_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Offered legs, distinct flight numbers and airlines per offered airport pair."""
     return oa.route_offer_counts(segments(spark, root))
 
 
 def cheapest_offer_per_route_day(spark: SparkSession, root: str) -> DataFrame:
+    """Cheapest fare per searched origin, destination and landing day."""
     return oa.cheapest_offer_per_route_day(parsed(spark, root))
 
 
 def offer_fare_by_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Fare summary per airline over items sold by a single airline."""
     return oa.offer_fare_by_airline(parsed(spark, root))
 
 
 def fare_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Fare changes of each offered itinerary across landed pages."""
     return oa.fare_changes(parsed(spark, root))
 
 
 def offered_connections(spark: SparkSession, root: str) -> DataFrame:
+    """Connections inside offered itineraries with connecting airport and layover."""
     return oa.offered_connections(parsed(spark, root))
 
 
 def offer_leg_observations(spark: SparkSession, root: str) -> DataFrame:
+    """First and last landing, and page count, of every offered leg of every item."""
     return oa.offer_leg_observations(parsed(spark, root))
 
 
 def offer_page_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Data-quality counts of landed offer pages per landing date."""
     return oa.offer_page_quality(spread_pages(spark, root))
 
 
 def offer_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Share of pages carrying each top-level field per landing date."""
     return oa.offer_schema_drift(spread_pages(spark, root))
 
 

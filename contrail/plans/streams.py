@@ -18,6 +18,7 @@ SIGHTINGS = "flight_sightings"
 
 
 def flights_incremental(spark: SparkSession, root: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Clean landed flight records incrementally into an append-only table."""
     run = run_folder(spark, "flights_incremental")
     jobs.incremental_flights(table_stream(spark, root, SIGHTINGS, max_files_per_trigger),
                              f"{run}/out", f"{run}/checkpoint")
@@ -25,6 +26,7 @@ def flights_incremental(spark: SparkSession, root: str, max_files_per_trigger: i
 
 
 def stream_offer_segments(spark: SparkSession, root: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Flatten landed offer pages into legs incrementally, once per page."""
     run = run_folder(spark, "stream_offer_segments")
     jobs.offer_segments_stream(table_stream(spark, root, "offer_pages", max_files_per_trigger),
                                f"{run}/out", f"{run}/checkpoint")
@@ -32,18 +34,21 @@ def stream_offer_segments(spark: SparkSession, root: str, max_files_per_trigger:
 
 
 def stream_airport_hourly_departures(spark: SparkSession, root: str) -> DataFrame:
+    """Departures per airport and UTC hour, accepting records that land late."""
     run = run_folder(spark, "stream_airport_hourly_departures")
     jobs.hourly_departures_partials(table_stream(spark, root, SIGHTINGS), f"{run}/out", f"{run}/checkpoint")
     return jobs.hourly_departures(spark, f"{run}/out")
 
 
 def stream_flights_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Records and latest landing per flight key, kept current as records stream in."""
     run = run_folder(spark, "stream_flights_dedup")
     jobs.flight_keys_partials(table_stream(spark, root, SIGHTINGS), f"{run}/out", f"{run}/checkpoint")
     return jobs.flight_keys(spark, f"{run}/out")
 
 
 def stream_callsign_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Running per-callsign summary kept in the state store as records stream in."""
     run = run_folder(spark, "stream_callsign_activity")
     jobs.callsign_activity_updates(table_stream(spark, root, SIGHTINGS), f"{run}/out", f"{run}/checkpoint")
     return jobs.callsign_activity(spark, f"{run}/out")

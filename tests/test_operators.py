@@ -220,3 +220,12 @@ def test_fare_changes_across_days(spark):
     pages = spark.createDataFrame(obs, "landed_at timestamp, body string")
     got = [(r.previous_fare, r.fare, r.fare_change) for r in fare_changes(parsed_pages(pages)).orderBy("landed_at").collect()]
     assert got == [(100, 120, 20), (120, 90, -30), (90, 95, 5)]
+
+
+def test_flatten_with_positions_tells_repeated_legs_apart(spark):
+    seg = {"departure": {"airportCode": "AAA"}, "arrival": {"airportCode": "BBB"}, "flightId": "XX1"}
+    body = json.dumps({"items": [{"item": {"id": "a!1", "routeChoices": [{"routes": [{"segments": [seg, seg]}]}]}}]})
+    pages = spark.createDataFrame([(body,)], "body string")
+    rows = flatten_offers(parsed_pages(pages), positions=True).collect()
+    assert [(r.item_pos, r.choice_pos, r.route_pos, r.leg_pos) for r in rows] == [(0, 0, 0, 0), (0, 0, 0, 1)]
+    assert flatten_offers(parsed_pages(pages)).count() == 2
