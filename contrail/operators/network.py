@@ -112,21 +112,29 @@ def airport_rank(edges: DataFrame, tolerance: float = 1e-15, max_rounds: int = 1
     ranks = nodes.select("airport", "dangling", F.lit(1.0 / n).alias("score")).checkpoint()
     dangling_mass = ranks.where("dangling").agg(F.sum("score")).first()[0] or 0.0
     for _ in range(max_rounds):
-        contrib = (
-            links.join(ranks.select(F.col("airport").alias("src"), "score"), "src")
-            .groupBy(F.col("dst").alias("airport"))
-            .agg(F.sum(F.col("score") * F.col("p")).alias("c"))
-        )
+        # One pass over the previous ranks: each node sends its share along
+        # its out-links and keeps its own old score, and one aggregate per
+        # airport adds it all up, so every round reads the ranks once.
+        sent = ranks.join(links, ranks["airport"] == links["src"], "left").select(
+            F.explode(
+                F.array(
+                    F.struct(F.col("dst").alias("airport"), (F.col("score") * F.col("p")).alias("c"),
+                             F.lit(None).cast("double").alias("old"), F.lit(None).cast("boolean").alias("dangling")),
+                    F.struct(F.col("airport"), F.lit(0.0).alias("c"), F.col("score").alias("old"), F.col("dangling")),
+                )
+            ).alias("m")
+        ).select("m.*").where(F.col("airport").isNotNull())
         new = (
-            ranks.join(contrib, "airport", "left")
+            sent.groupBy("airport")
+            .agg(F.sum("c").alias("c"), F.max("old").alias("old"), F.max("dangling").alias("dangling"))
             .select(
                 "airport",
                 "dangling",
-                ((1 - DAMPING) / n + DAMPING * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("score"),
-                F.col("score").alias("old"),
+                ((1 - DAMPING) / n + DAMPING * (F.col("c") + F.lit(dangling_mass / n))).alias("score"),
+                "old",
             )
-            .checkpoint()
         )
+        new = new.checkpoint()
         stats = new.agg(
             F.max(F.abs(F.col("score") - F.col("old"))).alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("score")).otherwise(0.0)).alias("dangling"),
