@@ -79,8 +79,32 @@ def test_html_tables_land_as_one_csv_file_per_table(spark, sf001):
         p = pages[page_id]
         base = (f"{out}/airports/extracted_at={p.extracted_at}/letter={p.letter}" if p.letter
                 else f"{out}/other/extracted_at={p.extracted_at}")
-        files = glob.glob(f"{base}/table_idx={table_idx}/*.txt")
+        files = glob.glob(f"{base}/table_idx={table_idx}/*.csv")
         assert len(files) == 1, (page_id, table_idx, files)
         with open(files[0], encoding="utf-8") as fh:
             parsed = list(csv.reader(io.StringIO(fh.read())))
         assert parsed == [c for _, c in sorted(cells)]
+
+
+def test_landed_airport_tables_feed_the_airports_job(spark, sf001):
+    from contrail.operators import codelists as cl
+    from contrail.plans.jobs import run_job
+
+    out = tempfile.mkdtemp(prefix="csv-")
+    lines = codelists.html_tables_to_csv(spark, sf001, output=out)
+    pages = spark.read.parquet(os.path.join(sf001, "wiki_pages.parquet"))
+    date = pages.where(F.col("letter").isNotNull()).select("extracted_at").first()[0]
+    got = run_job(spark, "airports_snapshot", {
+        "source_data_path": f"{out}/airports", "output_data_path": tempfile.mkdtemp(prefix="dim-"),
+        "extract_date": date.isoformat(), "processed_at": "2024-04-01",
+    })
+    # The same lines, kept in memory with paths in the landed layout.
+    in_memory = lines.join(pages.select("page_id", "extracted_at", "letter"), "page_id").where(
+        F.col("letter").isNotNull()
+    ).select(
+        F.format_string("/extracted_at=%s/letter=%s/table_idx=%d/t.csv", F.col("extracted_at").cast("string"), "letter", "table_idx")
+        .alias("source_file"), "line_no", "line",
+    )
+    want = cl.airports_snapshot(in_memory, date)
+    assert got.count() > 0
+    assert _bag(got) == _bag(want)
