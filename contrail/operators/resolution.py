@@ -218,3 +218,51 @@ def route_supply_vs_offers(resolved: DataFrame, records: DataFrame, as_of, lookb
         F.sum("o").cast("long").alias("offered_callsigns"),
         F.sum(F.col("f") * F.col("o")).cast("long").alias("in_both"),
     )
+
+
+def offer_schedule_check(resolved: DataFrame, flights: DataFrame, as_of, lookback_days: int = 30) -> DataFrame:
+    """Offered legs against the hours their callsign actually departs.
+
+    For every resolved leg with a departure time, ``flown_hours`` lists the
+    distinct UTC hours at which de-duplicated flights with the expected
+    callsign took off from the offered departure airport (or an unknown
+    one) in the look-back window; ``matches`` says whether the offered UTC
+    hour is among them, NULL when the callsign was not seen there at all.
+    Flown hours are reduced to one row per callsign, airport and hour before
+    the join, so the join side is bounded by 24 hours per route.
+    """
+    lo, hi = lookback_window(as_of, lookback_days)
+    hours = (
+        flights.where((F.col("firstSeen") >= lo) & (F.col("firstSeen") < hi)
+                      & F.col("callsign").isNotNull() & (F.col("callsign") != ""))
+        .select(
+            F.col("callsign").alias("cs"),
+            F.col("estDepartureAirport").alias("dep"),
+            (F.floor(F.col("firstSeen") / 3600) % 24).cast("int").alias("hour"),
+        )
+        .distinct()
+    )
+    legs = resolved.where(
+        F.col("expectedCallsign").isNotNull() & F.col("departureAirportIcao").isNotNull()
+        & F.col("departureDate").isNotNull()
+    ).select(
+        "id_number", "flightId", "departureAirportCode", "departureDate", "expectedCallsign",
+        "departureAirportIcao",
+        (F.floor(F.unix_seconds("departureDate") / 3600) % 24).cast("int").alias("offered_hour"),
+    )
+    key = ["id_number", "flightId", "departureAirportCode", "departureDate", "expectedCallsign",
+           "departureAirportIcao", "offered_hour"]
+    distinct_legs = legs.select(*key).distinct()
+    cond = (F.col("cs") == F.col("expectedCallsign")) & (
+        F.col("dep").isNull() | (F.col("dep") == F.col("departureAirportIcao"))
+    )
+    flown = (
+        distinct_legs.join(hours, cond, "inner")
+        .groupBy(*key)
+        .agg(F.array_sort(F.collect_set("hour")).alias("flown_hours"))
+    )
+    return distinct_legs.join(flown, key, "left").select(
+        "id_number", "flightId", "departureAirportCode", "departureDate", "expectedCallsign", "offered_hour",
+        "flown_hours",
+        F.when(F.col("flown_hours").isNotNull(), F.array_contains("flown_hours", F.col("offered_hour"))).alias("matches"),
+    )

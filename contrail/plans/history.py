@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import codelists as cl
+from contrail.operators import flights as fl
 from contrail.operators import resolution as rs
+from contrail.plans import sql as sq
 from contrail.plans.codelists import AIRLINES_SNAPSHOT_SQL, AIRPORTS_SNAPSHOT_SQL, airline_lines, airport_lines
 from contrail.plans.defaults import AS_OF, CODE_LIST_DATE, LOOKBACK_DAYS
 from contrail.plans.flights import sightings
@@ -166,3 +168,36 @@ c AS (SELECT trim(callsign) AS callsign, substr(trim(callsign), 1, 3) AS prefix
       WHERE trim(callsign) <> '')
 SELECT prefix, count(*) AS records, count(DISTINCT callsign) AS callsigns
 FROM c WHERE prefix NOT IN (SELECT icao FROM known) GROUP BY prefix"""
+
+
+def offer_schedule_check(spark: SparkSession, root: str, extract_date=CODE_LIST_DATE,
+                         as_of=AS_OF, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Whether each offered leg's UTC departure hour is one its callsign flies at."""
+    return rs.offer_schedule_check(resolve_offer_codes(spark, root, extract_date),
+                                   fl.dedup_flights(sightings(spark, root)), as_of, lookback_days)
+
+
+OFFER_SCHEDULE_CHECK_SQL = f"""
+WITH {sq.DEDUPLICATED_FLIGHTS},
+r AS ({RESOLVE_OFFER_CODES_SQL}),
+legs AS (
+  SELECT DISTINCT id_number, flightId, departureAirportCode, departureDate, expectedCallsign, departureAirportIcao,
+         CAST(floor(epoch(departureDate) / 3600) % 24 AS INTEGER) AS offered_hour
+  FROM r WHERE expectedCallsign IS NOT NULL AND departureAirportIcao IS NOT NULL AND departureDate IS NOT NULL
+),
+hours AS (
+  SELECT DISTINCT callsign AS cs, estDepartureAirport AS dep, CAST(floor(firstSeen / 3600) % 24 AS INTEGER) AS hour
+  FROM flights_dedup WHERE firstSeen >= {_LO} AND firstSeen < {_HI} AND callsign IS NOT NULL AND callsign <> ''
+),
+f AS (
+  SELECT l.id_number, l.flightId, l.departureAirportCode, l.departureDate, l.expectedCallsign, l.departureAirportIcao,
+         l.offered_hour, list_sort(list(DISTINCT h.hour)) AS flown_hours
+  FROM legs l JOIN hours h ON h.cs = l.expectedCallsign AND (h.dep IS NULL OR h.dep = l.departureAirportIcao)
+  GROUP BY ALL
+)
+SELECT l.id_number, l.flightId, l.departureAirportCode, l.departureDate, l.expectedCallsign, l.offered_hour,
+       f.flown_hours, CASE WHEN f.flown_hours IS NOT NULL THEN list_contains(f.flown_hours, l.offered_hour) END AS matches
+FROM legs l LEFT JOIN f ON l.id_number IS NOT DISTINCT FROM f.id_number AND l.flightId = f.flightId
+  AND l.departureAirportCode = f.departureAirportCode AND l.departureDate = f.departureDate
+  AND l.expectedCallsign = f.expectedCallsign AND l.departureAirportIcao = f.departureAirportIcao
+  AND l.offered_hour = f.offered_hour"""

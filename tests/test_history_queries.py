@@ -12,6 +12,7 @@ CASES = [
     (q.offered_vs_flown_by_airline, q.OFFERED_VS_FLOWN_BY_AIRLINE_SQL),
     (q.route_supply_vs_offers, q.ROUTE_SUPPLY_VS_OFFERS_SQL),
     (q.unknown_airline_callsigns, q.UNKNOWN_AIRLINE_CALLSIGNS_SQL),
+    (q.offer_schedule_check, q.OFFER_SCHEDULE_CHECK_SQL),
 ]
 
 
