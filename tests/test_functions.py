@@ -1,4 +1,4 @@
-"""Edge cases of the column functions, on small rows built here."""
+"""Edge cases of the column functions, on small made-up rows built here."""
 
 import datetime as dt
 

@@ -1,4 +1,7 @@
-"""Operators on small rows built here, covering the edge cases of each rule."""
+"""Operators on small rows built here, covering the edge cases of each rule.
+
+Every row, page and code in this file is made up for the tests.
+"""
 
 import datetime as dt
 import json
