@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators.upsert import compact_flights, merge_flights, read_flights
 from contrail.plans import codelists, flights
-from tests.oracle import _norm, duckdb_rows
+from tests.sql_check import _norm, duckdb_rows
 
 
 def _bag(df):

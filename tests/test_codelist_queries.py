@@ -3,7 +3,7 @@ import os
 import pytest
 
 from contrail.plans import codelists as q
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 CASES = [
     (q.scan_airport_lines, q.SCAN_AIRPORT_LINES_SQL),

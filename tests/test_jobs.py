@@ -10,7 +10,7 @@ from contrail.plans import codelists, flights, offers
 from contrail.plans.jobs import run_job
 from contrail.schemas import FLIGHT_RECORD_COLUMNS
 from contrail.sinks.landing import land_offers
-from tests.oracle import _norm
+from tests.sql_check import _norm
 
 
 def _bag(df):

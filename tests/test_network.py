@@ -98,7 +98,7 @@ def test_rank_matches_linear_solve(spark):
 
 
 def test_network_queries_match_recursive_sql(spark, sf001):
-    from tests.oracle import assert_same_rows
+    from tests.sql_check import assert_same_rows
 
     assert_same_rows(q.airport_reachability(spark, sf001), sf001, q.AIRPORT_REACHABILITY_SQL)
     assert_same_rows(q.route_network_components(spark, sf001), sf001, q.ROUTE_NETWORK_COMPONENTS_SQL)

@@ -9,7 +9,7 @@ from contrail.operators.flights import clean_flights
 from contrail.schemas import FLIGHT_RECORD_COLUMNS
 from contrail.streaming import jobs
 from contrail.streaming.sources import parquet_stream
-from tests.oracle import _norm
+from tests.sql_check import _norm
 
 
 def _bag(df):

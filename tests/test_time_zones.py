@@ -5,7 +5,7 @@ import os
 import pytest
 
 from contrail.plans import collection, flights, history, offers, streams
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 CASES = [
     (flights.flights_clean, flights.FLIGHTS_CLEAN_SQL),
