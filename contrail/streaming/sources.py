@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.schemas import FLIGHT_RECORD
@@ -36,3 +37,14 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigge
     """A stored table's files under ``root`` read as a stream of landed files."""
     schema = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").schema
     return parquet_stream(spark, root, schema, f"{name}.parquet", max_files_per_trigger)
+
+
+def offer_page_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed JSON Lines offer pages as a stream of ``body`` lines.
+
+    Each row also carries ``source_file``, the landed file it came from.
+    """
+    r = spark.readStream.format("text")
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    return r.load(path).select(F.col("value").alias("body"), F.input_file_name().alias("source_file"))

@@ -106,3 +106,20 @@ def test_incremental_flights_from_landed_json(spark, sf0001):
     got = spark.read.parquet(f"{run}/out")
     want = clean_flights(parsable.select(*FLIGHT_RECORD_COLUMNS))
     assert _bag(got) == _bag(want)
+
+
+def test_offer_segments_stream_from_landed_json(spark, sf0001):
+    from contrail.operators.offers import flatten_offers
+    from contrail.sinks.landing import land_offers
+    from contrail.sources.offers import parsed_pages
+    from contrail.streaming.sources import offer_page_stream
+
+    pages = spark.read.parquet(os.path.join(sf0001, "offer_pages.parquet"))
+    raw = tempfile.mkdtemp(prefix="raw-")
+    land_offers(pages, raw)
+    run = tempfile.mkdtemp(prefix="run-")
+    for _ in range(2):  # a restart with nothing new adds nothing
+        jobs.offer_segments_stream(offer_page_stream(spark, f"{raw}/source=offers", 5), f"{run}/out", f"{run}/cp")
+    got = spark.read.parquet(f"{run}/out").drop("source_file")
+    want = flatten_offers(parsed_pages(pages))
+    assert _bag(got) == _bag(want)
