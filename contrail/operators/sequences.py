@@ -31,14 +31,20 @@ def with_next(
     example the week of a timestamp).
     """
     fields = [*order, *carry]
-    b = df.withColumn("_bucket", bucket)
     within = Window.partitionBy(key, "_bucket").orderBy(*order)
-    b = b.withColumn("_within", F.lead(F.struct(*fields)).over(within))
-    firsts = b.groupBy(key, "_bucket").agg(F.min(F.struct(*fields)).alias("_first"))
+    rows = (
+        df.withColumn("_bucket", bucket)
+        .withColumn("_within", F.lead(F.struct(*fields)).over(within))
+        .withColumn("_is_first", F.row_number().over(within) == 1)
+    )
+    # Both branches below read the same window output, so its shuffle is
+    # computed once and reused.
     across = Window.partitionBy(key).orderBy("_bucket")
-    bridges = firsts.select(key, "_bucket", F.lead("_first").over(across).alias("_bridge"))
+    bridges = rows.where("_is_first").select(
+        key, "_bucket", F.lead(F.struct(*fields)).over(across).alias("_bridge")
+    )
     return (
-        b.join(bridges, [key, "_bucket"], "left")
+        rows.join(bridges, [key, "_bucket"], "left")
         .withColumn(name, F.coalesce("_within", "_bridge"))
-        .drop("_bucket", "_within", "_bridge")
+        .drop("_bucket", "_within", "_bridge", "_is_first")
     )
