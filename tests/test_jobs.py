@@ -53,3 +53,24 @@ def test_airport_job_from_csv_files(spark, sf001):
     want = codelists.airports_snapshot(spark, sf001, "2024-02-02", "2024-04-01")
     assert _bag(got) == _bag(want)
     assert os.path.isdir(os.path.join(out, "processed_at=2024-04-01"))
+
+
+def test_command_line_runs_a_job(sf001):
+    import glob
+    import json
+    import subprocess
+    import sys
+
+    import pyarrow.parquet as pq
+
+    work = tempfile.mkdtemp(prefix="cli-")
+    config = os.path.join(work, "job.json")
+    with open(config, "w", encoding="utf-8") as fh:
+        json.dump({"source_data_path": os.path.join(sf001, "offer_pages.parquet"), "source_format": "parquet",
+                   "output_data_path": os.path.join(work, "segments"), "files": 1}, fh)
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-m", "contrail", "--job", "offers_to_segments", "--config", config],
+                   cwd=repo, check=True, capture_output=True, timeout=600)
+    files = glob.glob(os.path.join(work, "segments", "*.parquet"))
+    assert len(files) == 1
+    assert pq.ParquetFile(files[0]).metadata.num_rows > 0
