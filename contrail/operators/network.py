@@ -11,7 +11,7 @@ one iteration, not the whole computation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 DAMPING = 0.85
@@ -134,11 +134,15 @@ def airport_rank(edges: DataFrame, tolerance: float = 1e-15, max_rounds: int = 1
                 "old",
             )
         )
-        new = new.checkpoint()
-        stats = new.agg(
+        # The round's largest change and the dangling airports' new score
+        # are observed while the checkpoint is written: one job per round.
+        obs = Observation()
+        new = new.observe(
+            obs,
             F.max(F.abs(F.col("score") - F.col("old"))).alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("score")).otherwise(0.0)).alias("dangling"),
-        ).first()
+        ).checkpoint()
+        stats = obs.get
         ranks = new.drop("old")
         dangling_mass = stats["dangling"] or 0.0
         if stats["delta"] <= tolerance:
