@@ -5,6 +5,7 @@ import os
 import duckdb
 import numpy as np
 import pandas as pd
+import pytest
 
 from contrail.plans import models as q
 from contrail.plans.flights import FLIGHTS_DEDUP_SQL
@@ -16,7 +17,9 @@ def _flights(root):
     return con.sql(FLIGHTS_DEDUP_SQL).df()
 
 
-def test_duration_model_beats_median_baseline(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_duration_model_beats_median_baseline(spark, data_dir, scale):
+    sf001 = os.path.join(data_dir, scale)
     got = q.flight_duration_model(spark, sf001).toPandas()
     f = _flights(sf001)
     f = f[(f.callsign.notna()) & (f.callsign != "") & f.estDepartureAirport.notna() & f.estArrivalAirport.notna()]
@@ -47,7 +50,9 @@ def test_duration_model_beats_median_baseline(spark, sf001):
     assert model_mae <= 1.1 * base_mae, (model_mae, base_mae)
 
 
-def test_arrival_imputation_beats_callsign_mode(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_arrival_imputation_beats_callsign_mode(spark, data_dir, scale):
+    sf001 = os.path.join(data_dir, scale)
     got = q.arrival_airport_imputation(spark, sf001).toPandas()
     f = _flights(sf001)
     f = f[f.callsign.notna() & (f.callsign != "")]
