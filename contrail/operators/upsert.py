@@ -1,10 +1,10 @@
 """A flight table kept current by merging landing dates into it.
 
 The table is keyed by ``(lower(icao24), firstSeen)`` and stored merge-on-read:
-each merge writes the landing date's records, already reduced to one version
-per key, as that date's delta folder (``landing=D``).  Re-merging a date
-replaces its delta, so a merge is idempotent, and a merge costs one pass
-over the incoming records only, never a rewrite of stored data.  Reading the
+each merge writes the landing date's keyed records as that date's delta
+folder (``landing=D``), a narrow scan-and-write with no shuffle.
+Re-merging a date replaces its delta, so a merge is idempotent, and a merge
+never rewrites stored data.  Reading the
 table resolves every key to its best version with the ranking of
 :func:`contrail.operators.flights.dedup_flights`, a hash aggregate combined
 map-side, so the table equals the de-duplicated records whatever the merge
@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.functions.time import epoch_utc_date
 from contrail.operators.flights import FLIGHT_COLUMNS, dedup_flights
@@ -31,7 +32,8 @@ def merge_flights(spark: SparkSession, table: str, incoming: DataFrame, landing_
     """Merge the records of one landing date into the table; returns the delta folder."""
     d = landing_date.isoformat() if isinstance(landing_date, _dt.date) else str(landing_date)
     path = f"{table.rstrip('/')}/{DELTAS}/{LANDING}={d}"
-    dedup_flights(incoming).write.mode("overwrite").parquet(path)
+    keyed = incoming.where(F.col("icao24").isNotNull() & F.col("firstSeen").isNotNull())
+    keyed.select(*FLIGHT_COLUMNS).write.mode("overwrite").parquet(path)
     return path
 
 
