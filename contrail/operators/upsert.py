@@ -6,7 +6,7 @@ folder (``landing=D``), a narrow scan-and-write with no shuffle.
 Re-merging a date replaces its delta, so a merge is idempotent, and a merge
 never rewrites stored data.  Reading the
 table resolves every key to its best version with the ranking of
-:func:`contrail.operators.flights.dedup_flights`, a hash aggregate combined
+:func:`contrail.operators.flights.dedup_flights`, an aggregate combined
 map-side, so the table equals the de-duplicated records whatever the merge
 order or batch sizes, and it is readable between merges.
 
