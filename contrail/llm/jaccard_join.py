@@ -387,3 +387,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return profiles.join(found, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of every linked group, the one with the smallest doc_id."""
+    kept = saved(near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct(), "kept-documents")
+    return docs.join(kept, "doc_id", "left_semi")
