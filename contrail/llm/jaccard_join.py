@@ -333,8 +333,11 @@ def _candidate_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
             rest = batch.select(["node", "cluster", "docs", "blocks"]).take(pa.array(keep, pa.int64()))
             yield pa.RecordBatch.from_arrays([*rest.columns, pa.array([sets[i].tobytes() for i in keep], pa.binary())], [*rest.schema.names, "tokens"])
 
+    # Most documents have no candidate: their texts go before the others are shuffled.
+    wanted = saved(members.select("doc_id"), "candidate-ids")
     return (
         docs.select("doc_id", "text")
+        .join(wanted, "doc_id", "left_semi")
         .join(members, "doc_id")
         .mapInArrow(run, "node long, cluster long, docs long, blocks int, tokens binary")
     )
