@@ -111,7 +111,6 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
         return candidates.select("term", "contexts", F.lit(0.0).alias("bits"))
     everywhere = (
         found.select(F.explode(F.regexp_extract_all("text", F.lit(_TERM), F.lit(0))).alias("term"))
-        .join(candidates.select("term").distinct(), "term", "left_semi")
         .groupBy("term")
         .agg(F.count("*").alias("occurrences"))
     )
