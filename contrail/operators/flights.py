@@ -71,10 +71,11 @@ def _version_rank() -> Column:
     )
 
 
-def dedup_flights(records: DataFrame) -> DataFrame:
+def dedup_flights(records: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``(lower(icao24), firstSeen)``: the most complete, latest version.
 
-    Implemented as a hash aggregate of ``min_by`` so copies collapse on the
+    With ``within``, one row per key and value of those columns, which stay.
+    Implemented as an aggregate of ``min_by`` so copies collapse on the
     map side before the shuffle: a flight landed thousands of times costs
     one row per map task, not one overloaded reducer.
     """
@@ -83,10 +84,11 @@ def dedup_flights(records: DataFrame) -> DataFrame:
     )
     best = (
         records.where(F.col("icao24").isNotNull() & F.col("firstSeen").isNotNull())
-        .groupBy(*flight_key())
+        .groupBy(*within, *flight_key())
         .agg(F.min_by(payload, _version_rank()).alias("v"))
     )
     return best.select(
+        *within,
         "icao24",
         "firstSeen",
         "v.lastSeen",

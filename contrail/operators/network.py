@@ -83,6 +83,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         labels = new
         if changed.isEmpty():
             break
+    else:
+        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
     return labels.join(sizes, "component").select("airport", "component", "component_size")
 
@@ -147,6 +149,8 @@ def airport_rank(edges: DataFrame, tolerance: float = 1e-15, max_rounds: int = 1
         dangling_mass = stats["dangling"] or 0.0
         if stats["delta"] <= tolerance:
             break
+    else:
+        raise RuntimeError(f"scores did not settle in {max_rounds} rounds")
     rounded = F.round("score", 12)
     hist = ranks.groupBy(rounded.alias("r")).agg(F.count("*").alias("k"))
     above = Window.orderBy(F.desc("r")).rowsBetween(Window.unboundedPreceding, -1)

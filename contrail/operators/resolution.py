@@ -32,7 +32,7 @@ def expected_callsign(airline_icao: Column, airline_code: Column, flight_id: Col
     NULL when the ICAO code is unknown, the id does not start with the
     airline code, or the number is empty or not all digits.
     """
-    number = F.regexp_replace(F.substring(flight_id, F.length(airline_code) + 1, 1 << 20), "^0+", "")
+    number = F.regexp_replace(F.substr(flight_id, F.length(airline_code) + 1), "^0+", "")
     ok = (
         airline_icao.isNotNull()
         & flight_id.startswith(airline_code)
@@ -256,12 +256,8 @@ def offer_schedule_check(resolved: DataFrame, flights: DataFrame, as_of, lookbac
     cond = (F.col("cs") == F.col("expectedCallsign")) & (
         F.col("dep").isNull() | (F.col("dep") == F.col("departureAirportIcao"))
     )
-    flown = (
-        distinct_legs.join(hours, cond, "inner")
-        .groupBy(*key)
-        .agg(F.array_sort(F.collect_set("hour")).alias("flown_hours"))
-    )
-    return distinct_legs.join(flown, key, "left").select(
+    flown = distinct_legs.join(hours, cond, "left").groupBy(*key).agg(F.array_sort(F.collect_set("hour")).alias("hours"))
+    return flown.withColumn("flown_hours", F.when(F.size("hours") > 0, F.col("hours"))).select(
         "id_number", "flightId", "departureAirportCode", "departureDate", "expectedCallsign", "offered_hour",
         "flown_hours",
         F.when(F.col("flown_hours").isNotNull(), F.array_contains("flown_hours", F.col("offered_hour"))).alias("matches"),

@@ -1,10 +1,9 @@
 """A flight table kept current by merging landing dates into it.
 
 The table is keyed by ``(lower(icao24), firstSeen)`` and stored merge-on-read:
-each merge writes the landing date's keyed records as that date's delta
-folder (``landing=D``), a narrow scan-and-write with no shuffle.
-Re-merging a date replaces its delta, so a merge is idempotent, and a merge
-never rewrites stored data.  Reading the
+each merge adds the best version of every incoming key to its landing date's
+delta folder (``landing=D``).  Merging records again adds versions that
+change no result, and a merge never rewrites stored data.  Reading the
 table resolves every key to its best version with the ranking of
 :func:`contrail.operators.flights.dedup_flights`, an aggregate combined
 map-side, so the table equals the de-duplicated records whatever the merge
@@ -16,8 +15,6 @@ partitioned by UTC take-off date, for readers that want no merge on read.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +25,24 @@ DELTAS = "deltas"
 LANDING = "landing"
 
 
-def merge_flights(spark: SparkSession, table: str, incoming: DataFrame, landing_date) -> str:
-    """Merge the records of one landing date into the table; returns the delta folder."""
-    d = landing_date.isoformat() if isinstance(landing_date, _dt.date) else str(landing_date)
-    path = f"{table.rstrip('/')}/{DELTAS}/{LANDING}={d}"
-    keyed = incoming.where(F.col("icao24").isNotNull() & F.col("firstSeen").isNotNull())
-    keyed.select(*FLIGHT_COLUMNS).write.mode("overwrite").parquet(path)
-    return path
+def merge_landings(table: str, records: DataFrame, landed: str = "extracted_at") -> None:
+    """Merge records of any number of landing dates, each into its date's delta.
+
+    Every merge adds one row per flight key and date; earlier merges of the
+    same date stay, so batches can be of any size and come in any order.
+    """
+    (
+        dedup_flights(records, within=(landed,))
+        .withColumnRenamed(landed, LANDING)
+        .write.mode("append")
+        .partitionBy(LANDING)
+        .parquet(f"{table.rstrip('/')}/{DELTAS}")
+    )
+
+
+def merge_flights(spark: SparkSession, table: str, incoming: DataFrame, landing_date) -> None:
+    """Merge a batch of one landing date into the table."""
+    merge_landings(table, incoming.withColumn("extracted_at", F.lit(str(landing_date)).cast("date")))
 
 
 def read_flights(spark: SparkSession, table: str) -> DataFrame:
@@ -56,4 +64,4 @@ def compact_flights(spark: SparkSession, table: str, base: str) -> DataFrame:
     return spark.read.parquet(base).select(*FLIGHT_COLUMNS)
 
 
-__all__ = ["compact_flights", "merge_flights", "read_flights"]
+__all__ = ["compact_flights", "merge_flights", "merge_landings", "read_flights"]

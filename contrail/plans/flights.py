@@ -9,7 +9,7 @@ from contrail.functions.text import ascii_lower
 
 from contrail.operators import flights as fl
 from contrail.operators import traffic as tr
-from contrail.operators.upsert import merge_flights, read_flights
+from contrail.operators.upsert import merge_landings, read_flights
 from contrail.plans import sql as sq
 from contrail.plans.defaults import AS_OF
 from contrail.session import run_folder
@@ -301,10 +301,7 @@ GROUP BY ALL"""
 
 
 def flights_upsert(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Merge each landing date's records, in date order, into a keyed flight table."""
+    """Merge every landing date's records into a keyed flight table, in one pass."""
     table = output or run_folder(spark, "flights_upsert")
-    s = sightings(spark, root)
-    dates = [r[0] for r in s.select("extracted_at").distinct().orderBy("extracted_at").collect()]
-    for d in dates:
-        merge_flights(spark, table, s.where(F.col("extracted_at") == F.lit(d)), d)
+    merge_landings(table, sightings(spark, root))
     return read_flights(spark, table)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,18 +15,26 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_BODY
 def parse_body(body="body"):
     """Parse a page body with the declared narrow schema.
 
-    A body that is not a JSON object (truncated, not JSON, an array) keeps
-    its text in the corrupt field and NULL everywhere else.
+    A body that is not a JSON object (truncated, not JSON, an array) gives
+    NULL in every field but the corrupt one.
     """
     c = F.col(body) if isinstance(body, str) else body
     return F.from_json(c, OFFER_PAGE, _JSON_OPTIONS)
 
 
 def parse_pages(pages: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``page`` (the parsed body) and ``parsed`` (body is a JSON object)."""
-    return pages.withColumn("page", parse_body(body)).withColumn(
-        "parsed", F.col(body).isNotNull() & F.col(f"page.{CORRUPT_BODY}").isNull()
-    )
+    """Add ``page`` (the parsed body) and ``parsed`` (body is a JSON object).
+
+    A value of an unexpected type is NULL in its own field; the rest of the
+    page stays.  The one-element ``explode`` keeps the parse in one place of
+    the plan, so each body is parsed once however many fields are used.
+    """
+    known = [F.col(f"page.{f.name}").isNotNull() for f in OFFER_PAGE if f.name != CORRUPT_BODY]
+    filled = reduce(lambda a, b: a | b, known)
+    # Only bodies with an odd value, and those that gave no field at all, are looked at again.
+    clean = filled & F.col(f"page.{CORRUPT_BODY}").isNull()
+    is_object = F.when(clean, True).otherwise(F.json_object_keys(body).isNotNull())
+    return pages.withColumn("page", F.explode(F.array(parse_body(body)))).withColumn("parsed", F.coalesce(is_object, F.lit(False)))
 
 
 def parsed_pages(pages: DataFrame, body: str = "body") -> DataFrame:

@@ -5,21 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def spread(df: DataFrame, min_share: float = 0.25) -> DataFrame:
-    """Spread an input read in far fewer splits than the cluster's parallelism.
-
-    Costly per-row parsing (JSON bodies, HTML pages) runs one task per input
-    split; a small table stored as one row group would be parsed by a
-    single core.  An input with at least ``min_share`` as many splits as the
-    cluster has cores is left alone: its scan is parallel enough, and
-    shuffling its raw text would cost more than it saves.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < min_share * parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored under folder ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")

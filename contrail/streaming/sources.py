@@ -34,9 +34,16 @@ def parquet_stream(
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored table's files under ``root`` read as a stream of landed files."""
-    schema = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").schema
-    return parquet_stream(spark, root, schema, f"{name}.parquet", max_files_per_trigger)
+    """A stored table's files read as a stream of landed files.
+
+    The table is a folder of part files or a single file under ``root``.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    table = spark.read.parquet(path)
+    first = table.select("_metadata.file_name").first()
+    if first and first[0] == f"{name}.parquet":
+        return parquet_stream(spark, root, table.schema, first[0], max_files_per_trigger)
+    return parquet_stream(spark, path, table.schema, None, max_files_per_trigger)
 
 
 def offer_page_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
