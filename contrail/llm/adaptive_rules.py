@@ -21,7 +21,7 @@ LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 
 #: Measure, and the least distance from the middle half of the documents that counts as far.
-MEASURES = {"symbol_share": 0.1, "duplicate_line_share": 0.3, "repeated_word_share": 0.1, "word_length": 3.0}
+MEASURES = {"symbol_share": 0.1, "duplicate_line_share": 0.3, "repeated_word_share": 0.2, "word_length": 3.0}
 #: Distance from the quartiles, in interquartile ranges, beyond which a document is an outlier.
 FENCE = 3.0
 #: A group with fewer documents uses its language's thresholds, and a small language those of all.

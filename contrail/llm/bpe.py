@@ -57,6 +57,11 @@ def _symbols(token: str) -> str:
     return token.removesuffix(_END)[:-1] + chr(ord(token.removesuffix(_END)[-1]) + _LAST) if token.endswith(_END) else token
 
 
+def split_words(text: str) -> list[str]:
+    """The parts of a text between Unicode white space."""
+    return _WHITE.split(text) if any(c in text for c in _NOT_WHITE) else text.split()
+
+
 class WordBpe:
     """Encoder and decoder for a tokenizer file with word ends, lower-cased text and no spaces."""
 
@@ -179,8 +184,7 @@ class WordBpe:
         """Ids of a text as little-endian unsigned 32-bit integers."""
         if len(self.words) > KEPT_WORDS:
             self.words.clear()
-        odd = any(c in text for c in _NOT_WHITE)
-        return b"".join(map(self.words.__getitem__, _WHITE.split(text) if odd else text.split()))
+        return b"".join(map(self.words.__getitem__, split_words(text)))
 
     def decode(self, ids: bytes) -> str:
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))

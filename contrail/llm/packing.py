@@ -8,16 +8,20 @@ cut is the smallest of a sliding window, kept by a monotone queue.
 
 from __future__ import annotations
 
+import os
 import zlib
 from bisect import bisect_left
 from collections import deque
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
-from contrail.llm.bpe import encoder
+from contrail.llm.bpe import KEPT_WORDS, split_words
 from contrail.llm.words import chunks
 
 LENGTH = 2048
@@ -27,6 +31,35 @@ SEQUENCE_COST, SENTENCE_COST, BREAK_COST = 4, 8, 200
 BLOCK_TOKENS = 1 << 19
 
 
+class _Tokens:
+    """Ids by the tokenizer library, which encodes each distinct word once.
+
+    The tokenizer drops white space and never merges across it, so the ids
+    of a text are those of its words in a row.
+    """
+
+    def __init__(self, spec: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # one task has one core
+        self.library = Tokenizer.from_str(spec)
+        self.ids: dict[str, bytes] = {}
+        tokens = (self.library.id_to_token(i) or "" for i in range(self.library.get_vocab_size()))
+        self.sentence_end = np.array([t.endswith("</w>") and t[:-4].rstrip("\"')")[-1:] in (".", "!", "?") for t in tokens])
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        if len(self.ids) > KEPT_WORDS:
+            self.ids.clear()
+        words = [split_words(t) for t in texts]
+        new = list(set(chain.from_iterable(words)) - self.ids.keys())
+        for word, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
+            self.ids[word] = np.array(found.ids, dtype="<u4").tobytes()
+        return [b"".join(map(self.ids.__getitem__, w)) for w in words]
+
+
+@lru_cache(maxsize=1)
+def _tokens(spec: str) -> _Tokens:
+    return _Tokens(spec)
+
+
 def padding(length: int) -> int:
     """Tokens added to a sequence: none at a power of two, else up to the full length."""
     return 0 if length & (length - 1) == 0 else LENGTH - length
@@ -93,8 +126,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, separator: int = 1) -> DataF
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches):
-        bpe = encoder(spec.value)
-        sentence_end = np.array([t.removesuffix("</w>").rstrip("\"')")[-1:] in (".", "!", "?") and t.endswith("</w>") for t in bpe.tokens])
+        words = _tokens(spec.value)
         close = np.array([separator], dtype="<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 40
         held: list[tuple[int, int, int, bytes]] = []  # doc_id, start, all tokens, ids from start
@@ -103,7 +135,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, separator: int = 1) -> DataF
             nonlocal held, sequence
             stream = b"".join(h[3] for h in held)
             ends = np.cumsum([len(h[3]) // 4 for h in held])
-            cuts = best_cuts(*candidate_cuts(np.frombuffer(stream, dtype="<u4"), ends, sentence_end))
+            cuts = best_cuts(*candidate_cuts(np.frombuffer(stream, dtype="<u4"), ends, words.sentence_end))
             if not last:
                 cuts.pop()
             begins = [0, *ends[:-1].tolist()]
@@ -131,8 +163,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, separator: int = 1) -> DataF
 
         size = 0
         for batch, texts in chunks(batches):
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts):
-                ids = bpe.encode(text.decode()) + close
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode([t.decode() for t in texts])):
+                ids += close
                 held.append((doc_id, 0, len(ids) // 4, ids))
                 size += len(ids) // 4
             if size >= BLOCK_TOKENS:
