@@ -18,6 +18,7 @@ import hashlib
 import json
 import unicodedata
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -35,7 +36,10 @@ _END = "</w>"
 _NEVER = 1 << 62
 #: Added to the code of a word's last character, whose symbol differs from the same one inside a word.
 _LAST = 0x1000
-_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: The parts of a word that merge on their own; a line end closes each word of a list.
+_PIECES = regex.compile(r"\n|'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: Stands between the ids of two words; no id has these bytes.
+_BETWEEN = b"\xff\xff\xff\xff"
 #: Up to here every character is assigned and lower-cases without regard to its neighbours.
 _EUROPEAN = "\u024f"
 _WHITE = regex.compile(r"\p{White_Space}+")
@@ -62,16 +66,76 @@ def split_words(text: str) -> list[str]:
     return _WHITE.split(text) if any(c in text for c in _NOT_WHITE) else text.split()
 
 
-class WordBpe:
-    """Encoder and decoder for a tokenizer file with word ends, lower-cased text and no spaces."""
+class WordEncoder:
+    """Ids of texts for a tokenizer file with word ends, lower-cased text and no spaces.
+
+    White space separates words and is dropped, so the ids of a text are
+    those of its words in a row.  Each distinct word and each distinct part
+    of one is encoded once.  A subclass says how a part is encoded.
+    """
 
     def __init__(self, spec: str):
         file = json.loads(spec)
         self.library = Tokenizer.from_str(spec)
-        vocab, merges = file["model"]["vocab"], file["model"]["merges"]
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
-        self.tokens = [""] * (1 + max(*vocab.values(), *self.special.values()))
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(1 + max(*file["model"]["vocab"].values(), *self.special.values()))]
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {"\n": _BETWEEN}
+
+    def encode_piece(self, piece: str) -> bytes:
+        """Ids of one part of a word, given as the characters that stand for its bytes."""
+        raise NotImplementedError
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words that are new."""
+        plain = [w for w in words if (w.isascii() or max(w) <= _EUROPEAN) and not any(s in w for s in self.special)]
+        found = _PIECES.findall(unicodedata.normalize("NFC", "\n".join(plain)).lower())
+        if len(self.pieces) > KEPT_WORDS:
+            self.pieces = {"\n": _BETWEEN}
+        for piece in set(found) - self.pieces.keys():
+            symbols = piece if piece.isascii() and piece.isprintable() else "".join([_BYTE_CHARACTERS[b] for b in piece.encode()])
+            self.pieces[piece] = self.encode_piece(symbols)
+        self.words.update(zip(plain, b"".join(map(self.pieces.__getitem__, found)).split(_BETWEEN)))
+        for word in set(words) - self.words.keys():
+            self.words[word] = self._encode_other(word)
+
+    def _encode_other(self, word: str) -> bytes:
+        """Ids of a word with special tokens or characters of other scripts.
+
+        Unicode tables differ between libraries, so these are left to the tokenizer's own.
+        """
+        out = []
+        for part in self.split_special(word):
+            if part in self.special:
+                out.append(self.id_bytes[self.special[part]])
+            elif part:
+                pieces = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(part))
+                out.extend(self.encode_piece(p) for p, _ in pieces)
+        return b"".join(out)
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        if len(self.words) > KEPT_WORDS:
+            self.words.clear()
+        split = [split_words(t) for t in texts]
+        new = set(chain.from_iterable(split)) - self.words.keys()
+        if new:
+            self._learn(list(new))
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+
+    def encode(self, text: str) -> bytes:
+        return self.encode_all([text])[0]
+
+
+class WordBpe(WordEncoder):
+    """Encoder by dynamic programming over prefixes, and decoder."""
+
+    def __init__(self, spec: str):
+        super().__init__(spec)
+        model = json.loads(spec)["model"]
+        vocab, merges = model["vocab"], model["merges"]
+        self.tokens = [""] * len(self.id_bytes)
         for text, i in [*vocab.items(), *self.special.items()]:
             self.tokens[i] = text
         self.rank: dict[tuple[int, int], int] = {}
@@ -88,8 +152,6 @@ class WordBpe:
                 self.automaton.add_word(_symbols(text), (i, len(_symbols(text))))
         self.automaton.make_automaton()
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.pieces: dict[str, bytes] = {}
-        self.words = _Words(self._encode_word)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """Tokens at one end of ``token`` while it grows, each with the rank of the merge that ends it."""
@@ -129,7 +191,7 @@ class WordBpe:
         left, right, _ = self.halves[token]
         return self._apart(left, right, whole=True)
 
-    def _encode_piece(self, piece: str) -> bytes:
+    def encode_piece(self, piece: str) -> bytes:
         text = piece[:-1] + chr(ord(piece[-1]) + _LAST)
         last: list[tuple[int, int] | None] = [None] * (len(text) + 1)
         pairs = self.pairs
@@ -151,57 +213,14 @@ class WordBpe:
         ids, end = [], len(text)
         while end:
             token, length = last[end]
-            ids.append(token)
+            ids.append(self.id_bytes[token])
             end -= length
-        return np.array(ids[::-1], dtype="<u4").tobytes()
-
-    def _pieces_of(self, word: str) -> list[str]:
-        """The parts of a word that merge on their own, their bytes as characters."""
-        if word.isascii() and word.isprintable():
-            return _PIECES.findall(word.lower())
-        if max(word) <= _EUROPEAN:
-            pieces = _PIECES.findall(unicodedata.normalize("NFC", word).lower())
-            return ["".join([_BYTE_CHARACTERS[b] for b in p.encode()]) for p in pieces]
-        # Unicode tables differ between libraries, so other scripts are left to the tokenizer's own.
-        return [p for p, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(word))]
-
-    def _encode_word(self, word: str) -> bytes:
-        out = []
-        for part in self.split_special(word) if "<|" in word else (word,):
-            if part in self.special:
-                out.append(np.array([self.special[part]], dtype="<u4").tobytes())
-                continue
-            for piece in self._pieces_of(part):
-                ids = self.pieces.get(piece)
-                if ids is None:
-                    if len(self.pieces) >= KEPT_WORDS:
-                        self.pieces.clear()
-                    ids = self.pieces[piece] = self._encode_piece(piece)
-                out.append(ids)
-        return b"".join(out)
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian unsigned 32-bit integers."""
-        if len(self.words) > KEPT_WORDS:
-            self.words.clear()
-        return b"".join(map(self.words.__getitem__, split_words(text)))
+        return b"".join(ids[::-1])
 
     def decode(self, ids: bytes) -> str:
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
-class _Words(dict):
-    """Ids of the words seen so far."""
-
-    def __init__(self, encode):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self.encode(word)
-        return ids
-
-
 @lru_cache(maxsize=1)
 def encoder(spec: str) -> WordBpe:
     """The worker's encoder for a tokenizer file's content."""
@@ -222,7 +241,7 @@ def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches):
         bpe = encoder(spec.value)
         for batch, texts in chunks(batches):
-            ids = [bpe.encode(t.decode()) for t in texts]
+            ids = bpe.encode_all([t.decode() for t in texts])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),

@@ -8,20 +8,17 @@ cut is the smallest of a sliding window, kept by a monotone queue.
 
 from __future__ import annotations
 
-import os
 import zlib
 from bisect import bisect_left
 from collections import deque
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
-from contrail.llm.bpe import KEPT_WORDS, split_words
+from contrail.llm.bpe import WordEncoder
 from contrail.llm.words import chunks
 
 LENGTH = 2048
@@ -31,28 +28,17 @@ SEQUENCE_COST, SENTENCE_COST, BREAK_COST = 4, 8, 200
 BLOCK_TOKENS = 1 << 19
 
 
-class _Tokens:
-    """Ids by the tokenizer library, which encodes each distinct word once.
-
-    The tokenizer drops white space and never merges across it, so the ids
-    of a text are those of its words in a row.
-    """
+class _Tokens(WordEncoder):
+    """Ids by the tokenizer library's model, and the tokens that end a sentence."""
 
     def __init__(self, spec: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # one task has one core
-        self.library = Tokenizer.from_str(spec)
-        self.ids: dict[str, bytes] = {}
-        tokens = (self.library.id_to_token(i) or "" for i in range(self.library.get_vocab_size()))
+        super().__init__(spec)
+        self.model = self.library.model
+        tokens = (self.library.id_to_token(i) or "" for i in range(len(self.id_bytes)))
         self.sentence_end = np.array([t.endswith("</w>") and t[:-4].rstrip("\"')")[-1:] in (".", "!", "?") for t in tokens])
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.ids) > KEPT_WORDS:
-            self.ids.clear()
-        words = [split_words(t) for t in texts]
-        new = list(set(chain.from_iterable(words)) - self.ids.keys())
-        for word, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
-            self.ids[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.ids.__getitem__, w)) for w in words]
+    def encode_piece(self, piece: str) -> bytes:
+        return b"".join([self.id_bytes[t.id] for t in self.model.tokenize(piece)])
 
 
 @lru_cache(maxsize=1)
@@ -163,7 +149,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, separator: int = 1) -> DataF
 
         size = 0
         for batch, texts in chunks(batches):
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode([t.decode() for t in texts])):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode_all([t.decode() for t in texts])):
                 ids += close
                 held.append((doc_id, 0, len(ids) // 4, ids))
                 size += len(ids) // 4
