@@ -29,7 +29,6 @@ from tokenizers import Tokenizer
 
 from contrail.llm.words import chunks
 
-KEPT_WORDS = 400_000
 KEPT_PAIRS = 1_000_000
 
 _END = "</w>"
@@ -74,6 +73,9 @@ class WordEncoder:
     of one is encoded once.  A subclass says how a part is encoded.
     """
 
+    #: Words, and parts of words, whose ids a worker keeps.
+    kept_words = 400_000
+
     def __init__(self, spec: str):
         file = json.loads(spec)
         self.library = Tokenizer.from_str(spec)
@@ -91,7 +93,7 @@ class WordEncoder:
         """Encode words that are new."""
         plain = [w for w in words if (w.isascii() or max(w) <= _EUROPEAN) and not any(s in w for s in self.special)]
         found = _PIECES.findall(unicodedata.normalize("NFC", "\n".join(plain)).lower())
-        if len(self.pieces) > KEPT_WORDS:
+        if len(self.pieces) > self.kept_words:
             self.pieces = {"\n": _BETWEEN}
         for piece in set(found) - self.pieces.keys():
             symbols = piece if piece.isascii() and piece.isprintable() else "".join([_BYTE_CHARACTERS[b] for b in piece.encode()])
@@ -116,7 +118,7 @@ class WordEncoder:
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.words) > KEPT_WORDS:
+        if len(self.words) > self.kept_words:
             self.words.clear()
         split = [split_words(t) for t in texts]
         new = set(chain.from_iterable(split)) - self.words.keys()

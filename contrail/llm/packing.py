@@ -31,6 +31,8 @@ BLOCK_TOKENS = 1 << 19
 class _Tokens(WordEncoder):
     """Ids by the tokenizer library's model, and the tokens that end a sentence."""
 
+    kept_words = 1_000_000
+
     def __init__(self, spec: str):
         super().__init__(spec)
         self.model = self.library.model
@@ -51,6 +53,18 @@ def padding(length: int) -> int:
     return 0 if length & (length - 1) == 0 else LENGTH - length
 
 
+def _unpadded(places: np.ndarray) -> tuple[list[int], list[int]]:
+    """Pairs of places a power of two apart, as indexes (end, start), by end and then by distance."""
+    ends, starts = [], []
+    for k in range(LENGTH.bit_length() - 1):
+        start = np.searchsorted(places, places - (1 << k))
+        end = np.flatnonzero(places[start] == places - (1 << k))
+        ends.append(end)
+        starts.append(start[end])
+    order = np.argsort(np.concatenate(ends), kind="stable")
+    return np.concatenate(ends)[order].tolist(), np.concatenate(starts)[order].tolist()
+
+
 def best_cuts(places: list[int], costs: list[int]) -> list[int]:
     """Cuts with the least total cost among ``places``.
 
@@ -58,25 +72,28 @@ def best_cuts(places: list[int], costs: list[int]) -> list[int]:
     over ``LENGTH`` apart, and ``costs`` the penalties for a cut there.
     Returns the chosen positions, the first and last included.
     """
-    total, came = [0] * len(places), [0] * len(places)
-    where = {p: i for i, p in enumerate(places)}
+    total, came, reach = [0] * len(places), [0] * len(places), [0] * len(places)
     queue: deque[int] = deque()  # rising cost and place: the front is the best start
-    powers = [1 << k for k in range(LENGTH.bit_length() - 1)]
+    exact_ends, exact_starts = _unpadded(np.array(places))
+    exact_ends.append(len(places))
+    at = 0
     for i in range(1, len(places)):
         place = places[i]
-        ready = total[i - 1] + places[i - 1]
-        while queue and total[queue[-1]] + places[queue[-1]] >= ready:
+        ready = reach[i - 1]
+        while queue and reach[queue[-1]] >= ready:
             queue.pop()
         queue.append(i - 1)
         while places[queue[0]] < place - LENGTH:
             queue.popleft()
         start = queue[0]
-        best = total[start] + padding(place - places[start])
-        for size in powers:
-            other = where.get(place - size)
-            if other is not None and total[other] < best:
+        best = reach[start] + LENGTH - place  # padded to the full length
+        while exact_ends[at] == i:
+            other = exact_starts[at]
+            if total[other] < best:
                 start, best = other, total[other]
+            at += 1
         total[i], came[i] = best + costs[i] + SEQUENCE_COST, start
+        reach[i] = total[i] + place
     cuts, i = [places[-1]], len(places) - 1
     while i:
         i = came[i]
