@@ -284,6 +284,7 @@ def linked(sets: list[np.ndarray]) -> np.ndarray:
         has = np.zeros((k, width), dtype=np.float32)
         has[owner[a:b], column[a:b] - start] = 1
         common += has @ has.T
+    common = common.astype(np.int64)
     links = 100 * common >= MATCH * (sizes[:, None] + sizes[None, :] - common)
     np.fill_diagonal(links, False)
     return links
