@@ -135,7 +135,7 @@ def dimension_history(
     states = (
         dimension.groupBy(key, "extracted_at")
         .agg(F.array_sort(F.collect_set(F.struct(*state))).alias("state"))
-        .join(F.broadcast(dates), "extracted_at")
+        .join(dates, "extracted_at")
     )
     w = Window.partitionBy(key).orderBy("date_idx")
     starts = states.select(

@@ -119,33 +119,23 @@ def offer_history(resolved: DataFrame, records: DataFrame, as_of, lookback_days:
         .where(F.col("cs").isNotNull() & (F.col("cs") != ""))
         .distinct()
     )
-    targets = offered.where(resolvable)
     cond = (
-        (F.col("cs") == F.col("expectedCallsign"))
+        resolvable
+        & (F.col("cs") == F.col("expectedCallsign"))
         & (F.col("dep").isNull() | (F.col("dep") == F.col("departureAirportIcao")))
         & (F.col("arr").isNull() | (F.col("arr") == F.col("arrivalAirportIcao")))
     )
-    matched = (
-        targets.join(sightings, cond, "inner")
-        .groupBy(*[F.col(c).alias(f"_m{i}") for i, c in enumerate(OFFERED_FLIGHT)])
-        .agg(
-            F.count_distinct(F.col("aircraft"), F.col("t")).alias("sightings"),
-            F.max("t").alias("last_t"),
-        )
-    )
-    # Resolvable flights have every key column set, so a plain equi-join suffices.
-    out = offered.join(
-        matched, [F.col(c) == F.col(f"_m{i}") for i, c in enumerate(OFFERED_FLIGHT)], "left"
+    counted = (
+        offered.join(sightings, cond, "left")
+        .groupBy(*offered.columns)
+        .agg(F.count_distinct("aircraft", "t").alias("sightings"), F.max("t").alias("last_t"))
     )
-    return out.select(
+    return counted.select(
         *OFFERED_FLIGHT,
         "expectedCallsign",
-        F.when(resolvable, F.coalesce("sightings", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("sightings"),
-        F.when(resolvable, F.timestamp_seconds("last_t")).alias("last_seen"),
-        F.when(~resolvable, F.lit("unresolved"))
-        .when(F.coalesce("sightings", F.lit(0)) > 0, F.lit("seen"))
-        .otherwise(F.lit("not_seen"))
-        .alias("status"),
+        "sightings",
+        F.timestamp_seconds("last_t").alias("last_seen"),
+        F.when(~resolvable, "unresolved").when(F.col("sightings") > 0, "seen").otherwise("not_seen").alias("status"),
     )
 
 

@@ -98,25 +98,51 @@ def search_plan(batches: DataFrame) -> DataFrame:
     return normalize_searches(labelled, keep=("batch_id", "pos"), extra=("error",))
 
 
-def page_offsets(first_pages: DataFrame) -> DataFrame:
+def _expected_offsets() -> Column:
+    """Every offset that a search must fetch, by the pagination of its first page; NULL on other pages."""
+    count = F.col("page.pagination.itemsCount")
+    multi = F.col("page.pagination.pageCount") > 1
+    last = F.when(multi & count.isNotNull() & (count > PAGE_SIZE), count - 1).otherwise(F.lit(0))
+    offsets = F.sequence(F.lit(0), (F.floor(last / PAGE_SIZE) * PAGE_SIZE).cast("int"), F.lit(PAGE_SIZE))
+    return F.when(F.col("page.pagination.currentPage") == 1, offsets)
+
+
+def page_offsets(pages: DataFrame) -> DataFrame:
     """Result-page offsets a search must fetch, from its first page.
 
     Offset 0 always; when the search has more than one page, every multiple
     of the page size below ``itemsCount`` too.  Distinct per search.
     """
-    count = F.col("page.pagination.itemsCount")
-    multi = F.col("page.pagination.pageCount") > 1
-    last = F.when(multi & count.isNotNull() & (count > PAGE_SIZE), count - 1).otherwise(F.lit(0))
-    offsets = F.sequence(F.lit(0), (F.floor(last / PAGE_SIZE) * PAGE_SIZE).cast("int"), F.lit(PAGE_SIZE))
     return (
-        first_pages.where(
-            F.col("page.searchId").isNotNull() & (F.col("page.pagination.currentPage") == 1)
-        )
-        .select(F.col("page.searchId").alias("searchId"), F.explode(offsets).alias("page_offset"))
+        pages.where(F.col("page.searchId").isNotNull())
+        .select(F.col("page.searchId").alias("searchId"), F.explode(_expected_offsets()).alias("page_offset"))
         .distinct()
     )
 
 
+def missing_page_offsets(pages: DataFrame) -> DataFrame:
+    """The :func:`page_offsets` at which no page was landed.
+
+    Each page gives its own offset and, if it is a first page, those its
+    search must fetch; one aggregate then finds offsets that only the latter name.
+    """
+    own = F.array(((F.col("page.pagination.currentPage") - 1) * PAGE_SIZE).cast("int"))
+    expected = F.coalesce(_expected_offsets(), F.array().cast("array<int>"))
+    seen = F.concat(
+        F.transform(own, lambda o: F.struct(o.alias("page_offset"), F.lit(True).alias("landed"))),
+        F.transform(expected, lambda o: F.struct(o.alias("page_offset"), F.lit(False).alias("landed"))),
+    )
+    return (
+        pages.where(F.col("page.searchId").isNotNull())
+        .select(F.col("page.searchId").alias("searchId"), F.inline(seen))
+        .where(F.col("page_offset").isNotNull())
+        .groupBy("searchId", "page_offset")
+        .agg(F.bool_or("landed").alias("landed"))
+        .where(~F.col("landed"))
+        .drop("landed")
+    )
+
+
 def search_demand(searches: DataFrame) -> DataFrame:
     """Searches, round trips and passengers per normalized pair and travel month."""
     f = normalize_code("from_airport_iata")

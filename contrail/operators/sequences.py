@@ -2,10 +2,9 @@
 
 ``lead`` over a window partitioned by one key sends all of a key's rows to
 one task.  Here the window is partitioned by the key *and* a bucket of the
-ordering value, so a key with a huge history is spread over many tasks.  The
-last row of a bucket takes, as its next row, the first row of the key's next
-non-empty bucket; those first rows form a small table (one row per key and
-bucket), whose own window per key is tiny.
+ordering value, so a key with a huge history is spread over many tasks.  Only
+the last row of a bucket looks further: the first and last rows of all
+buckets, at most two per key and bucket, go through a window per key.
 """
 
 from __future__ import annotations
@@ -28,23 +27,18 @@ def with_next(
     of the same ``key`` in ``order``; NULL for a key's last row.
 
     ``bucket`` must be a non-decreasing function of the ordering (for
-    example the week of a timestamp).
+    example the week of a timestamp).  Rows that tie on ``key`` and ``order``
+    must be equal, as either may come first.
     """
-    fields = [*order, *carry]
+    following = F.lead(F.struct(*order, *carry))
     within = Window.partitionBy(key, "_bucket").orderBy(*order)
     rows = (
         df.withColumn("_bucket", bucket)
-        .withColumn("_within", F.lead(F.struct(*fields)).over(within))
+        .withColumn(name, following.over(within))
         .withColumn("_is_first", F.row_number().over(within) == 1)
+        .withColumn("_is_last", F.col(name).isNull())
     )
-    # Both branches below read the same window output, so its shuffle is
-    # computed once and reused.
-    across = Window.partitionBy(key).orderBy("_bucket")
-    bridges = rows.where("_is_first").select(
-        key, "_bucket", F.lead(F.struct(*fields)).over(across).alias("_bridge")
-    )
-    return (
-        rows.join(bridges, [key, "_bucket"], "left")
-        .withColumn(name, F.coalesce("_within", "_bridge"))
-        .drop("_bucket", "_within", "_bridge", "_is_first")
-    )
+    across = Window.partitionBy(key).orderBy(*order, "_is_last")
+    lasts = rows.where("_is_first OR _is_last").withColumn(name, following.over(across)).where("_is_last")
+    # Both parts need the same columns, so they read one shuffle of the input.
+    return rows.where("NOT _is_last").unionByName(lasts).drop("_bucket", "_is_first", "_is_last")

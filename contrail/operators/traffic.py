@@ -92,11 +92,11 @@ def discontinued_callsigns(
     earlier = cutoff - history_days * SECONDS_PER_DAY
     t = F.col("firstSeen")
     return (
-        _nonempty_callsign(flights)
+        _nonempty_callsign(flights.where((t >= earlier) & (t < cutoff)))
         .groupBy("callsign")
         .agg(
-            F.count_if((t >= earlier) & (t < recent)).alias("flights_before"),
-            F.count_if((t >= recent) & (t < cutoff)).alias("flights_recent"),
+            F.count_if(t < recent).alias("flights_before"),
+            F.count_if(t >= recent).alias("flights_recent"),
             F.max(F.when(t < recent, t)).alias("last_before"),
         )
         .where((F.col("flights_before") >= min_flights) & (F.col("flights_recent") == 0))

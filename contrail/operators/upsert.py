@@ -9,8 +9,9 @@ table resolves every key to its best version with the ranking of
 map-side, so the table equals the de-duplicated records whatever the merge
 order or batch sizes, and it is readable between merges.
 
-:func:`compact_flights` writes the resolved table as a new base folder,
-partitioned by UTC take-off date, for readers that want no merge on read.
+:func:`compact_flights` rewrites the resolved table as a base partitioned by
+UTC take-off date.  Later landing dates are merged into a new table folder,
+which is read on top of the base; the compacted deltas are no longer read.
 """
 
 from __future__ import annotations
@@ -45,23 +46,43 @@ def merge_flights(spark: SparkSession, table: str, incoming: DataFrame, landing_
     merge_landings(table, incoming.withColumn("extracted_at", F.lit(str(landing_date)).cast("date")))
 
 
-def read_flights(spark: SparkSession, table: str) -> DataFrame:
-    """The current table: the best version of every flight key."""
-    deltas = spark.read.parquet(f"{table.rstrip('/')}/{DELTAS}")
-    return dedup_flights(deltas.select(*FLIGHT_COLUMNS)).select(*FLIGHT_COLUMNS)
+def _deltas(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(f"{table.rstrip('/')}/{DELTAS}")
 
 
-def compact_flights(spark: SparkSession, table: str, base: str) -> DataFrame:
-    """Write the resolved table to ``base``, partitioned by UTC take-off date."""
+def read_flights(spark: SparkSession, table: str, base: str | None = None) -> DataFrame:
+    """The current table: the best version of every flight key in ``table``'s deltas and the ``base`` below them."""
+    versions = _deltas(spark, table).select(*FLIGHT_COLUMNS)
+    if base:
+        versions = versions.unionByName(spark.read.parquet(base).select(*FLIGHT_COLUMNS))
+    return dedup_flights(versions).select(*FLIGHT_COLUMNS)
+
+
+def compact_flights(spark: SparkSession, table: str, target: str, base: str | None = None) -> DataFrame:
+    """Write the resolved table to the new folder ``target``, partitioned by UTC take-off date."""
     (
-        read_flights(spark, table)
+        read_flights(spark, table, base)
         .withColumn("flight_date", epoch_utc_date("firstSeen"))
-        .repartition("flight_date")
-        .write.mode("overwrite")
-        .partitionBy("flight_date")
-        .parquet(base)
+        .hint("rebalance", "flight_date")
+        .write.partitionBy("flight_date")
+        .parquet(target)
+    )
+    return spark.read.parquet(target).select(*FLIGHT_COLUMNS)
+
+
+def compaction_report(spark: SparkSession, table: str, base: str) -> DataFrame:
+    """What a compaction of ``table`` into ``base`` read and wrote, per take-off date."""
+    read = (
+        _deltas(spark, table)
+        .groupBy("icao24", "firstSeen", LANDING)
+        .agg(F.lit(1).alias("rows"))
+        .groupBy(epoch_utc_date("firstSeen").alias("flight_date"))
+        .agg(F.sum("rows").alias("delta_rows"), F.min(LANDING).alias("first_landed"), F.max(LANDING).alias("last_landed"))
+    )
+    written = spark.read.parquet(base).groupBy("flight_date").agg(F.count("*").alias("base_rows"))
+    return read.join(written, "flight_date").select(
+        "flight_date", "delta_rows", "base_rows", (F.col("delta_rows") - F.col("base_rows")).alias("replaced_rows"), "first_landed", "last_landed"
     )
-    return spark.read.parquet(base).select(*FLIGHT_COLUMNS)
 
 
-__all__ = ["compact_flights", "merge_flights", "merge_landings", "read_flights"]
+__all__ = ["compact_flights", "compaction_report", "merge_flights", "merge_landings", "read_flights"]

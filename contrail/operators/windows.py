@@ -71,9 +71,8 @@ def fan_out_windows(requests: DataFrame, cursors: DataFrame) -> DataFrame:
     """Every requested all-flights window for every tracked airport and direction.
 
     The airport list is the set of collector airports, bounded by the number
-    of airports in the world; the window list is the large side, so each
-    window row meets the broadcast airport list and ``explode`` adds the two
-    directions.  No shuffle of the windows is needed.
+    of airports in the world, and the result is the product by definition;
+    ``explode`` adds the two directions.
     """
     windows = (
         requests.where(F.col("kind") == "global")
@@ -82,7 +81,7 @@ def fan_out_windows(requests: DataFrame, cursors: DataFrame) -> DataFrame:
     )
     airports = cursors.where(F.col("airport").isNotNull()).select("airport").distinct()
     return (
-        windows.crossJoin(F.broadcast(airports))
+        windows.crossJoin(airports)
         .select("airport", F.explode(F.array(*[F.lit(d) for d in DIRECTIONS])).alias("direction"),
                 "window_begin", "window_end")
     )

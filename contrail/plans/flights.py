@@ -9,7 +9,7 @@ from contrail.functions.text import ascii_lower
 
 from contrail.operators import flights as fl
 from contrail.operators import traffic as tr
-from contrail.operators.upsert import merge_landings, read_flights
+from contrail.operators.upsert import compact_flights, compaction_report, merge_landings, read_flights
 from contrail.plans import sql as sq
 from contrail.plans.defaults import AS_OF
 from contrail.session import run_folder
@@ -305,3 +305,21 @@ def flights_upsert(spark: SparkSession, root: str, output: str | None = None) ->
     table = output or run_folder(spark, "flights_upsert")
     merge_landings(table, sightings(spark, root))
     return read_flights(spark, table)
+
+
+def flight_table_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every landing date, rewrite the table as a base by take-off date, and report both per date."""
+    table, base = run_folder(spark, "flight_deltas"), run_folder(spark, "flight_base")
+    merge_landings(table, sightings(spark, root))
+    compact_flights(spark, table, base)
+    return compaction_report(spark, table, base)
+
+
+FLIGHT_TABLE_COMPACTION_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT lower(icao24) AS icao24, firstSeen, extracted_at FROM flight_sightings
+  WHERE icao24 IS NOT NULL AND firstSeen IS NOT NULL
+)
+SELECT {sq.utc_date('firstSeen')} AS flight_date, count(*) AS delta_rows, count(DISTINCT (icao24, firstSeen)) AS base_rows,
+       count(*) - count(DISTINCT (icao24, firstSeen)) AS replaced_rows, min(extracted_at) AS first_landed, max(extracted_at) AS last_landed
+FROM d GROUP BY 1"""

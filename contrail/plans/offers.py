@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from contrail.operators import offer_analytics as oa
 from contrail.plans import sql as sq
 from contrail.operators.offers import flatten_offers
-from contrail.operators.searches import page_offsets
+from contrail.operators.searches import missing_page_offsets, page_offsets
 from contrail.session import run_folder
 from contrail.sinks.landing import OFFER_SOURCE, land_offers
 from contrail.sinks.parquet import write_compacted
@@ -62,12 +62,7 @@ def offer_page_offsets(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_offer_pages(spark: SparkSession, root: str) -> DataFrame:
     """Expected result pages of every search that were never landed."""
-    p = parsed(spark, root)
-    landed = p.select(
-        F.col("page.searchId").alias("searchId"),
-        ((F.col("page.pagination.currentPage") - 1) * 10).alias("page_offset"),
-    ).where(F.col("searchId").isNotNull() & F.col("page_offset").isNotNull())
-    return page_offsets(p).join(landed, ["searchId", "page_offset"], "left_anti")
+    return missing_page_offsets(parsed(spark, root))
 
 
 def route_offer_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -85,6 +80,11 @@ def offer_fare_by_airline(spark: SparkSession, root: str) -> DataFrame:
     return oa.offer_fare_by_airline(parsed(spark, root))
 
 
+def offer_price_history_by_route(spark: SparkSession, root: str) -> DataFrame:
+    """Daily lowest, median and highest fare per airport pair and departure day."""
+    return oa.offer_price_history(parsed(spark, root))
+
+
 def fare_changes(spark: SparkSession, root: str) -> DataFrame:
     """Fare changes of each offered itinerary across landed pages."""
     return oa.fare_changes(parsed(spark, root))
@@ -279,3 +279,23 @@ SELECT item_id, flightId, departureAirportCode, departureDate, arrivalAirportCod
 FROM seg GROUP BY ALL"""
 
 LAND_OFFER_PAGES_SQL = "SELECT extracted_at, body FROM offer_pages"
+
+OFFER_PRICE_HISTORY_BY_ROUTE_SQL = f"""
+WITH {_P},
+items AS (SELECT extracted_at, j, unnest(from_json(j -> 'items', '["JSON"]')) -> 'item' AS it FROM parsed),
+starts AS (
+  SELECT extracted_at, upper(trim(j -> 'origin' ->> 'airportCode')) AS origin,
+         upper(trim(j -> 'destination' ->> 'airportCode')) AS destination,
+         it -> 'priceDetail' ->> 'currencyCode' AS currency, it ->> 'id' AS item_id,
+         CAST(it -> 'priceDetail' -> 'mainFare' ->> 'amount' AS BIGINT) AS amount,
+         list_min(list_transform(from_json(it -> 'routeChoices' -> 0 -> 'routes', '["JSON"]'),
+                                 lambda r: TRY_CAST(regexp_extract(r -> 'segments' -> 0 -> 'departure' ->> 'date', '^\\d{{4}}-\\d{{2}}-\\d{{2}}') AS DATE))) AS departure_day
+  FROM items
+),
+fares AS (
+  SELECT DISTINCT * FROM starts
+  WHERE origin IS NOT NULL AND destination IS NOT NULL AND departure_day IS NOT NULL AND item_id IS NOT NULL AND amount IS NOT NULL
+)
+SELECT origin, destination, departure_day, currency, extracted_at, CAST(departure_day - extracted_at AS INTEGER) AS days_before,
+       count(*) AS offers, min(amount) AS min_fare, median(amount) AS median_fare, max(amount) AS max_fare
+FROM fares GROUP BY ALL"""

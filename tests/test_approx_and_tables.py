@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from contrail.operators.upsert import compact_flights, merge_flights, read_flights
+from contrail.operators.upsert import compact_flights, merge_flights, merge_landings, read_flights
 from contrail.plans import codelists, flights
 from tests.sql_check import _norm, duckdb_rows
 
@@ -62,8 +62,20 @@ def test_upsert_is_idempotent_and_order_free(spark, sf001):
     merge_flights(spark, table, s.where(F.col("extracted_at") == dates[3]), dates[3])
     assert _bag(read_flights(spark, table)) == first
     assert first == _bag(flights.flights_dedup(spark, sf001))
-    base = tempfile.mkdtemp(prefix="base-")
-    assert _bag(compact_flights(spark, table, base)) == first
+    folder = tempfile.mkdtemp(prefix="base-")
+    assert _bag(compact_flights(spark, table, f"{folder}/1")) == first
+
+
+def test_landing_dates_merge_on_top_of_a_compacted_base(spark, sf001, tmp_path):
+    s = flights.sightings(spark, sf001)
+    late = F.col("extracted_at") >= "2024-02-10"
+    merge_landings(f"{tmp_path}/old", s.where(~late))
+    compact_flights(spark, f"{tmp_path}/old", f"{tmp_path}/base1")
+    merge_landings(f"{tmp_path}/new", s.where(late))
+    want = _bag(flights.flights_dedup(spark, sf001))
+    assert _bag(read_flights(spark, f"{tmp_path}/new", f"{tmp_path}/base1")) == want
+    for base, target in (("base1", "base2"), ("base2", "base3")):
+        assert _bag(compact_flights(spark, f"{tmp_path}/new", f"{tmp_path}/{target}", f"{tmp_path}/{base}")) == want
 
 
 def test_html_tables_land_as_one_csv_file_per_table(spark, sf001):
@@ -79,7 +91,7 @@ def test_html_tables_land_as_one_csv_file_per_table(spark, sf001):
         p = pages[page_id]
         base = (f"{out}/airports/extracted_at={p.extracted_at}/letter={p.letter}" if p.letter
                 else f"{out}/other/extracted_at={p.extracted_at}")
-        files = glob.glob(f"{base}/table_idx={table_idx}/*.csv")
+        files = glob.glob(f"{base}/table_idx={table_idx}/page_id={page_id}/*.csv")
         assert len(files) == 1, (page_id, table_idx, files)
         with open(files[0], encoding="utf-8") as fh:
             parsed = list(csv.reader(io.StringIO(fh.read())))

@@ -7,6 +7,7 @@ from tests.sql_check import assert_same_rows
 
 CASES = [
     (q.flights_dedup, q.FLIGHTS_DEDUP_SQL),
+    (q.flight_table_compaction, q.FLIGHT_TABLE_COMPACTION_SQL),
     (q.settled_flights, q.SETTLED_FLIGHTS_SQL),
     (q.null_callsign_count, q.NULL_CALLSIGN_COUNT_SQL),
     (q.flights_clean, q.FLIGHTS_CLEAN_SQL),

@@ -2,6 +2,8 @@ import os
 
 import pytest
 
+from contrail.functions.time import settle_cutoff_epoch
+from contrail.operators.resolution import offer_history
 from contrail.plans import history as q
 from tests.sql_check import assert_same_rows
 
@@ -28,3 +30,40 @@ def test_matches_sql(spark, data_dir, scale, query, sql):
 def test_statuses_are_mixed(spark, sf001):
     counts = {r.status: r["count"] for r in q.offer_flight_history(spark, sf001).groupBy("status").count().collect()}
     assert set(counts) == {"seen", "not_seen", "unresolved"}
+
+
+def test_offered_flights_against_sightings_worked_by_hand(spark):
+    """Sightings count inside the window, on the route or with an unknown airport, once per aircraft and take-off."""
+    end = settle_cutoff_epoch("2024-04-01")
+    start = end - 30 * 86_400
+    # Made-up offered flights: airline, flight, airports, expected callsign and ICAO airports (ZZZ maps to none).
+    offered = spark.createDataFrame(
+        [
+            ("XA", "XA007", "AAA", "BBB", "XAA7", "KAAA", "KBBB"),
+            ("XA", "XA007", "AAA", "BBB", "XAA7", "KAAA", "KBBB"),
+            ("XA", "XA8", "AAA", "BBB", "XAA8", "KAAA", "KBBB"),
+            ("XA", "XA7", "ZZZ", "BBB", "XAA7", None, "KBBB"),
+            (None, None, "AAA", "BBB", None, "KAAA", "KBBB"),
+        ],
+        "airlineCode string, flightId string, departureAirportCode string, arrivalAirportCode string, "
+        "expectedCallsign string, departureAirportIcao string, arrivalAirportIcao string",
+    )
+    records = spark.createDataFrame(
+        [
+            ("abc", start, "XAA7    ", "KAAA", None),
+            ("ABC", start, "XAA7", None, None),
+            ("abc", end - 1, "XAA7", "KAAA", "KBBB"),
+            ("abc", end, "XAA7", "KAAA", "KBBB"),
+            ("abc", start - 1, "XAA8", "KAAA", "KBBB"),
+            ("abc", start + 5, "XAA8", "KCCC", "KBBB"),
+            (None, start + 9, "XAA8", "KAAA", "KBBB"),
+        ],
+        "icao24 string, firstSeen long, callsign string, estDepartureAirport string, estArrivalAirport string",
+    )
+    got = {(r.flightId, r.departureAirportCode): (r.sightings, r.status) for r in offer_history(offered, records, "2024-04-01").collect()}
+    assert got == {
+        ("XA007", "AAA"): (2, "seen"),
+        ("XA8", "AAA"): (0, "not_seen"),
+        ("XA7", "ZZZ"): (0, "unresolved"),
+        (None, "AAA"): (0, "unresolved"),
+    }

@@ -1,8 +1,11 @@
+import json
 import os
 
 import pytest
 
+from contrail.operators.offer_analytics import offer_price_history
 from contrail.plans import offers as q
+from contrail.sources.offers import parsed_pages
 from tests.sql_check import assert_same_rows
 
 CASES = [
@@ -12,6 +15,7 @@ CASES = [
     (q.missing_offer_pages, q.MISSING_OFFER_PAGES_SQL),
     (q.route_offer_counts, q.ROUTE_OFFER_COUNTS_SQL),
     (q.cheapest_offer_per_route_day, q.CHEAPEST_OFFER_PER_ROUTE_DAY_SQL),
+    (q.offer_price_history_by_route, q.OFFER_PRICE_HISTORY_BY_ROUTE_SQL),
     (q.offer_fare_by_airline, q.OFFER_FARE_BY_AIRLINE_SQL),
     (q.fare_changes, q.FARE_CHANGES_SQL),
     (q.offer_items, q.OFFER_ITEMS_SQL),
@@ -30,3 +34,24 @@ def test_matches_sql(spark, data_dir, scale, query, sql):
     if not os.path.isdir(root):
         pytest.skip(f"no {scale} tables")
     assert_same_rows(query(spark, root), root, sql)
+
+
+def test_fares_of_pages_landed_twice_count_once(spark):
+    # Made-up pages: two items on one day, one page landed again, and a later day with a new fare.
+    def page(*fares):
+        items = [
+            {"item": {"id": i, "priceDetail": {"currencyCode": "BRL", "mainFare": {"amount": a}},
+                      "routeChoices": [{"routes": [{"segments": [{"departure": {"date": d}}]} for d in days]}]}}
+            for i, a, days in fares
+        ]
+        return json.dumps({"origin": {"airportCode": " aaa"}, "destination": {"airportCode": "BBB"}, "items": items})
+
+    first = page(("x", 100, ["2024-03-02T01:00:00-03:00", "2024-03-01T23:00:00-03:00"]), ("y", 301, ["2024-03-01"]), ("z", 5, ["soon"]))
+    later = page(("x", 90, ["2024-03-01T23:00:00-03:00"]))
+    rows = [("2024-02-01", first), ("2024-02-01", first), ("2024-02-03", later), ("2024-02-03", "{")]
+    pages = spark.createDataFrame(rows, "day string, body string").selectExpr("cast(day as date) AS extracted_at", "body")
+    got = sorted(tuple(map(str, r)) for r in offer_price_history(parsed_pages(pages)).collect())
+    assert got == [
+        ("AAA", "BBB", "2024-03-01", "BRL", "2024-02-01", "29", "2", "100", "200.5", "301"),
+        ("AAA", "BBB", "2024-03-01", "BRL", "2024-02-03", "27", "1", "90", "90.0", "90"),
+    ]

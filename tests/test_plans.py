@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from contrail.operators.offers import flatten_offers
 from contrail.plans import codelists, collection, flights, history, offers
 from contrail.plans.jobs import _lines
@@ -18,6 +20,28 @@ def test_flattening_needs_no_shuffle(spark, sf001):
     assert "Exchange" not in _plan(flatten_offers(parsed_pages(pages)))
 
 
+@pytest.mark.parametrize(
+    "query,table",
+    [
+        (history.offer_flight_history, "offer_pages"),
+        (offers.offer_page_quality, "offer_pages"),
+        (offers.offer_schema_drift, "offer_pages"),
+        (offers.missing_offer_pages, "offer_pages"),
+        (offers.fare_changes, "offer_pages"),
+        (flights.aircraft_rotations, "flight_sightings"),
+        (flights.aircraft_turnarounds, "flight_sightings"),
+    ],
+    ids=lambda x: getattr(x, "__name__", ""),
+)
+def test_the_large_table_is_read_once(spark, sf001, query, table):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(query(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sum("FileScan" in line and f"/{table}.parquet" in line for line in plan.splitlines()) == 1
+
+
 def test_code_resolution_broadcasts_dimensions(spark, sf001):
     plan = _plan(history.resolve_offer_codes(spark, sf001))
     assert plan.count("BroadcastHashJoin") == 3
