@@ -3,8 +3,8 @@
 Inputs are rows of :func:`contrail.operators.flights.dedup_flights` unless a
 function says it reads raw records.  Dates are UTC calendar dates derived
 from epoch seconds, so results do not depend on the session time zone.
-Every aggregate is a hash aggregate with map-side partial aggregation, so a
-hot airport or callsign is combined before it is shuffled.
+Every aggregate combines rows on the map side, so a hot airport or callsign
+is combined before it is shuffled.
 """
 
 from __future__ import annotations
