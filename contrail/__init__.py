@@ -6,7 +6,8 @@ Parquet tables and joined to find offers for flights that are no longer flown.
 
 Every job is a plain function over Spark ``DataFrame`` and ``Column`` objects.
 No function reads the clock, registers a view or changes a session setting.
-Only single figures, such as whether a graph job has converged, come to the
+Only single figures, such as whether a graph job has converged, and bounded
+samples that a model is fitted on come to the
 driver.  Results do not depend on the session time zone or ANSI mode.
 """
 
