@@ -20,11 +20,19 @@ _CHARACTERS[[9, 10, 11, 12, 13, 32]] = 0
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 
-#: Measure, and the least distance from the middle half of the documents that counts as far.
-MEASURES = {"symbol_share": 0.1, "duplicate_line_share": 0.3, "repeated_word_share": 0.2, "word_length": 3.0}
-#: Distance from the quartiles, in interquartile ranges, beyond which a document is an outlier.
+#: Share of a text, and the counts of its part and of the whole; repeated words come in runs, so runs are counted.
+SHARES = {
+    "symbol_share": ("n_symbols", "word_chars", 1),
+    "duplicate_line_share": ("n_dup_lines", "n_lines", 1),
+    "repeated_word_share": ("n_repeat_words", "n_words", SHINGLE_WORDS),
+}
+MEASURES = (*SHARES, "word_length")
+#: Standard deviations by which a share in a short text can differ from the usual by chance.
+DEVIATIONS = 3.0
+#: Distance of the word length from its quartiles, in interquartile ranges, beyond which a document is an outlier.
 FENCE = 3.0
-#: A group with fewer documents uses its language's thresholds, and a small language those of all.
+#: A source with fewer documents has no limits of its own, and a small language uses those of all.
+#: Sources with more count as this many in the limits of their language.
 LEAST_GROUP = 100
 
 
@@ -72,37 +80,58 @@ def text_measures(docs: DataFrame) -> DataFrame:
     )
 
 
-def _fences(sketch: str, least: float) -> tuple[Column, Column]:
-    low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-    reach = F.greatest(FENCE * (high - low), F.lit(least))
-    return low - reach, high + reach
+def _share_bounds(part: str, whole: str, run: int) -> tuple[Column, Column]:
+    """Least and greatest share that the counts allow (Wilson's interval): wide for short texts."""
+    n = F.greatest(F.col(whole), F.lit(1)) / run
+    share, z2 = F.col(part) / run / n, DEVIATIONS**2
+    middle = share + z2 / (2 * n)
+    reach = DEVIATIONS * F.sqrt(share * (1 - share) / n + z2 / (4 * n * n))
+    return (middle - reach) / (1 + z2 / n), (middle + reach) / (1 + z2 / n)
 
 
-def learned_thresholds(measured: DataFrame) -> DataFrame:
-    """Lowest and highest usual value of each measure per ``lang`` and ``source``.
+def _limits() -> Column:
+    """Limits that the sketches of a group give."""
+    low, high = (F.kll_sketch_get_quantile_double("word_length", F.lit(q)) for q in (0.25, 0.75))
+    reach = FENCE * (high - low)
+    shares = [F.kll_sketch_get_quantile_double(m, F.lit(0.75)).alias(m) for m in SHARES]
+    return F.struct(*shares, (low - reach).alias("shortest"), (high + reach).alias("longest"))
+
 
-    Every group has one quantile sketch per measure; sketches merge, so the
-    thresholds of a language and of everything come from the same ones.
+def learned_thresholds(measured: DataFrame) -> DataFrame:
+    """Limits of each measure per ``lang`` and ``source``.
+
+    Every source has one quantile sketch per measure.  A language's limits
+    come from evenly spaced values of its sources' sketches, ``LEAST_GROUP``
+    at most from each, so that large sources weigh equally and one full of
+    bad documents can't set them.  A source's own sketches only tighten them.
+    Where bad documents fill a quarter of a language by this weight, they
+    count as usual there.
     """
     groups = saved(
         measured.groupBy("lang", "source").agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES)), "sketches"
     )
-
-    def merged(*keys: str) -> DataFrame:
-        sums = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(m).alias(m) for m in MEASURES)]
-        limits = [x.alias(f"{side}_{m}") for m, least in MEASURES.items() for side, x in zip(("low", "high"), _fences(m, least))]
-        return groups.groupBy(*keys).agg(*sums).select(*keys, "n", F.struct(*limits).alias("limits"))
-
-    own = merged("lang", "source")
-    lang = merged("lang").select(F.col("lang").alias("l"), F.col("n").alias("n_lang"), F.col("limits").alias("of_lang"))
-    every = merged().select(F.col("limits").alias("of_all"))
-    return (
-        own.join(lang, own["lang"].eqNullSafe(lang["l"]))
-        .join(F.broadcast(every))
-        .select(
-            "lang", "source",
-            F.when(F.col("n") >= LEAST_GROUP, F.col("limits")).when(F.col("n_lang") >= LEAST_GROUP, F.col("of_lang")).otherwise(F.col("of_all")).alias("limits"),
-        )
+    ranks = F.array(*(F.lit((i + 0.5) / LEAST_GROUP) for i in range(LEAST_GROUP)))
+    weight = F.least("n", F.lit(LEAST_GROUP))
+    values = (
+        groups.select("lang", weight.alias("weight"), *(F.kll_sketch_get_quantile_double(m, ranks).alias(m) for m in MEASURES))
+        .select("lang", "weight", F.posexplode(F.arrays_zip(*MEASURES)).alias("i", "v"))
+        # Of a small source, as many evenly spaced values as it has documents.
+        .where(F.floor(F.col("i") * F.col("weight") / LEAST_GROUP + 0.5) > F.floor((F.col("i") - 1) * F.col("weight") / LEAST_GROUP + 0.5))
+        .select("lang", "v.*")
+    )
+    langs = saved(
+        values.groupBy("lang").agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES)),
+        "language-sketches",
+    )
+    every = langs.groupBy(F.lit("all")).agg(*(F.kll_merge_agg_double(m).alias(m) for m in MEASURES)).select(_limits().alias("of_all"))
+    common = langs.join(F.broadcast(every)).select(
+        F.col("lang").alias("l"), F.when(F.col("n") >= LEAST_GROUP, _limits()).otherwise(F.col("of_all")).alias("common")
+    )
+    own = groups.select("lang", "source", F.when(F.col("n") >= LEAST_GROUP, _limits()).alias("own"))
+    # least() and greatest() pass over the nulls of sources without limits of their own.
+    tighter = [F.least(f"own.{m}", f"common.{m}").alias(m) for m in (*SHARES, "longest")]
+    return own.join(common, F.col("lang").eqNullSafe(F.col("l"))).select(
+        "lang", "source", F.struct(*tighter, F.greatest("own.shortest", "common.shortest").alias("shortest")).alias("limits")
     )
 
 
@@ -112,22 +141,22 @@ def adaptive_quality(docs: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id``, ``text``, ``lang`` and ``source``; other columns
     are ignored, null languages and sources are groups of their own, and
     repeated rows each get a result.  A document fails if it has under
-    ``LEAST_WORDS`` words or mostly repeats itself, or if a measure is far
-    outside the middle half of its group.  Returns ``doc_id``, the counts of
-    :func:`text_measures`, ``base_failed`` and ``kept``.
+    ``LEAST_WORDS`` words or mostly repeats itself, if one of its shares is
+    above what three quarters of the documents could have, chance in short
+    texts allowed for, or if its word length is far outside the middle half.
+    Returns ``doc_id``, the counts of :func:`text_measures`, ``base_failed``
+    and ``kept``.
     """
-    words = F.greatest("n_words", F.lit(1))
+    bounds = {m: _share_bounds(*counts) for m, counts in SHARES.items()}
     measured = (
         saved(text_measures(docs), "text-measures")
-        .withColumn("symbol_share", F.col("n_symbols") / F.greatest("word_chars", F.lit(1)))
-        .withColumn("duplicate_line_share", F.col("n_dup_lines") / F.col("n_lines"))
-        .withColumn("repeated_word_share", F.col("n_repeat_words") / words)
-        .withColumn("word_length", F.col("word_chars") / words)
+        .withColumns({m: high for m, (_, high) in bounds.items()})
+        .withColumn("word_length", F.col("word_chars") / F.greatest("n_words", F.lit(1)))
     )
     limits = saved(learned_thresholds(measured), "thresholds").withColumnsRenamed({"lang": "l", "source": "s"})
-    usual = F.lit(True)
-    for m in MEASURES:
-        usual = usual & F.col(m).between(F.col(f"limits.low_{m}"), F.col(f"limits.high_{m}"))
+    usual = F.col("word_length").between(F.col("limits.shortest"), F.col("limits.longest"))
+    for m, (low, _) in bounds.items():
+        usual = usual & (low <= F.col(f"limits.{m}"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     return measured.join(limits, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & usual).alias("kept")

@@ -47,6 +47,29 @@ def test_counts_and_learned_thresholds(spark):
     assert sum(found[i]["kept"] for i in range(300)) == sum(not found[i]["base_failed"] for i in range(300))
 
 
+def test_a_source_full_of_bad_documents_does_not_make_them_usual(spark):
+    rng = random.Random(3)
+    rows = [(i, prose(rng), "en", f"site{i % 5}") for i in range(600)]
+    # Made-up text full of symbols, as in broken page extracts.
+    rows += [(1000 + i, "## ".join(prose(rng).split()), "en", "site0") for i in range(180)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = {r["doc_id"]: r for r in adaptive_quality(docs).collect()}
+    assert not any(found[1000 + i]["kept"] or found[1000 + i]["base_failed"] for i in range(180))
+    assert sum(found[i]["kept"] for i in range(600)) >= 590
+
+
+def test_limits_follow_the_documents(spark):
+    rng = random.Random(4)
+    # Made-up text: every document has a few symbols, and one has many more.
+    text = lambda every: " ".join(w + "#" * (i % every == 0) for i, w in enumerate(prose(rng, 400).split()))
+    rows = [(i, prose(rng, 400), "en", "plain") for i in range(200)] + [(1000, text(5), "en", "plain")]
+    rows += [(2000 + i, text(5), "code", "symbols") for i in range(200)] + [(3000, text(1), "code", "symbols")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r["doc_id"]: r["kept"] for r in adaptive_quality(docs).collect()}
+    assert not kept[1000] and not kept[3000]
+    assert all(kept[i] for i in range(200)) and all(kept[2000 + i] for i in range(200))
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert adaptive_quality(empty).collect() == []
