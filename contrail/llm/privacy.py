@@ -28,8 +28,8 @@ CONTEXT_CHARS = 80
 LEAST_CONTEXTS = 3
 #: Share of a term's occurrences that must stand next to that identifier.
 LEAST_SHARE = 0.5
-#: Information in bits that the term must give about the identifier.
-LEAST_BITS = 3.0
+#: Share of the uncertainty about the identifier that the term must remove.
+LEAST_REMOVED = 0.9
 
 _LETTER = r"[\p{L}\p{N}]"
 _TERM = rf"{_LETTER}{{4,}}"
@@ -85,7 +85,7 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
 
     ``found`` has ``text`` and its identifier ``spans``.  Returns ``term``,
     the number of ``contexts`` next to the identifier it reveals most often
-    and ``bits`` of information about it.
+    and the share ``removed`` of the uncertainty about it.
     """
     before = F.substring(F.col("text"), F.greatest(F.col("s.start") - CONTEXT_CHARS, F.lit(0)) + 1, F.least(F.col("s.start"), F.lit(CONTEXT_CHARS)))
     after = F.substring(F.col("text"), F.col("s.end") + 1, F.lit(CONTEXT_CHARS))
@@ -108,7 +108,7 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
     )
     candidates = saved(near, "candidate-terms")
     if candidates.isEmpty():
-        return candidates.select("term", "contexts", F.lit(0.0).alias("bits"))
+        return candidates.select("term", "contexts", F.lit(0.0).alias("removed"))
     everywhere = (
         found.select(F.explode(F.regexp_extract_all("text", F.lit(_TERM), F.lit(0))).alias("term"))
         .groupBy("term")
@@ -117,10 +117,10 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
     share = F.col("contexts") / F.col("occurrences")
     return (
         candidates.join(everywhere, "term")
-        .withColumn("bits", F.log2(share / (F.col("entity_contexts") / F.lit(total))))
-        .where((share >= LEAST_SHARE) & (F.col("bits") >= LEAST_BITS))
+        .withColumn("removed", 1 - F.ln(share) / F.ln(F.col("entity_contexts") / F.lit(total)))
+        .where((share >= LEAST_SHARE) & (F.col("removed") >= LEAST_REMOVED))
         .groupBy("term")
-        .agg(F.max("contexts").alias("contexts"), F.max("bits").alias("bits"))
+        .agg(F.max("contexts").alias("contexts"), F.max("removed").alias("removed"))
     )
 
 

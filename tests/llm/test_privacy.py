@@ -80,5 +80,17 @@ def test_copies_of_a_text_are_no_evidence(spark):
     assert found.where("exists(spans, s -> s.kind = 'term')").count() == 0
 
 
+def terms(spark, texts):
+    found = personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    return {s["value"] for r in found.collect() for s in r["spans"] or [] if s["kind"] == "term"}
+
+
+# The names and addresses below are made up for the tests.
+def test_terms_of_a_frequent_identifier_are_protected(spark):
+    texts = [f"a{i} b{i} met Quillon at ann@mail.example.com c{i} d{i}" for i in range(20)]
+    others = [f"other{i} met at x{i}@mail.example.com e{i}" for i in range(40)]
+    assert terms(spark, texts + others) == {"Quillon"}
+
+
 def test_empty_table(spark):
     assert privacy_report(spark.createDataFrame([], "doc_id long, text string")).collect() == []
