@@ -4,12 +4,14 @@ Direct identifiers (mail and network addresses, card and phone numbers) are
 found by pattern and checked.  A name, account or place beside them can
 disclose the same entity elsewhere.  How strongly a term does so is estimated
 over the corpus: a term is protected if it stands next to one identifier in
-several different contexts and most of its occurrences anywhere are such
-ones.  Copies of a text repeat a context and so add no evidence.
+several different contexts, most of its occurrences anywhere are such ones,
+and chance doesn't explain them.  Copies of a text count once.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +32,11 @@ LEAST_CONTEXTS = 3
 LEAST_SHARE = 0.5
 #: Share of the uncertainty about the identifier that the term must remove.
 LEAST_REMOVED = 0.9
+#: Greatest chance that a term unrelated to the identifier stands next to it as often.
+MOST_CHANCE = 0.01
 
 _LETTER = r"[\p{L}\p{N}]"
-_TERM = rf"{_LETTER}{{4,}}"
+_TERM = rf"{_LETTER}{{4,}}+"
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
@@ -80,44 +84,92 @@ def identifier_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*spans))
 
 
+def _blanked() -> Column:
+    """The text with a space for every character of its identifiers, and one more at either end."""
+    start = F.struct(F.lit(0).alias("at"), F.lit(" ").alias("done"))
+
+    def step(state: Column, span: Column) -> Column:
+        begin, end = F.greatest(state["at"], span["start"]), F.greatest(state["at"], span["end"])
+        kept = F.substring(F.col("text"), state["at"] + 1, begin - state["at"])
+        return F.struct(end.alias("at"), F.concat(state["done"], kept, F.repeat(F.lit(" "), end - begin)).alias("done"))
+
+    return F.aggregate("spans", start, step, lambda x: F.concat(x["done"], F.substring(F.col("text"), x["at"] + 1, F.length("text")), F.lit(" ")))
+
+
+def _window(start: Column, end: Column) -> Column:
+    """Whole words of ``blanked`` between two places of the text; the character on either side shows whether a word is cut."""
+    return F.regexp_replace(F.substring(F.col("blanked"), start + 1, end - start + 2), f"^{_LETTER}++|{_LETTER}++$", "")
+
+
+def _joined_windows(spans: Column) -> Column:
+    """Surroundings of the spans, those that overlap as one, so that no word counts twice."""
+
+    def step(done: Column, span: Column) -> Column:
+        start, end = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)), span["end"] + CONTEXT_CHARS
+        last = F.get(done, F.size(done) - 1)
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], end).alias("end"))
+        return F.when(last["end"] >= start, F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(longer))).otherwise(
+            F.concat(done, F.array(F.struct(start.alias("start"), end.alias("end"))))
+        )
+
+    return F.aggregate(spans, F.array().cast("array<struct<start:int,end:int>>"), step)
+
+
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TERM), F.lit(0))
+
+
 def disclosing_terms(found: DataFrame) -> DataFrame:
     """Terms that reveal an identifier, from the whole corpus.
 
-    ``found`` has ``text`` and its identifier ``spans``.  Returns ``term``,
-    the number of ``contexts`` next to the identifier it reveals most often
-    and the share ``removed`` of the uncertainty about it.
+    ``found`` has ``text`` and its identifier ``spans``.  Occurrences are
+    counted in distinct texts and outside identifiers.  Returns ``term``, the
+    number of ``contexts`` next to the identifier it reveals most often and
+    the share ``removed`` of the uncertainty about it.  If all contexts belong
+    to one identifier, no term can be told from the words around any.
     """
-    before = F.substring(F.col("text"), F.greatest(F.col("s.start") - CONTEXT_CHARS, F.lit(0)) + 1, F.least(F.col("s.start"), F.lit(CONTEXT_CHARS)))
-    after = F.substring(F.col("text"), F.col("s.end") + 1, F.lit(CONTEXT_CHARS))
-    context = F.concat_ws(" ", F.regexp_replace(before, f"^{_LETTER}+", ""), F.regexp_replace(after, f"{_LETTER}+$", ""))
-    contexts = saved(
+    places = saved(
         found.where(F.size("spans") > 0)
-        .select("text", F.explode("spans").alias("s"))
-        .select(F.concat_ws(":", "s.kind", "s.value").alias("entity"), context.alias("context"))
-        .distinct(),
-        "contexts",
+        .distinct()
+        .withColumn("blanked", _blanked())
+        .withColumn("entity", F.explode(F.array_distinct(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["value"])))))
+        .withColumn("spans", F.filter("spans", lambda s: F.concat_ws(":", s["kind"], s["value"]) == F.col("entity")))
+        .select(
+            "entity",
+            F.transform("spans", lambda s: _window(F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)), s["end"] + CONTEXT_CHARS)).alias("contexts"),
+            F.array_join(F.transform(_joined_windows(F.col("spans")), lambda w: _window(w["start"], w["end"])), " ").alias("around"),
+        ),
+        "identifier-places",
     )
+    contexts = saved(places.select("entity", F.explode("contexts").alias("context")).distinct(), "contexts")
     total = contexts.count()
-    entities = contexts.groupBy("entity").agg(F.count("*").alias("entity_contexts"))
-    near = (
-        contexts.select("entity", F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(_TERM), F.lit(0)))).alias("term"))
+    entities = contexts.groupBy("entity").agg((F.count("*") / F.lit(float(max(total, 1)))).alias("usual"))
+    several = (
+        contexts.select("entity", F.explode(F.array_distinct(_words("context"))).alias("term"))
         .groupBy("entity", "term")
         .agg(F.count("*").alias("contexts"))
         .where(F.col("contexts") >= LEAST_CONTEXTS)
-        .join(entities, "entity")
     )
-    candidates = saved(near, "candidate-terms")
+    near = saved(places.select("entity", F.explode(_words("around")).alias("term")).groupBy("entity", "term").agg(F.count("*").alias("near")), "near-terms")
+    beside = near.groupBy("term").agg(F.sum("near").alias("beside"))
+    k, m, usual = F.col("near"), F.col("beside"), F.col("usual")
+    # Chernoff's bound on the chance of so many occurrences next to this identifier among those next to any.
+    rest = F.when(m > k, (m - k) * F.ln((m - k) / m / (1 - usual))).otherwise(F.lit(0.0))
+    unlikely = (k / m > usual) & (k * F.ln(k / m / usual) + rest >= -math.log(MOST_CHANCE))
+    candidates = saved(several.join(near, ["entity", "term"]).join(beside, "term").join(entities, "entity").where(unlikely), "candidate-terms")
     if candidates.isEmpty():
         return candidates.select("term", "contexts", F.lit(0.0).alias("removed"))
     everywhere = (
-        found.select(F.explode(F.regexp_extract_all("text", F.lit(_TERM), F.lit(0))).alias("term"))
+        found.distinct()
+        .select(F.when(F.size("spans") > 0, _blanked()).otherwise(F.col("text")).alias("blanked"))
+        .select(F.explode(_words("blanked")).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("occurrences"))
     )
-    share = F.col("contexts") / F.col("occurrences")
+    share = F.col("near") / F.col("occurrences")
     return (
         candidates.join(everywhere, "term")
-        .withColumn("removed", 1 - F.ln(share) / F.ln(F.col("entity_contexts") / F.lit(total)))
+        .withColumn("removed", 1 - F.ln(share) / F.ln("usual"))
         .where((share >= LEAST_SHARE) & (F.col("removed") >= LEAST_REMOVED))
         .groupBy("term")
         .agg(F.max("contexts").alias("contexts"), F.max("removed").alias("removed"))
@@ -139,7 +191,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     if terms.isEmpty():
         return found
     used = saved(
-        docs.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_TERM), F.lit(0)))).alias("term"))
+        docs.select("doc_id", F.explode(F.array_distinct(_words("text"))).alias("term"))
         .join(terms.select("term"), "term")
         .groupBy(F.col("doc_id").alias("_doc"))
         .agg(F.array_join(F.array_sort(F.collect_set("term")), "|").alias("_terms")),

@@ -86,6 +86,13 @@ def terms(spark, texts):
 
 
 # The names and addresses below are made up for the tests.
+def test_more_copies_of_a_text_do_not_unprotect_its_terms(spark):
+    texts = [f"a{i} b{i} met Quillon at ann@mail.example.com c{i} d{i}" for i in range(5)]
+    others = [f"other{i} met at x{i}@mail.example.com e{i}" for i in range(60)]
+    assert terms(spark, texts + others) == {"Quillon"}
+    assert terms(spark, texts + others + texts[:1] * 20) == {"Quillon"}
+
+
 def test_terms_of_a_frequent_identifier_are_protected(spark):
     texts = [f"a{i} b{i} met Quillon at ann@mail.example.com c{i} d{i}" for i in range(20)]
     others = [f"other{i} met at x{i}@mail.example.com e{i}" for i in range(40)]
