@@ -36,7 +36,7 @@ LEAST_REMOVED = 0.9
 MOST_CHANCE = 0.01
 
 _LETTER = r"[\p{L}\p{N}]"
-_TERM = rf"{_LETTER}{{4,}}+"
+_TERM = rf"{_LETTER}++"
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 

@@ -99,5 +99,11 @@ def test_terms_of_a_frequent_identifier_are_protected(spark):
     assert terms(spark, texts + others) == {"Quillon"}
 
 
+def test_short_names_at_the_ends_of_a_text_are_protected(spark):
+    texts = [f"Lee lee@mail.example.com a{i} b{i}" for i in range(6)] + [f"a{i} c{i} bob@mail.example.com Bo" for i in range(6)]
+    others = [f"other{i} x{i}@mail.example.com e{i}" for i in range(60)]
+    assert terms(spark, texts + others) == {"Lee", "Bo"}
+
+
 def test_empty_table(spark):
     assert privacy_report(spark.createDataFrame([], "doc_id long, text string")).collect() == []
