@@ -45,6 +45,10 @@ def exact_duplicates(docs: DataFrame, content_hash: Callable[[Column], Column] =
 
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of every text, all columns as they were."""
+    """``docs`` with one document of every text, all columns as they were.
+
+    Rows without a doc_id can't be chosen by it: one of each text stays, also
+    if a document with an id has that text.
+    """
     kept = saved(exact_duplicates(docs).where("kept").select("doc_id").distinct(), "kept-documents")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id IS NULL")).dropDuplicates(["doc_id", "text"])

@@ -394,6 +394,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of every linked group, the one with the smallest doc_id."""
+    """``docs`` with one document of every linked group, the one with the smallest doc_id.
+
+    Rows without a doc_id all stay.
+    """
     kept = saved(near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct(), "kept-documents")
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id IS NULL"))

@@ -200,7 +200,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     pattern = F.concat(F.lit(f"(?<!{_LETTER})(?:"), F.col("_terms"), F.lit(f")(?!{_LETTER})"))
     more = F.when(F.col("_terms").isNotNull(), _matches(text, pattern, "term", len(KINDS))).otherwise(F.array().cast(_SPANS))
     return (
-        found.join(used, F.col("doc_id") == F.col("_doc"), "left")
+        found.join(used, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
         .withColumn("spans", F.array_sort(F.concat("spans", more)))
         .drop("_doc", "_terms")
     )

@@ -33,5 +33,11 @@ def test_keeps_one_document_of_each_text(spark):
     assert sorted(map(tuple, without_exact_duplicates(docs).collect())) == [(3, "a  b", "t"), (7, None, "u")]
 
 
+def test_rows_without_an_id_stay(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "a b"), (None, "c d"), (None, "e f")], "doc_id long, text string")
+    left = [tuple(r) for r in without_exact_duplicates(docs).collect()]
+    assert sorted(left, key=str) == [(1, "a b"), (None, "c d"), (None, "e f")]
+
+
 def test_empty_table(spark):
     assert exact_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []

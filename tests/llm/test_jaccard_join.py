@@ -59,5 +59,11 @@ def test_keeps_one_document_of_each_group(spark):
     assert sorted(r["doc_id"] for r in without_near_duplicates(docs).collect()) == [2, 9, 11, 12]
 
 
+def test_rows_without_an_id_stay(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "a b"), (None, "c d"), (None, "e f")], "doc_id long, text string")
+    left = [tuple(r) for r in without_near_duplicates(docs).collect()]
+    assert sorted(left, key=str) == [(1, "a b"), (None, "c d"), (None, "e f")]
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
