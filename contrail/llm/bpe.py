@@ -9,7 +9,7 @@ joins them.  Following the tokens back from the end gives the exact ids in
 time proportional to the word's length.
 
 Words are independent of each other and most are frequent, so every worker
-keeps the ids of words it has seen, up to a fixed number.
+keeps the ids of words it has seen, up to a fixed amount of memory.
 """
 
 from __future__ import annotations
@@ -29,7 +29,13 @@ from tokenizers import Tokenizer
 
 from contrail.llm.words import chunks
 
-KEPT_PAIRS = 1_000_000
+KEPT_PAIRS = 500_000
+#: Memory for known words, and as much for known parts of words, in each worker.
+KEPT_BYTES = 64 << 20
+#: What a word of average length and its ids take, table entry included.
+_ENTRY_BYTES = 200
+#: From here on ids count by their length: with their word, in both tables, up to four times as much.
+_LONG = 80
 
 _END = "</w>"
 _NEVER = 1 << 62
@@ -46,14 +52,14 @@ _WHITE = regex.compile(r"\p{White_Space}+")
 _NOT_WHITE = "\x1c\x1d\x1e\x1f"
 
 
-def _byte_characters() -> str:
+def byte_characters() -> str:
     """The character that stands for each byte: itself if it can be printed, else one from 256 up."""
     printed = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = iter(range(256, 512))
     return "".join(chr(b if b in printed else next(others)) for b in range(256))
 
 
-_BYTE_CHARACTERS = _byte_characters()
+_BYTE_CHARACTERS = byte_characters()
 
 
 def _symbols(token: str) -> str:
@@ -73,9 +79,6 @@ class WordEncoder:
     of one is encoded once.  A subclass says how a part is encoded.
     """
 
-    #: Words, and parts of words, whose ids a worker keeps.
-    kept_words = 400_000
-
     def __init__(self, spec: str):
         file = json.loads(spec)
         self.library = Tokenizer.from_str(spec)
@@ -84,6 +87,7 @@ class WordEncoder:
         self.id_bytes = [i.to_bytes(4, "little") for i in range(1 + max(*file["model"]["vocab"].values(), *self.special.values()))]
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {"\n": _BETWEEN}
+        self.long_bytes = 0  # held by long entries
 
     def encode_piece(self, piece: str) -> bytes:
         """Ids of one part of a word, given as the characters that stand for its bytes."""
@@ -91,16 +95,27 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encode words that are new."""
-        plain = [w for w in words if (w.isascii() or max(w) <= _EUROPEAN) and not any(s in w for s in self.special)]
+        plain = [w for w in words if w.isascii() or max(w) <= _EUROPEAN]
+        text = "\n".join(plain)
+        if any(s in text for s in self.special):
+            plain = [w for w in plain if not any(s in w for s in self.special)]
         found = _PIECES.findall(unicodedata.normalize("NFC", "\n".join(plain)).lower())
-        if len(self.pieces) > self.kept_words:
-            self.pieces = {"\n": _BETWEEN}
-        for piece in set(found) - self.pieces.keys():
+        for piece in {p for p in found if p not in self.pieces}:
             symbols = piece if piece.isascii() and piece.isprintable() else "".join([_BYTE_CHARACTERS[b] for b in piece.encode()])
-            self.pieces[piece] = self.encode_piece(symbols)
+            self.pieces[piece] = ids = self.encode_piece(symbols)
+            if len(ids) > _LONG:
+                self.long_bytes += 4 * len(ids)
         self.words.update(zip(plain, b"".join(map(self.pieces.__getitem__, found)).split(_BETWEEN)))
-        for word in set(words) - self.words.keys():
-            self.words[word] = self._encode_other(word)
+        for word in words:
+            if word not in self.words:
+                self.words[word] = ids = self._encode_other(word)
+                if len(ids) > _LONG:
+                    self.long_bytes += 4 * len(ids)
+
+    def _forget(self) -> None:
+        """Start anew when the known words or parts take too much memory."""
+        if _ENTRY_BYTES * max(len(self.words), len(self.pieces)) + self.long_bytes > KEPT_BYTES:
+            self.words, self.pieces, self.long_bytes = {}, {"\n": _BETWEEN}, 0
 
     def _encode_other(self, word: str) -> bytes:
         """Ids of a word with special tokens or characters of other scripts.
@@ -118,10 +133,10 @@ class WordEncoder:
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.words) > self.kept_words:
-            self.words.clear()
+        self._forget()
         split = [split_words(t) for t in texts]
-        new = set(chain.from_iterable(split)) - self.words.keys()
+        known = self.words
+        new = {w for w in chain.from_iterable(split) if w not in known}
         if new:
             self._learn(list(new))
         return [b"".join(map(self.words.__getitem__, words)) for words in split]

@@ -31,8 +31,6 @@ BLOCK_TOKENS = 1 << 19
 class _Tokens(WordEncoder):
     """Ids by the tokenizer library's model, and the tokens that end a sentence."""
 
-    kept_words = 1_000_000
-
     def __init__(self, spec: str):
         super().__init__(spec)
         self.model = self.library.model
