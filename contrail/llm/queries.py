@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.adaptive_rules import adaptive_quality
+from contrail.llm.alignment import alignment_report
 from contrail.llm.bpe import token_digests
 from contrail.llm.compression_quality import CompressionQuality, fit_quality, with_quality
 from contrail.llm.exact_dedup import exact_duplicates
@@ -24,9 +25,14 @@ LEAST_QUALITY = 0.3
 URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 
 
+def tokenizer_file(name: str) -> str:
+    """Path of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def word_tokenizer() -> str:
-    """Path of the word-level tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    """Path of the word-level tokenizer file."""
+    return tokenizer_file("word_bpe_49k.json")
 
 
 def _held_out(doc_id: str = "doc_id"):
@@ -88,3 +94,12 @@ def document_pieces(spark: SparkSession, root: str, tokenizer: str | None = None
 def document_privacy(spark: SparkSession, root: str) -> DataFrame:
     """Positions of the personal data in every document."""
     return privacy_report(read_table(spark, root, "documents"))
+
+
+def document_alignment(spark: SparkSession, root: str, byte_file: str | None = None, piece_file: str | None = None) -> DataFrame:
+    """How every document's byte-level tokens correspond to its pieces."""
+    return alignment_report(
+        read_table(spark, root, "documents"),
+        byte_file or tokenizer_file("byte_bpe_50k.json"),
+        piece_file or tokenizer_file("piece_bpe_32k.model"),
+    )
