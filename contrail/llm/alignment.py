@@ -30,6 +30,9 @@ from contrail.llm.bpe import byte_characters
 from contrail.llm.storage import saved
 from contrail.llm.words import chunks
 
+#: Distinct token pairs, of 17 bytes each, that fit every executor's memory.
+SENT_PAIRS = 2_000_000
+
 #: How byte-level vocabularies split a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters beside those that all versions of Unicode classify alike.
@@ -193,7 +196,7 @@ def link_support(aligned: DataFrame) -> DataFrame:
     """``a``, ``b``, ``docs`` (documents that link the pair) and ``best`` (no pair of ``a`` has more)."""
     pairs = saved(aligned.select(F.inline("links")).groupBy("a", "b").agg(F.count("*").alias("docs")), "token-pairs")
     most = pairs.groupBy("a").agg(F.max("docs").alias("most"))
-    return pairs.join(most, "a").select("a", "b", "docs", (F.col("docs") == F.col("most")).alias("best"))
+    return saved(pairs.join(most, "a").select("a", "b", "docs", (F.col("docs") == F.col("most")).alias("best")), "token-pairs")
 
 
 def alignment_report(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
@@ -206,8 +209,8 @@ def alignment_report(docs: DataFrame, byte_file: str, piece_file: str) -> DataFr
     (of the groups' text; empty without tokens).  Repeated rows each get a
     result and count as documents of their own.
 
-    The texts are read once; the pairs of all documents are few, so Catalyst
-    sends them to every task while they are small and shuffles otherwise.
+    The texts are read once.  Up to ``SENT_PAIRS`` distinct pairs are sent to
+    every task; beyond that the links are shuffled to join them.
     """
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
     aligned = saved(
@@ -216,9 +219,10 @@ def alignment_report(docs: DataFrame, byte_file: str, piece_file: str) -> DataFr
         ),
         "aligned",
     )
+    support = link_support(aligned)
     judged = (
         aligned.select("row", F.inline("links"))
-        .join(link_support(aligned), ["a", "b"])
+        .join(F.broadcast(support) if support.count() <= SENT_PAIRS else support, ["a", "b"])
         .groupBy("row")
         .agg(
             F.sum("n").alias("n_links"),
