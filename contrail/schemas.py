@@ -46,6 +46,7 @@ OFFER_SEGMENT = _struct(
     ("airlineCode", _S),
     ("flightId", _S),
     ("operatedBy", _S),
+    ("operatingFlightId", _S),  # only on pages that name the operating flight
     ("cabinType", _S),
     ("equipmentCode", _S),
     ("duration", _S),
