@@ -10,20 +10,43 @@ map-side, so the table equals the de-duplicated records whatever the merge
 order or batch sizes, and it is readable between merges.
 
 :func:`compact_flights` rewrites the resolved table as a base partitioned by
-UTC take-off date.  Later landing dates are merged into a new table folder,
-which is read on top of the base; the compacted deltas are no longer read.
+UTC take-off date.  The table's folder keeps a record of its parts: each
+compaction begins a new generation, whose base replaces all that was merged
+before, and later merges go on top of it.  A compaction that stops halfway
+leaves no record, so the table stays as it was.  One job writes at a time.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.time import epoch_utc_date
 from contrail.operators.flights import FLIGHT_COLUMNS, dedup_flights
 
-DELTAS = "deltas"
 LANDING = "landing"
+_PART = "generation int, kind string, folder string"
+
+
+def _parts(spark: SparkSession, table: str) -> dict[int, dict[str, str]]:
+    """Folder of the base and the deltas of each generation."""
+    try:
+        rows = spark.read.schema(_PART).parquet(f"{table}/parts").collect()  # a few rows per compaction
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = []
+    parts: dict[int, dict[str, str]] = {0: {}}
+    for generation, kind, folder in rows:
+        parts.setdefault(generation, {})[kind] = f"{table}/{folder}"
+    return parts
+
+
+def _record(spark: SparkSession, table: str, generation: int, kind: str, folder: str) -> None:
+    spark.createDataFrame([(generation, kind, folder)], _PART).coalesce(1).write.mode("append").parquet(f"{table}/parts")
 
 
 def merge_landings(table: str, records: DataFrame, landed: str = "extracted_at") -> None:
@@ -32,13 +55,19 @@ def merge_landings(table: str, records: DataFrame, landed: str = "extracted_at")
     Every merge adds one row per flight key and date; earlier merges of the
     same date stay, so batches can be of any size and come in any order.
     """
+    table, spark = table.rstrip("/"), records.sparkSession
+    parts = _parts(spark, table)
+    generation = max(parts)
+    folder = f"deltas-{generation}"
     (
         dedup_flights(records, within=(landed,))
         .withColumnRenamed(landed, LANDING)
         .write.mode("append")
         .partitionBy(LANDING)
-        .parquet(f"{table.rstrip('/')}/{DELTAS}")
+        .parquet(f"{table}/{folder}")
     )
+    if "deltas" not in parts[generation]:
+        _record(spark, table, generation, "deltas", folder)
 
 
 def merge_flights(spark: SparkSession, table: str, incoming: DataFrame, landing_date) -> None:
@@ -46,40 +75,42 @@ def merge_flights(spark: SparkSession, table: str, incoming: DataFrame, landing_
     merge_landings(table, incoming.withColumn("extracted_at", F.lit(str(landing_date)).cast("date")))
 
 
-def _deltas(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(f"{table.rstrip('/')}/{DELTAS}")
-
-
-def read_flights(spark: SparkSession, table: str, base: str | None = None) -> DataFrame:
-    """The current table: the best version of every flight key in ``table``'s deltas and the ``base`` below them."""
-    versions = _deltas(spark, table).select(*FLIGHT_COLUMNS)
-    if base:
-        versions = versions.unionByName(spark.read.parquet(base).select(*FLIGHT_COLUMNS))
-    return dedup_flights(versions).select(*FLIGHT_COLUMNS)
+def read_flights(spark: SparkSession, table: str) -> DataFrame:
+    """The current table: the best version of every flight key in its base and the deltas merged since."""
+    parts = _parts(spark, table.rstrip("/"))
+    folders = list(parts[max(parts)].values())
+    if not folders:
+        raise ValueError(f"nothing was merged into {table}")
+    versions = [spark.read.parquet(f).select(*FLIGHT_COLUMNS) for f in folders]
+    return dedup_flights(versions[0].unionByName(versions[1]) if len(versions) > 1 else versions[0]).select(*FLIGHT_COLUMNS)
 
 
-def compact_flights(spark: SparkSession, table: str, target: str, base: str | None = None) -> DataFrame:
-    """Write the resolved table to the new folder ``target``, partitioned by UTC take-off date."""
+def compact_flights(spark: SparkSession, table: str) -> DataFrame:
+    """Rewrite the table as a base partitioned by UTC take-off date, which reads and merges use from then on."""
+    table = table.rstrip("/")
+    generation, folder = max(_parts(spark, table)) + 1, f"base-{uuid.uuid4().hex}"
     (
-        read_flights(spark, table, base)
+        read_flights(spark, table)
         .withColumn("flight_date", epoch_utc_date("firstSeen"))
         .hint("rebalance", "flight_date")
         .write.partitionBy("flight_date")
-        .parquet(target)
+        .parquet(f"{table}/{folder}")
     )
-    return spark.read.parquet(target).select(*FLIGHT_COLUMNS)
+    _record(spark, table, generation, "base", folder)
+    return spark.read.parquet(f"{table}/{folder}").select(*FLIGHT_COLUMNS)
 
 
-def compaction_report(spark: SparkSession, table: str, base: str) -> DataFrame:
-    """What a compaction of ``table`` into ``base`` read and wrote, per take-off date."""
+def compaction_report(spark: SparkSession, table: str) -> DataFrame:
+    """What the table's last compaction read from deltas and wrote, per take-off date."""
+    parts = _parts(spark, table.rstrip("/"))
     read = (
-        _deltas(spark, table)
+        spark.read.parquet(parts[max(parts) - 1]["deltas"])
         .groupBy("icao24", "firstSeen", LANDING)
         .agg(F.lit(1).alias("rows"))
         .groupBy(epoch_utc_date("firstSeen").alias("flight_date"))
         .agg(F.sum("rows").alias("delta_rows"), F.min(LANDING).alias("first_landed"), F.max(LANDING).alias("last_landed"))
     )
-    written = spark.read.parquet(base).groupBy("flight_date").agg(F.count("*").alias("base_rows"))
+    written = spark.read.parquet(parts[max(parts)]["base"]).groupBy("flight_date").agg(F.count("*").alias("base_rows"))
     return read.join(written, "flight_date").select(
         "flight_date", "delta_rows", "base_rows", (F.col("delta_rows") - F.col("base_rows")).alias("replaced_rows"), "first_landed", "last_landed"
     )

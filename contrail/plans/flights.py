@@ -309,10 +309,10 @@ def flights_upsert(spark: SparkSession, root: str, output: str | None = None) ->
 
 def flight_table_compaction(spark: SparkSession, root: str) -> DataFrame:
     """Merge every landing date, rewrite the table as a base by take-off date, and report both per date."""
-    table, base = run_folder(spark, "flight_deltas"), run_folder(spark, "flight_base")
+    table = run_folder(spark, "flight_table")
     merge_landings(table, sightings(spark, root))
-    compact_flights(spark, table, base)
-    return compaction_report(spark, table, base)
+    compact_flights(spark, table)
+    return compaction_report(spark, table)
 
 
 FLIGHT_TABLE_COMPACTION_SQL = f"""

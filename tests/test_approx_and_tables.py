@@ -2,6 +2,7 @@
 table, and the landed CSV files of HTML tables."""
 
 import csv
+import datetime as dt
 import glob
 import io
 import os
@@ -11,6 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from contrail.sinks.landing import land_tables
 from contrail.operators.upsert import compact_flights, merge_flights, merge_landings, read_flights
 from contrail.plans import codelists, flights
 from tests.sql_check import _norm, duckdb_rows
@@ -62,20 +64,24 @@ def test_upsert_is_idempotent_and_order_free(spark, sf001):
     merge_flights(spark, table, s.where(F.col("extracted_at") == dates[3]), dates[3])
     assert _bag(read_flights(spark, table)) == first
     assert first == _bag(flights.flights_dedup(spark, sf001))
-    folder = tempfile.mkdtemp(prefix="base-")
-    assert _bag(compact_flights(spark, table, f"{folder}/1")) == first
+    assert _bag(compact_flights(spark, table)) == first
 
 
 def test_landing_dates_merge_on_top_of_a_compacted_base(spark, sf001, tmp_path):
     s = flights.sightings(spark, sf001)
     late = F.col("extracted_at") >= "2024-02-10"
-    merge_landings(f"{tmp_path}/old", s.where(~late))
-    compact_flights(spark, f"{tmp_path}/old", f"{tmp_path}/base1")
-    merge_landings(f"{tmp_path}/new", s.where(late))
+    table = str(tmp_path)
+    merge_landings(table, s.where(~late))
+    before = _bag(read_flights(spark, table))
+    compact_flights(spark, table)
+    assert _bag(read_flights(spark, table)) == before  # nothing new has landed yet
+    merge_landings(table, s.where(late))
     want = _bag(flights.flights_dedup(spark, sf001))
-    assert _bag(read_flights(spark, f"{tmp_path}/new", f"{tmp_path}/base1")) == want
-    for base, target in (("base1", "base2"), ("base2", "base3")):
-        assert _bag(compact_flights(spark, f"{tmp_path}/new", f"{tmp_path}/{target}", f"{tmp_path}/{base}")) == want
+    assert _bag(read_flights(spark, table)) == want
+    for _ in range(2):
+        assert _bag(compact_flights(spark, table)) == want
+    merge_landings(table, s.where(~late))
+    assert _bag(read_flights(spark, table)) == want
 
 
 def test_html_tables_land_as_one_csv_file_per_table(spark, sf001):
@@ -98,6 +104,17 @@ def test_html_tables_land_as_one_csv_file_per_table(spark, sf001):
         assert parsed == [c for _, c in sorted(cells)]
 
 
+def test_blank_rows_of_a_table_reach_its_file(spark, tmp_path):
+    """The result is what the files hold, so a row that a writer left out would be missed."""
+    cells = [["a", 'b "c", d'], [], [""], [" x"], [], ['""']]
+    rows = spark.createDataFrame([(7, 2, i, c) for i, c in enumerate(cells)], "page_id long, table_idx int, row_idx int, cells array<string>")
+    for letter in ("Q", None):
+        pages = spark.createDataFrame([(7, dt.date(2024, 1, 5), letter)], "page_id long, extracted_at date, letter string")
+        got = land_tables(rows, pages, f"{tmp_path}/{letter}/airports", f"{tmp_path}/{letter}/other").orderBy("line_no").collect()
+        lines = ['a,"b ""c"", d"', "", "", " x", "", '""""""']
+        assert [tuple(r) for r in got] == [(7, 2, i, line) for i, line in enumerate(lines, 1)]
+
+
 def test_landed_airport_tables_feed_the_airports_job(spark, sf001):
     from contrail.operators import codelists as cl
     from contrail.plans.jobs import run_job
