@@ -34,20 +34,44 @@ def page_identity(url: Column) -> Column:
     return F.when(url.contains("://"), F.concat(host, F.regexp_replace(url_path(url), "/$", ""), query))
 
 
+def resolve_link(url: Column, link: Column) -> Column:
+    """Address that a link in the page at ``url`` leads to, without its scheme's name where it has none.
+
+    Links may be relative to the page's site, folder or query, and may go up
+    (``..``).  An escaped ``&`` counts as one.  Null for links that lead to no
+    page, such as ``mailto:``.
+    """
+    link = F.regexp_replace(link, "&(?:amp|#38|#[xX]26);", "&")
+    site = F.concat(F.lit("http://"), url_host(url))
+    place = F.regexp_extract(link, "^([^?#]*)", 1)
+    folder = F.regexp_replace(F.regexp_replace(url_path(url), "[^/]*$", ""), "^$", "/")
+
+    def enter(steps: Column, step: Column) -> Column:
+        up = F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(1)))
+        return F.when(step == "..", up).when(step == ".", steps).otherwise(F.concat(steps, F.array(step)))
+
+    def walked(path: Column) -> Column:
+        return F.array_join(F.aggregate(F.split(path, "/"), F.expr("CAST(array() AS array<string>)"), enter), "/")
+
+    rest = F.regexp_extract(link, "^[^?#]*(.*)$", 1)
+    return (
+        F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+        .when(link.startswith("//"), F.concat(F.lit("http:"), link))
+        .when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:") | (link == ""), F.lit(None))
+        .when(place == "", F.concat(site, url_path(url), F.when(rest.startswith("?"), rest).otherwise(F.regexp_extract(url, r"(\?[^#]*)", 1))))
+        .otherwise(F.concat(site, walked(F.when(place.startswith("/"), place).otherwise(F.concat(folder, place))), rest))
+    )
+
+
 def link_edges(pages: DataFrame) -> DataFrame:
     """Redirects and canonical links in ``pages`` (``url``, ``html``) as identities ``source``, ``target``."""
     canonical = r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)"
     refresh = r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\burl\s*=\s*[\"']?([^\"'\s>]+)"
     target = F.explode(F.array(*(F.regexp_extract("html", p, 1) for p in (canonical, refresh)))).alias("target")
-    absolute = (
-        F.when(F.col("target").contains("://"), F.col("target"))
-        .when(F.col("target").startswith("//"), F.concat(F.lit("http:"), F.col("target")))
-        .when(F.col("target").startswith("/"), F.concat(F.lit("http://"), url_host(F.col("url")), F.col("target")))
-    )
     return (
         pages.where(F.col("url").contains("://"))
         .select("url", target)
-        .select(page_identity(F.col("url")).alias("source"), page_identity(absolute).alias("target"))
+        .select(page_identity(F.col("url")).alias("source"), page_identity(resolve_link(F.col("url"), F.col("target"))).alias("target"))
         .where("target is not null")
     )
 

@@ -1,4 +1,10 @@
-from contrail.llm.url_filter import judge_pages
+import random
+import re
+from urllib.parse import urljoin
+
+from pyspark.sql import functions as F
+
+from contrail.llm.url_filter import judge_pages, page_identity, resolve_link
 
 # Addresses and pages are made up for the test.
 RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/")]
@@ -28,3 +34,44 @@ def test_rules_and_aliases(spark):
 
 def test_empty_table(spark):
     assert judge_pages(spark.createDataFrame([], "page_id long, url string, html string"), RULES).collect() == []
+
+
+def test_links_lead_where_a_browser_goes(spark):
+    urls = ["http://a.org/x/y/page.html?q=1#top", "https://a.org", "http://a.org/x/"]
+    links = ["../c.html", "c.html", "./c.html", "../../../c", "/r?a=1&b=2", "?id=2", "//b.org/z", "https://b.org/../z", "d/../e/", "#part", "a:b/c"]
+    df = spark.createDataFrame([(u, li) for u in urls for li in links], "url string, link string")
+    own = page_identity(resolve_link(F.col("url"), F.col("link")))
+    for url, link, found, joined in df.select("url", "link", own, page_identity(F.col("url"))).collect():
+        if link == "a:b/c":
+            assert found is None
+        elif link == "#part":
+            assert found == joined
+        elif "://" not in link:
+            scheme, rest = urljoin(url, link).split("://")
+            assert found == re.sub(r"/(?=\?|$)", "", rest), (url, link)  # a closing slash makes no difference
+    escaped = spark.createDataFrame([("http://a.org/", "/r?a=1&amp;b=2")], "url string, link string")
+    assert escaped.select(resolve_link(F.col("url"), F.col("link"))).first()[0] == "http://a.org/r?a=1&b=2"
+
+
+def test_random_links_spread_verdicts_like_a_search(spark):
+    """Against visiting every page that can be reached from each one."""
+    rng = random.Random(5)
+    hosts = ["a.net", "example.net", "b.org", "c.org", "d.org", "e.org", "f.org"]
+    urls = [f"http://{rng.choice(hosts)}/en/{i}" for i in range(150)]
+    links = {u: rng.choice(urls) if rng.random() < 0.7 else None for u in urls}
+    pages = [(i, u, f"<link rel='canonical' href='{links[u]}'>" if links[u] else None) for i, u in enumerate(urls)]
+
+    def own(url):
+        return "allow" if "//example.net" in url else "block" if ".net/" in url else None
+
+    near = {u: {v for v in urls if links[u] == v or links[v] == u} for u in urls}
+    expected = {}
+    for i, u in enumerate(urls):
+        seen, todo = {u}, [u]
+        while todo:
+            new = near[todo.pop()] - seen
+            seen |= new
+            todo += new
+        expected[i] = own(u) or min(filter(None, map(own, seen)), default="allow")
+    found = judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), RULES).collect()
+    assert {r["page_id"]: r["verdict"] for r in found} == expected and set(expected.values()) == {"allow", "block"}
