@@ -58,6 +58,7 @@ class ByteTokens:
         self.bytes_of = [b""] * (1 + max(max(vocab.values()), *(t["id"] for t in spec["added_tokens"])))
         for token, i in ranks.items():
             self.bytes_of[i] = token
+        self.lossless = not spec.get("normalizer")
         self.library = Tokenizer.from_str(content.decode())
         self.library.encode_special_tokens = True
         self.library.no_truncation()
@@ -75,6 +76,8 @@ class ByteTokens:
 class PieceTokens:
     """Ids and token bytes of a piece model, which puts a space before each text itself."""
 
+    lossless = False
+
     def __init__(self, content: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=content)
         self.bytes_of = [
@@ -90,7 +93,7 @@ class _Side:
     """One tokenizer with what is needed to measure and print its tokens."""
 
     def __init__(self, tokens: ByteTokens | PieceTokens, last: str):
-        self.encode, self.bytes_of = tokens.encode, tokens.bytes_of
+        self.encode, self.bytes_of, self.lossless = tokens.encode, tokens.bytes_of, tokens.lossless
         self.length = np.array([len(b) for b in self.bytes_of])
         numbers = [str(i) for i in range(len(self.bytes_of))]
         self.inside = np.array([n + "," for n in numbers], dtype=object)
@@ -99,7 +102,7 @@ class _Side:
     def cut(self, text: str, data: bytes) -> list[int] | None:
         """Ids of a text, or None where their bytes aren't ``data``."""
         ids = self.encode(text)
-        return ids if b"".join(map(self.bytes_of.__getitem__, ids)) == data else None
+        return ids if self.lossless or b"".join(map(self.bytes_of.__getitem__, ids)) == data else None
 
     def ranges(self, ids: list[list[int]], name: str) -> pd.DataFrame:
         """Document, start and end of every token; offsets run on through all texts."""
