@@ -208,6 +208,40 @@ def unflown_risk(outcomes: DataFrame, records: DataFrame, split_date, match_hour
     return scored.select(*DEPARTURE, (F.col("outcome") == "not_flown").alias("not_flown"), risk.alias("risk"))
 
 
+# Flights that tracking may have missed.
+
+WEEK = 7 * SECONDS_PER_DAY
+
+
+def unrecorded_flight_evidence(outcomes: DataFrame, rotations: DataFrame) -> DataFrame:
+    """Aircraft that vanished at an unflown departure's origin and reappeared at its destination.
+
+    ``outcomes`` also carry ``airlineIcao`` and ``rotations`` are an aircraft's
+    consecutive flights.  A gap counts when the offered time lies between the
+    landing and the next take-off.  Gaps may last for months, so each is filed
+    in every week that it touches.
+    """
+    offered = F.unix_seconds("departureDate")
+    missed = outcomes.where("outcome = 'not_flown'")
+    landed = (F.col("next_firstSeen") - F.col("ground_seconds")).alias("lastSeen")
+    gaps = rotations.where("ground_seconds > 0 AND estArrivalAirport <> next_estDepartureAirport").select("*", landed).select(
+        "icao24", "callsign", "next_callsign", "estArrivalAirport", "next_estDepartureAirport", "lastSeen", "next_firstSeen", "ground_seconds",
+        F.explode(F.sequence(F.floor(F.col("lastSeen") / WEEK), F.floor(F.col("next_firstSeen") / WEEK))).alias("week"),
+    )
+    spans = (
+        (F.col("departureAirportIcao") == F.col("estArrivalAirport")) & (F.col("arrivalAirportIcao") == F.col("next_estDepartureAirport"))
+        & (F.floor(offered / WEEK) == F.col("week")) & (offered >= F.col("lastSeen")) & (offered < F.col("next_firstSeen"))
+    )
+    own = F.coalesce(F.col("callsign").startswith(F.col("airlineIcao")), F.lit(False)) | F.coalesce(
+        F.col("next_callsign").startswith(F.col("airlineIcao")), F.lit(False)
+    )
+    return missed.join(gaps, spans, "left").groupBy(*DEPARTURE).agg(
+        F.count_distinct("icao24").alias("aircraft"),
+        F.count_distinct(F.when(own, F.col("icao24"))).alias("own_airline_aircraft"),
+        F.floor(F.min("ground_seconds") / MINUTE).alias("shortest_gap_minutes"),
+    )
+
+
 # Flights that would have brought the customer there instead.
 
 #: Parts that a day's questions are split into.

@@ -9,7 +9,7 @@ same plan runs as a shuffle join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.text import normalize_code, ascii_lower
@@ -25,20 +25,19 @@ def _norm(c) -> Column:
     return normalize_code(c)
 
 
-def expected_callsign(airline_icao: Column, airline_code: Column, flight_id: Column) -> Column:
-    """Airline ICAO code plus the flight number without leading zeros.
+def flight_number(airline_code: Column, flight_id: Column) -> Column:
+    """``flightId`` without its leading airline code and leading zeros.
 
-    The flight number is ``flightId`` without its leading airline code.
-    NULL when the ICAO code is unknown, the id does not start with the
-    airline code, or the number is empty or not all digits.
+    NULL when the id does not start with the airline code, or the number is
+    empty or not all digits.
     """
     number = F.regexp_replace(F.substr(flight_id, F.length(airline_code) + 1), "^0+", "")
-    ok = (
-        airline_icao.isNotNull()
-        & flight_id.startswith(airline_code)
-        & number.rlike("^[0-9]+$")
-    )
-    return F.when(ok, F.concat(airline_icao, number))
+    return F.when(flight_id.startswith(airline_code) & number.rlike("^[0-9]+$"), number)
+
+
+def expected_callsign(airline_icao: Column, airline_code: Column, flight_id: Column) -> Column:
+    """Airline ICAO code plus the flight number; NULL when either is unknown."""
+    return F.concat(airline_icao, flight_number(airline_code, flight_id))
 
 
 def resolve_codes(segments: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:
@@ -252,3 +251,40 @@ def offer_schedule_check(resolved: DataFrame, flights: DataFrame, as_of, lookbac
         "flown_hours",
         F.when(F.col("flown_hours").isNotNull(), F.array_contains("flown_hours", F.col("offered_hour"))).alias("matches"),
     )
+
+
+def infer_airline_codes(resolved: DataFrame, records: DataFrame, airlines: DataFrame) -> DataFrame:
+    """ICAO codes that offered airlines without a unique one seem to fly under.
+
+    An open flight is an offered flight number of such an airline between two
+    known airports.  A callsign of three characters and that number, seen on
+    just that route, speaks for the three characters as the airline's code.
+    The code that most open flights speak for is chosen, unless two tie.
+    """
+    route = ["number", "dep", "arr"]
+    open_flights = resolved.where(
+        F.col("airlineIcao").isNull() & F.col("departureAirportIcao").isNotNull() & F.col("arrivalAirportIcao").isNotNull()
+    ).select(
+        _norm("airlineCode").alias("airline_iata"),
+        flight_number(F.col("airlineCode"), F.col("flightId")).alias("number"),
+        F.col("departureAirportIcao").alias("dep"),
+        F.col("arrivalAirportIcao").alias("arr"),
+    ).where("number IS NOT NULL").distinct()
+    cs = F.trim("callsign")
+    flown = records.select(
+        F.substring(cs, 1, 3).alias("candidate_icao"), F.substr(cs, F.lit(4)).alias("number"),
+        F.col("estDepartureAirport").alias("dep"), F.col("estArrivalAirport").alias("arr"),
+    ).where("dep IS NOT NULL AND arr IS NOT NULL AND number <> ''").distinct()
+    support = open_flights.join(flown, route).groupBy("airline_iata", "candidate_icao").agg(F.count("*").alias("flights"))
+    candidates = Window.partitionBy("airline_iata")
+    most = F.max("flights").over(candidates)
+    support = support.withColumn("leads", F.col("flights") == most)
+    known = airlines.select(_norm("iata").alias("airline_iata"), F.col("icao").alias("candidate_icao"), F.lit(True).alias("known")).distinct()
+    return (
+        support.join(open_flights.groupBy("airline_iata").agg(F.count("*").alias("open_flights")), "airline_iata")
+        .join(known, ["airline_iata", "candidate_icao"], "left")
+        .select(
+            "airline_iata", "candidate_icao", "flights", "open_flights", F.coalesce("known", F.lit(False)).alias("listed"),
+            (F.col("leads") & (F.count_if("leads").over(candidates) == 1)).alias("chosen"),
+        )
+    )

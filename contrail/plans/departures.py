@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from contrail.operators import codelists as cl
 from contrail.operators import departures as dp
+from contrail.operators import itineraries
 from contrail.operators import resolution as rs
 from contrail.operators.offers import flatten_offers, offer_segments, project_segments
 from contrail.plans import sql as sq
 from contrail.plans.codelists import AIRLINES_SNAPSHOT_SQL, airline_lines, airport_lines
-from contrail.plans.defaults import AS_OF, CODE_LIST_DATE
-from contrail.plans.flights import deduped, sightings
-from contrail.plans.history import RESOLVE_OFFER_CODES_SQL, resolve_offer_codes
+from contrail.plans.defaults import AS_OF, CODE_LIST_DATE, LOOKBACK_DAYS
+from contrail.plans.flights import AIRCRAFT_ROTATIONS_SQL, aircraft_rotations, deduped, sightings
+from contrail.plans.history import RESOLVE_OFFER_CODES_SQL, offer_flight_history, resolve_offer_codes
 from contrail.plans.offers import parsed
 from contrail.session import checkpoint_root, run_folder
 from contrail.sinks.parquet import replace_partitions
@@ -97,6 +98,28 @@ def flown_alternatives(spark: SparkSession, root: str, extract_date=CODE_LIST_DA
     return dp.flown_alternatives(outcomes, usable, min_connection, max_hours)
 
 
+def unrecorded_flight_evidence(spark: SparkSession, root: str, extract_date=CODE_LIST_DATE, as_of=AS_OF,
+                               match_hours: int = MATCH_HOURS) -> DataFrame:
+    """Aircraft whose movements suggest that a departure flew without being tracked."""
+    departures = dp.offered_departures(resolve_offer_codes(spark, root, extract_date), as_of, collect=["airlineIcao"])
+    outcomes = dp.departure_outcomes(departures, sightings(spark, root), match_hours)
+    return dp.unrecorded_flight_evidence(
+        outcomes.withColumn("airlineIcao", F.get("airlineIcao", F.lit(0))), aircraft_rotations(spark, root)
+    )
+
+
+def airline_code_inference(spark: SparkSession, root: str, extract_date=CODE_LIST_DATE) -> DataFrame:
+    """ICAO codes that airlines without a unique one in the airline list really fly under."""
+    airlines = cl.airlines_snapshot(airline_lines(spark, root), extract_date)
+    return rs.infer_airline_codes(resolve_offer_codes(spark, root, extract_date), sightings(spark, root), airlines)
+
+
+def flyable_offers(spark: SparkSession, root: str, extract_date=CODE_LIST_DATE, as_of=AS_OF, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Whether every offered itinerary can be flown as sold."""
+    history = offer_flight_history(spark, root, extract_date, as_of, lookback_days)
+    return itineraries.flyable_offers(parsed(spark, root), history)
+
+
 # Plain-SQL statements of the same results over the stored tables.
 
 _CUTOFF = rs.settle_cutoff_epoch(AS_OF)
@@ -161,3 +184,34 @@ FROM named n JOIN flight_sightings s ON trim(s.callsign) = n.operatingCallsign A
  AND coalesce(s.estArrivalAirport, arrivalAirportIcao) = arrivalAirportIcao
  AND least(abs(s.firstSeen % 86400 - offered), 86400 - abs(s.firstSeen % 86400 - offered)) <= 3600
 GROUP BY ALL"""
+
+UNRECORDED_FLIGHT_EVIDENCE_SQL = f"""
+WITH {_outcome_rows(RESOLVE_OFFER_CODES_SQL)},
+icao AS (SELECT DISTINCT airlineCode, airlineIcao FROM legs),
+gaps AS (SELECT *, next_firstSeen - ground_seconds AS landed FROM ({AIRCRAFT_ROTATIONS_SQL})
+         WHERE estArrivalAirport <> next_estDepartureAirport)
+SELECT {", ".join("o." + c for c in dp.DEPARTURE)}, count(DISTINCT g.icao24) AS aircraft,
+       count(DISTINCT g.icao24) FILTER (WHERE starts_with(g.callsign, i.airlineIcao) OR starts_with(g.next_callsign, i.airlineIcao)) AS own_airline_aircraft,
+       CAST(floor(min(g.ground_seconds) / 60) AS BIGINT) AS shortest_gap_minutes
+FROM outcomes o JOIN icao i ON i.airlineCode = o.airlineCode
+LEFT JOIN gaps g ON g.estArrivalAirport = o.departureAirportIcao AND g.next_estDepartureAirport = o.arrivalAirportIcao
+ AND o.d >= g.landed AND o.d < g.next_firstSeen
+WHERE o.outcome = 'not_flown' GROUP BY ALL"""
+
+AIRLINE_CODE_INFERENCE_SQL = f"""
+WITH legs AS ({RESOLVE_OFFER_CODES_SQL}),
+open_flights AS (
+  SELECT DISTINCT upper(trim(airlineCode)) AS airline_iata, ltrim(substr(flightId, length(airlineCode) + 1), '0') AS number,
+         departureAirportIcao AS dep, arrivalAirportIcao AS arr
+  FROM legs WHERE airlineIcao IS NULL AND departureAirportIcao IS NOT NULL AND arrivalAirportIcao IS NOT NULL
+    AND starts_with(flightId, airlineCode) AND regexp_full_match(ltrim(substr(flightId, length(airlineCode) + 1), '0'), '[0-9]+')),
+support AS (
+  SELECT airline_iata, substr(trim(s.callsign), 1, 3) AS candidate_icao, count(DISTINCT (number, dep, arr)) AS flights
+  FROM open_flights o JOIN flight_sightings s ON s.estDepartureAirport = dep AND s.estArrivalAirport = arr
+   AND length(trim(s.callsign)) = 3 + length(number) AND substr(trim(s.callsign), 4) = number
+  GROUP BY 1, 2),
+listed AS (SELECT DISTINCT upper(trim(iata)) AS iata, icao FROM ({AIRLINES_SNAPSHOT_SQL}))
+SELECT airline_iata, candidate_icao, flights, (SELECT count(*) FROM open_flights o WHERE o.airline_iata = s.airline_iata) AS open_flights,
+       EXISTS (SELECT 1 FROM listed l WHERE l.iata = s.airline_iata AND l.icao = s.candidate_icao) AS listed,
+       NOT EXISTS (SELECT 1 FROM support t WHERE t.airline_iata = s.airline_iata AND t.candidate_icao <> s.candidate_icao AND t.flights >= s.flights) AS chosen
+FROM support s"""

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import itertools
+import json
 import os
 import random
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contrail.operators import departures as dp
+from contrail.operators.resolution import infer_airline_codes
 from contrail.plans import departures as q
 from contrail.plans.history import offer_flight_history
 from contrail.sinks.parquet import replace_partitions
@@ -18,6 +20,8 @@ CASES = [
     (q.offered_departure_outcomes, q.OFFERED_DEPARTURE_OUTCOMES_SQL),
     (q.curated_offer_reliability, q.CURATED_OFFER_RELIABILITY_SQL),
     (q.codeshare_matches, q.CODESHARE_MATCHES_SQL),
+    (q.unrecorded_flight_evidence, q.UNRECORDED_FLIGHT_EVIDENCE_SQL),
+    (q.airline_code_inference, q.AIRLINE_CODE_INFERENCE_SQL),
 ]
 
 SIGHTING = "icao24 string, firstSeen long, callsign string, estDepartureAirport string, estArrivalAirport string"
@@ -165,3 +169,62 @@ def test_alternatives_worked_by_hand(spark):
     )
     rows = dp.flown_alternatives(outcomes, flights).select("flightId", F.unix_seconds("arrival"), "flights", "callsigns").collect()
     assert sorted(map(tuple, rows)) == [("XA1", NOON + 14 * h, 2, ["XAA9", "XAA11"]), ("XA2", None, None, None), ("XA3", None, None, None)]
+
+
+def test_tracking_gaps_worked_by_hand(spark):
+    """The offered time may be that of the landing, not that of the next take-off; a gap of months counts."""
+    outcomes = spark.createDataFrame(
+        [(*_offer("XA1"), "XAA", "not_flown"), (*_offer("XA2", dep="KBBB"), "XAA", "not_flown"), (*_offer("XA3"), "XAA", "flown")],
+        OFFERED + ", airlineIcao string, outcome string",
+    )
+    day = 86400
+    gaps = [
+        ("a", "XAA9", "YBB1", "KAAA", "KBBB", NOON + 61, 61), ("a", "YBB1", None, "KAAA", "KBBB", NOON + 70 * day, 90 * day),
+        ("b", None, "YBB2", "KAAA", "KBBB", NOON + day, 2 * day), ("c", "XAA1", "XAA2", "KAAA", "KBBB", NOON, day),
+        ("d", "XAA1", "XAA2", "KAAA", "KCCC", NOON + 9, 99), ("e", "XAA1", "XAA2", "KBBB", "KBBB", NOON + 9, 99),
+    ]
+    rotations = spark.createDataFrame(gaps, "icao24 string, callsign string, next_callsign string, estArrivalAirport string, "
+                                            "next_estDepartureAirport string, next_firstSeen long, ground_seconds long")
+    rows = dp.unrecorded_flight_evidence(outcomes, rotations).collect()
+    assert {(r.flightId, r.aircraft, r.own_airline_aircraft, r.shortest_gap_minutes) for r in rows} == {("XA1", 2, 1, 1), ("XA2", 0, 0, None)}
+
+
+def test_inferred_codes_worked_by_hand(spark):
+    legs = [("xa ", f"xa {n}", "KAAA", "KBBB", None) for n in ("007", "8", "8", "9")] + [("XB", "XB1", "KAAA", "KBBB", None), ("XC", "XC2", "KAAA", "KBBB", "XCC")]
+    resolved = spark.createDataFrame(legs, "airlineCode string, flightId string, departureAirportIcao string, arrivalAirportIcao string, airlineIcao string")
+    seen = ["XAA7 ", "XAA8", "YAA8", "XAA80", "YBB1", "ZBB1", "XCC2"]
+    records = spark.createDataFrame([(c, "KAAA", "KBBB") for c in seen] + [("YAA9", "KAAA", None)], "callsign string, estDepartureAirport string, estArrivalAirport string")
+    airlines = spark.createDataFrame([("XA", "YAA")], "iata string, icao string")
+    assert sorted(map(tuple, infer_airline_codes(resolved, records, airlines).collect())) == [
+        ("XA", "XAA", 2, 3, False, True), ("XA", "YAA", 1, 3, True, False),
+        ("XB", "YBB", 1, 1, False, False), ("XB", "ZBB", 1, 1, False, False),
+    ]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_itineraries_equal_walking_each_page(spark, data_dir, scale):
+    """Against plain loops over the pages' JSON, with the statuses of single flights given."""
+    root = os.path.join(data_dir, scale)
+    status = {tuple(r)[:4]: r.status for r in offer_flight_history(spark, root).select(*dp.OFFERED_FLIGHT, "status").collect()}
+    expected = {}
+    for page in spark.read.parquet(f"{root}/offer_pages.parquet").select("source_file", "body").collect():
+        try:
+            items = json.loads(page.body)["items"] or []
+        except (ValueError, KeyError, TypeError):
+            continue
+        for pos, item in enumerate(items):
+            directions, lost, counts = [], set(), [0, 0]
+            for choice in item["item"].get("routeChoices") or []:
+                routes = []
+                for route in choice.get("routes") or []:
+                    flights = [(s["airlineCode"], s["flightId"], s["departure"]["airportCode"], s["arrival"]["airportCode"]) for s in route.get("segments") or []]
+                    found = {status[f] for f in flights}
+                    lost |= {f[1] for f in flights if status[f] == "not_seen"}
+                    routes.append("unflown" if "not_seen" in found else "flyable" if found == {"seen"} else "unknown")
+                counts = [counts[0] + len(routes), counts[1] + routes.count("flyable")]
+                directions.append("flyable" if "flyable" in routes else "unknown" if "unknown" in routes or not routes else "unflown")
+            verdict = "unflown" if "unflown" in directions else "unknown" if "unknown" in directions or not directions else "flyable"
+            expected[page.source_file, pos] = (item["item"]["id"], verdict, *counts, sorted(lost))
+    rows = q.flyable_offers(spark, root).collect()
+    assert len(rows) == len(expected) > 0
+    assert {(r.source_file, r.pos): tuple(r)[2:] for r in rows} == expected
