@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 #: the longest text among them, so that fitting takes the same memory at any scale.
 FIT_DOCS = 1500
 FIT_CHARS = 20_000
+#: Most text in each dictionary.  More doesn't help: with 4 MB, more bad documents pass.
 DICTIONARY_BYTES = 1 << 18
 LEVEL = 3
 
@@ -35,7 +36,11 @@ class CompressionQuality:
     weights: np.ndarray | None = None
 
     def features(self, texts: list[bytes]) -> np.ndarray:
-        """Per text: 1, the compressed-size difference by its size, and the size reached by the text's own."""
+        """Per text: 1, the compressed-size difference by its size, and the size reached by the text's own.
+
+        The last one is needed because both dictionaries help little with
+        random characters, which are bad all the same.
+        """
         with_good, with_bad = _compressor(self.good), _compressor(self.bad)
         rows = []
         for t in texts:
@@ -66,8 +71,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS) ->
     """Fit on at most ``fit_docs`` good and as many bad documents, chosen by a hash of doc_id.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; null ignored).
-    Half of the sample fills the dictionaries and the other half calibrates
-    the score, weighted to the classes' true shares.
+    Half of the sample is for the dictionaries, which hold the last
+    ``DICTIONARY_BYTES`` of it, and the other half calibrates
+    the score, weighted to the classes' true shares.  Without labelled
+    documents of both classes nothing tells them apart: every text scores the
+    share of good labels, or 1 if there are no labels.
     """
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     shares = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
@@ -83,7 +91,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS) ->
     )
     texts = {q: [r["text"].encode() for r in rows if r["quality"] == q] for q in (0, 1)}
     if not texts[0] or not texts[1]:
-        raise ValueError("fitting needs labelled documents of both classes")
+        share = shares.get(1, 0) / sum(shares.values()) if shares else 1.0
+        blank = b" " * 64
+        return CompressionQuality(blank, blank, np.array([np.log(share + 1e-9) - np.log(1 - share + 1e-9), 0.0, 0.0]))
     good, bad = (b"\n".join(texts[q][::2])[-DICTIONARY_BYTES:] for q in (1, 0))
     model = CompressionQuality(good, bad)
     held = {q: texts[q][1::2] or texts[q] for q in (0, 1)}

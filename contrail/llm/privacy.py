@@ -210,8 +210,9 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with identifiers generalised to their kind and disclosing terms removed.
 
     Overlapping spans become one replacement; texts without spans, nulls
-    included, stay as they are.
+    included, stay as they are.  Other columns stay too, whatever their names.
     """
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
 
     def step(state: Column, span: Column) -> Column:
@@ -224,7 +225,8 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
         return F.concat(state["done"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
 
     clean = F.when(F.size("spans") > 0, F.aggregate("spans", start, step, rest)).otherwise(F.col("text"))
-    return personal_data(docs).withColumn("text", clean).select(*docs.columns)
+    found = personal_data(docs.select("doc_id", "text", row))
+    return found.select(*((clean if c == "text" else F.col("_row")[c]).alias(c) for c in docs.columns))
 
 
 def privacy_report(docs: DataFrame) -> DataFrame:

@@ -23,10 +23,11 @@ def test_compression_tells_good_from_bad_text_it_has_not_seen(spark):
     assert sum(right) >= 95
 
 
-def test_fitting_needs_both_classes(spark):
-    docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
-    with pytest.raises((ValueError, KeyError)):
-        fit_quality(docs, spark.createDataFrame([(1, 1)], "doc_id long, quality int"))
+def test_without_both_classes_texts_score_the_share_of_good_labels(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
+    for labels, share in [([(1, 1)], 1), ([(1, 0)], 0), ([], 1), ([(1, 1), (5, 0)], 0.5)]:
+        model = fit_quality(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
+        assert [r["score"] for r in with_quality(docs, model).collect()] == pytest.approx([share] * 2, abs=1e-6)
 
 
 def test_counts_and_learned_thresholds(spark):
