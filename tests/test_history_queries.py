@@ -1,9 +1,11 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from contrail.functions.time import settle_cutoff_epoch
-from contrail.operators.resolution import offer_history
+from contrail.operators.offers import SEGMENT_COLUMNS
+from contrail.operators.resolution import offer_history, resolve_codes, route_supply_vs_offers, unflown_offers
 from contrail.plans import history as q
 from tests.sql_check import assert_same_rows
 
@@ -67,3 +69,39 @@ def test_offered_flights_against_sightings_worked_by_hand(spark):
         ("XA7", "ZZZ"): (0, "unresolved"),
         (None, "AAA"): (0, "unresolved"),
     }
+
+
+def test_codes_resolved_by_hand(spark):
+    """Codes match in any case and padding; an ambiguous or unknown one gives none, nor does an odd flight number."""
+    # Made-up legs and code lists: XB has two ICAO codes, BBB only one, given twice.
+    legs = [("XA", "XA007", "aaa ", "BBB"), ("xa", "xa10", "AAA", "ZZZ"), ("XB", "XB1", "AAA", "BBB"), ("XA", "XC7", "AAA", "BBB"),
+            ("XA", "XA7B", "AAA", "BBB"), ("XA", "XA000", "AAA", "BBB"), (None, None, None, None)]
+    columns = ["airlineCode", "flightId", "departureAirportCode", "arrivalAirportCode"]
+    rest = [F.lit(None).cast("string").alias(c) for c in SEGMENT_COLUMNS if c not in columns]
+    segments = spark.createDataFrame(legs, ", ".join(f"{c} string" for c in columns)).select("*", *rest)
+    airports = spark.createDataFrame([("AAA", "KAAA"), ("BBB", "KBBB"), ("BBB", "KBBB"), ("BBB", None)], "iata string, icao string")
+    airlines = spark.createDataFrame([("XA ", "XAA"), ("XB", "XBB"), ("XB", "YBB"), (None, "ZZZ")], "iata string, icao string")
+    rows = resolve_codes(segments, airports, airlines).collect()
+    assert len(rows) == len(legs)
+    got = {r.flightId: (r.departureAirportIcao, r.arrivalAirportIcao, r.airlineIcao, r.expectedCallsign) for r in rows}
+    assert got == {
+        "XA007": ("KAAA", "KBBB", "XAA", "XAA7"), "xa10": ("KAAA", None, "XAA", "XAA10"), "XB1": ("KAAA", "KBBB", None, None),
+        "XC7": ("KAAA", "KBBB", "XAA", None), "XA7B": ("KAAA", "KBBB", "XAA", None), "XA000": ("KAAA", "KBBB", "XAA", None),
+        None: (None, None, None, None),
+    }
+
+
+def test_unflown_legs_and_supply_by_hand(spark):
+    """Every leg of an unseen flight is listed; a route counts distinct callsigns on either side."""
+    end = settle_cutoff_epoch("2024-04-01")
+    key = "airlineCode string, flightId string, departureAirportCode string, arrivalAirportCode string"
+    legs = [("XA", f"XA{n}", "AAA", "BBB", str(i), None, None, f"XAA{n}", "KAAA", "KBBB") for i, n in enumerate([1, 2, 2, 3])]
+    resolved = spark.createDataFrame(legs, key + ", id_number string, departureDate timestamp, arrivalDate timestamp, "
+                                                 "expectedCallsign string, departureAirportIcao string, arrivalAirportIcao string")
+    seen = [("a", end - 5, "XAA1", "KAAA", "KBBB"), ("b", end - 9, "XAA1 ", "KAAA", "KBBB"), ("a", end - 7, "YBB1", "KAAA", "KBBB"),
+            ("a", end - 5, "XAA2", "KBBB", "KAAA"), ("a", end, "XAA3", "KAAA", "KBBB")]
+    records = spark.createDataFrame(seen, "icao24 string, firstSeen long, callsign string, estDepartureAirport string, estArrivalAirport string")
+    unflown = unflown_offers(resolved, offer_history(resolved, records, "2024-04-01"))
+    assert sorted((r.flightId, r.id_number) for r in unflown.collect()) == [("XA2", "1"), ("XA2", "2"), ("XA3", "3")]
+    supply = route_supply_vs_offers(resolved, records, "2024-04-01").collect()
+    assert sorted(map(tuple, supply)) == [("KAAA", "KBBB", 2, 3, 1), ("KBBB", "KAAA", 1, 0, 0)]
