@@ -91,6 +91,22 @@ def departure_outcomes(departures: DataFrame, records: DataFrame, match_hours: i
     )
 
 
+def unseen_departures(departures: DataFrame, landed: DataFrame, match_hours: int = 6) -> DataFrame:
+    """The departures that no record landed by their ``deadline`` shows taking off.
+
+    ``landed`` are sightings (``cs``, ``dep``, ``arr``, ``t``) with the date on
+    which each first ``landed``.
+    """
+    reach = match_hours * HOUR
+    offered = F.unix_seconds("departureDate")
+    seen = landed.withColumn("_bucket", F.explode(buckets_near(F.col("t"), reach)))
+    same = (
+        (F.col("expectedCallsign") == F.col("cs")) & (bucket_of(offered, reach) == F.col("_bucket"))
+        & _on_route() & (F.abs(F.col("t") - offered) <= reach) & (F.col("landed") <= F.col("deadline"))
+    )
+    return departures.join(seen, same, "left_anti")
+
+
 def offer_reliability(outcomes: DataFrame) -> DataFrame:
     """Outcomes counted per landing date of the offers (array ``extracted_at``) and airline."""
     o = F.col("outcome")

@@ -11,6 +11,7 @@ CASES = [
     (q.stream_airport_hourly_departures, q.STREAM_AIRPORT_HOURLY_DEPARTURES_SQL),
     (q.stream_flights_dedup, q.STREAM_FLIGHTS_DEDUP_SQL),
     (q.stream_callsign_activity, q.STREAM_CALLSIGN_ACTIVITY_SQL),
+    (q.stream_unflown_alerts, q.STREAM_UNFLOWN_ALERTS_SQL),
 ]
 
 

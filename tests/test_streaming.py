@@ -1,8 +1,10 @@
 """Streaming jobs resume after a stop and land every record exactly once."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from contrail.operators.flights import clean_flights
@@ -123,3 +125,43 @@ def test_offer_segments_stream_from_landed_json(spark, sf0001):
     got = spark.read.parquet(f"{run}/out").drop("source_file")
     want = flatten_offers(parsed_pages(pages))
     assert _bag(got) == _bag(want)
+
+
+# The flights and dates below are made up for the test.
+LEG = ("landed_at timestamp, airlineCode string, flightId string, departureAirportCode string, arrivalAirportCode string, departureDate timestamp, "
+       "expectedCallsign string, departureAirportIcao string, arrivalAirportIcao string")
+RECORD = "icao24 string, firstSeen long, callsign string, estDepartureAirport string, estArrivalAirport string, extracted_at date"
+
+
+def _march(day, hour=12):
+    return dt.datetime(2024, 3, day, hour, tzinfo=dt.timezone.utc)
+
+
+def _leg(flight, day, landed=1):
+    return (_march(landed), "XA", f"XA{flight}", "AAA", "BBB", _march(day), f"XAA{flight}", "KAAA", "KBBB")
+
+
+def _record(flight, day, landed, hour=12):
+    return ("abc", int(_march(day, hour).timestamp()), f"XAA{flight} ", "KAAA", None, dt.date(2024, 3, landed))
+
+
+@pytest.mark.parametrize("ahead", ["offers", "records", "neither"])
+def test_unflown_alerts_over_several_batches(spark, ahead):
+    """Deadlines are 6 days after take-off; 1 flew, 2 never did, 3 was landed too late, 4 is still awaited, 5 was offered after it left."""
+    offers = [[_leg(1, 3), _leg(2, 3), _leg(5, 3, landed=4)], [_leg(3, 4), _leg(4, 20), _leg(2, 3)], [_leg(2, 3), _leg(1, 3)]]
+    records = [[_record(1, 3, 5, hour=18)], [_record(9, 9, 10)], [_record(3, 4, 11), _record(9, 10, 12)]]
+    root = tempfile.mkdtemp(prefix="alerts-")
+    steps = {
+        "offers": [(o, []) for o in offers] + [([], r) for r in records],
+        "records": [([], r) for r in records] + [(o, []) for o in offers],
+        "neither": list(zip(offers, records)),
+    }[ahead]
+    for i, (new_offers, new_records) in enumerate(steps):
+        for name, rows, schema in (("legs", new_offers, LEG), ("records", new_records, RECORD)):
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root}/{name}")
+        legs, seen = (spark.readStream.schema(s).parquet(f"{root}/{n}") for n, s in (("legs", LEG), ("records", RECORD)))
+        jobs.unflown_alert_updates(legs, seen, f"{root}/out", f"{root}/checkpoint")  # resumes after each stop
+    got = jobs.unflown_alerts(spark, f"{root}/out").collect()
+    assert sorted((r.flightId, r.deadline.day) for r in got) == [("XA2", 9), ("XA3", 10)]
+    waiting = spark.read.parquet(f"{root}/out/waiting").where(f"turn = {(i % 2)}")
+    assert "XA4" in {r.flightId for r in waiting.collect()}
