@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.storage import saved
@@ -38,6 +38,19 @@ MOST_CHANCE = 0.01
 _LETTER = r"[\p{L}\p{N}]"
 _TERM = rf"{_LETTER}++"
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
+#: A piece of a text.  It ends between a space and a letter, which no span or word contains.
+_PIECE = r"(?s).{1,2048}+(?:.*?(?<=[\x20\n])(?=[A-Za-z])|.*)"
+
+
+def _pieces(text: Column) -> Column:
+    """The text as pieces with their places, so that the work grows with its length and not with its square."""
+
+    def step(done: Column, piece: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        at = F.coalesce(last["at"] + F.length(last["text"]), F.lit(0))
+        return F.concat(done, F.array(F.struct(at.alias("at"), piece.alias("text"))))
+
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_PIECE), F.lit(0)), F.array().cast("array<struct<at:int,text:string>>"), step)
 
 
 def _digits(value: Column) -> Column:
@@ -56,10 +69,11 @@ def _genuine(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _matches(text: Column, pattern: Column, kind: str, rank: int) -> Column:
-    """Spans of all matches, leftmost first; positions are code points, ends exclusive."""
+def _matches(piece: Column, pattern: Column, kind: str, rank: int) -> Column:
+    """Spans of all matches in a piece, leftmost first; positions are code points of the whole text, ends exclusive."""
+    text = piece["text"]
     between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.lit(None).cast(_SPANS).alias("spans"))
+    start = F.struct(piece["at"].alias("at"), F.lit(None).cast(_SPANS).alias("spans"))
 
     def step(state: Column, pair: Column) -> Column:
         begin = state["at"] + F.length(pair["between"])
@@ -73,75 +87,82 @@ def _matches(text: Column, pattern: Column, kind: str, rank: int) -> Column:
     return F.coalesce(F.aggregate(pairs, start, step)["spans"], F.array().cast(_SPANS))
 
 
-def identifier_spans(text: Column) -> Column:
-    """All checked identifiers of a text, ordered by start and then by kind as in ``KINDS``."""
+def _identifiers(piece: Column) -> Column:
+    """All checked identifiers of a piece, ordered by start and then by kind as in ``KINDS``."""
     kinds = (("email", _MAIL, "@"), ("ip", _NETWORK, "."), ("card", _CARD, None), ("phone", _PHONE, "+"))
     spans = []
     for rank, (kind, pattern, sign) in enumerate(kinds):
-        found = F.filter(_matches(text, F.lit(pattern), kind, rank), lambda s: _genuine(kind, s["value"]))
-        may = text.contains(sign) if sign else text.rlike(r"(?:[0-9][\x20-]?){14}")
+        found = F.filter(_matches(piece, F.lit(pattern), kind, rank), lambda s: _genuine(kind, s["value"]))
+        may = piece["text"].contains(sign) if sign else piece["text"].rlike(r"(?:[0-9][\x20-]?){14}")
         spans.append(F.when(may, found).otherwise(F.array().cast(_SPANS)))
     return F.array_sort(F.concat(*spans))
 
 
-def _blanked() -> Column:
-    """The text with a space for every character of its identifiers, and one more at either end."""
-    start = F.struct(F.lit(0).alias("at"), F.lit(" ").alias("done"))
+def _replaced(piece: Column, spans: Column, label) -> Column:
+    """A piece with ``label(length, kind)`` in place of its spans; of those that overlap, only what lies behind the last one counts."""
+    start = F.struct(piece["at"].alias("at"), F.lit("").alias("done"))
+
+    def kept(at: Column, end: Column) -> Column:
+        return F.substring(piece["text"], at - piece["at"] + 1, end - at)
 
     def step(state: Column, span: Column) -> Column:
         begin, end = F.greatest(state["at"], span["start"]), F.greatest(state["at"], span["end"])
-        kept = F.substring(F.col("text"), state["at"] + 1, begin - state["at"])
-        return F.struct(end.alias("at"), F.concat(state["done"], kept, F.repeat(F.lit(" "), end - begin)).alias("done"))
+        instead = label(end - begin, F.when(span["start"] >= state["at"], span["kind"]))
+        return F.struct(end.alias("at"), F.concat(state["done"], kept(state["at"], begin), instead).alias("done"))
 
-    return F.aggregate("spans", start, step, lambda x: F.concat(x["done"], F.substring(F.col("text"), x["at"] + 1, F.length("text")), F.lit(" ")))
+    return F.aggregate(spans, start, step, lambda x: F.concat(x["done"], kept(x["at"], piece["at"] + F.length(piece["text"]))))
 
 
-def _window(start: Column, end: Column) -> Column:
-    """Whole words of ``blanked`` between two places of the text; the character on either side shows whether a word is cut."""
-    return F.regexp_replace(F.substring(F.col("blanked"), start + 1, end - start + 2), f"^{_LETTER}++|{_LETTER}++$", "")
+def _blanked() -> Column:
+    """The pieces of ``text`` with a space for every character of their identifiers."""
+    return F.zip_with(_pieces(F.col("text")), "found", lambda p, spans: _replaced(p, spans, lambda length, _: F.repeat(F.lit(" "), length)))
 
 
-def _joined_windows(spans: Column) -> Column:
-    """Surroundings of the spans, those that overlap as one, so that no word counts twice."""
+def _whole_words(window: Column) -> Column:
+    """A window without the words that it cuts; its first and last character only show whether it does."""
+    return F.regexp_replace(window, f"^{_LETTER}++|{_LETTER}++$", "")
 
-    def step(done: Column, span: Column) -> Column:
-        start, end = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)), span["end"] + CONTEXT_CHARS
-        last = F.get(done, F.size(done) - 1)
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], end).alias("end"))
-        return F.when(last["end"] >= start, F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(longer))).otherwise(
-            F.concat(done, F.array(F.struct(start.alias("start"), end.alias("end"))))
-        )
 
-    return F.aggregate(spans, F.array().cast("array<struct<start:int,end:int>>"), step)
+def _surroundings(found: DataFrame) -> DataFrame:
+    """Every identifier in distinct texts (``entity``, ``start``, ``end``) with its ``window`` of the text."""
+    edge = CONTEXT_CHARS + 1
+    pieces = (
+        found.where("exists(found, spans -> size(spans) > 0)")
+        .select(F.md5("text").alias("text_id"), "found", _blanked().alias("blanked"))
+        .select("text_id", "blanked", F.posexplode("found").alias("i", "spans"))
+        .where(F.size("spans") > 0)
+    )
+    before = F.when(F.col("i") == 0, " ").otherwise(F.substring(F.get("blanked", F.col("i") - 1), -edge, edge))
+    after = F.coalesce(F.substring(F.get("blanked", F.col("i") + 1), 1, edge), F.lit(" "))
+    at = F.aggregate(F.slice("blanked", 1, F.col("i")), F.lit(0), lambda n, piece: n + F.length(piece))
+    near = pieces.select(
+        "text_id", "spans", (at - F.length(before)).alias("at"), F.concat(before, F.get("blanked", F.col("i")), after).alias("near")
+    )
+    first = F.greatest(F.col("span.start") - CONTEXT_CHARS, F.lit(0)) - 1
+    return near.select("text_id", "at", "near", F.explode("spans").alias("span")).select(
+        "text_id",
+        F.concat_ws(":", "span.kind", "span.value").alias("entity"),
+        "span.start",
+        "span.end",
+        F.substring(F.col("near"), first - F.col("at") + 1, F.col("span.end") + edge - first).alias("window"),
+    ).distinct()
 
 
-def _words(text: str) -> Column:
+def _words(text: str | Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TERM), F.lit(0))
 
 
 def disclosing_terms(found: DataFrame) -> DataFrame:
     """Terms that reveal an identifier, from the whole corpus.
 
-    ``found`` has ``text`` and its identifier ``spans``.  Occurrences are
-    counted in distinct texts and outside identifiers.  Returns ``term``, the
+    ``found`` has ``text`` and the identifiers ``found`` in each of its
+    pieces.  Occurrences are counted in distinct texts and outside identifiers.  Returns ``term``, the
     number of ``contexts`` next to the identifier it reveals most often and
     the share ``removed`` of the uncertainty about it.  If all contexts belong
     to one identifier, no term can be told from the words around any.
     """
-    places = saved(
-        found.where(F.size("spans") > 0)
-        .distinct()
-        .withColumn("blanked", _blanked())
-        .withColumn("entity", F.explode(F.array_distinct(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["value"])))))
-        .withColumn("spans", F.filter("spans", lambda s: F.concat_ws(":", s["kind"], s["value"]) == F.col("entity")))
-        .select(
-            "entity",
-            F.transform("spans", lambda s: _window(F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)), s["end"] + CONTEXT_CHARS)).alias("contexts"),
-            F.array_join(F.transform(_joined_windows(F.col("spans")), lambda w: _window(w["start"], w["end"])), " ").alias("around"),
-        ),
-        "identifier-places",
-    )
-    contexts = saved(places.select("entity", F.explode("contexts").alias("context")).distinct(), "contexts")
+    places = saved(_surroundings(found), "identifier-places")
+    contexts = saved(places.select("entity", _whole_words(F.col("window")).alias("context")).distinct(), "contexts")
     total = contexts.count()
     entities = contexts.groupBy("entity").agg((F.count("*") / F.lit(float(max(total, 1)))).alias("usual"))
     several = (
@@ -150,7 +171,16 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("contexts"))
         .where(F.col("contexts") >= LEAST_CONTEXTS)
     )
-    near = saved(places.select("entity", F.explode(_words("around")).alias("term")).groupBy("entity", "term").agg(F.count("*").alias("near")), "near-terms")
+    # Words between two places of one identifier lie in both windows and count once.
+    last = F.lag("end").over(Window.partitionBy("text_id", "entity").orderBy("start"))
+    shared = F.col("last") + CONTEXT_CHARS - F.greatest(F.col("start") - CONTEXT_CHARS, F.lit(0))
+    twice = F.when(shared > 0, _whole_words(F.substring(F.col("window"), F.lit(1), shared + 2))).otherwise("")
+    counted = F.array(F.struct(F.lit(1).alias("n"), _whole_words(F.col("window")).alias("part")), F.struct(F.lit(-1).alias("n"), twice.alias("part")))
+    near = saved(
+        places.withColumn("last", last).select("entity", F.inline(counted)).select("entity", "n", F.explode(_words("part")).alias("term"))
+        .groupBy("entity", "term").agg(F.sum("n").alias("near")),
+        "near-terms",
+    )
     beside = near.groupBy("term").agg(F.sum("near").alias("beside"))
     k, m, usual = F.col("near"), F.col("beside"), F.col("usual")
     # Chernoff's bound on the chance of so many occurrences next to this identifier among those next to any.
@@ -161,7 +191,7 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
         return candidates.select("term", "contexts", F.lit(0.0).alias("removed"))
     everywhere = (
         found.distinct()
-        .select(F.when(F.size("spans") > 0, _blanked()).otherwise(F.col("text")).alias("blanked"))
+        .select(F.array_join(_blanked(), "").alias("blanked"))
         .select(F.explode(_words("blanked")).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("occurrences"))
@@ -176,20 +206,13 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
     )
 
 
-def personal_data(docs: DataFrame) -> DataFrame:
-    """Add ``spans``, the personal data in each text, to ``docs``.
-
-    ``docs`` has ``doc_id`` and ``text``; other columns stay, except that one
-    named ``spans`` is replaced.  A span has ``start``, ``end`` (code points,
-    end exclusive), ``kind`` (one of ``KINDS`` or ``term``), ``rank`` (order
-    of the kinds) and ``value``.  Null and empty texts have no spans; repeated
-    rows each get theirs.
-    """
-    text = F.coalesce("text", F.lit(""))
-    found = docs.withColumn("spans", identifier_spans(text))
-    terms = saved(disclosing_terms(found.select("text", "spans")), "disclosing-terms")
+def _searched(docs: DataFrame) -> DataFrame:
+    """``docs`` (``doc_id``, ``text`` and other columns) with the spans ``found`` in each piece of the text."""
+    docs = docs.withColumn("found", F.transform(_pieces(F.coalesce("text", F.lit(""))), _identifiers))
+    docs = saved(docs, "identifiers")
+    terms = saved(disclosing_terms(docs.select("text", "found")), "disclosing-terms")
     if terms.isEmpty():
-        return found
+        return docs
     used = saved(
         docs.select("doc_id", F.explode(F.array_distinct(_words("text"))).alias("term"))
         .join(terms.select("term"), "term")
@@ -198,35 +221,49 @@ def personal_data(docs: DataFrame) -> DataFrame:
         "documents-with-terms",
     )
     pattern = F.concat(F.lit(f"(?<!{_LETTER})(?:"), F.col("_terms"), F.lit(f")(?!{_LETTER})"))
-    more = F.when(F.col("_terms").isNotNull(), _matches(text, pattern, "term", len(KINDS))).otherwise(F.array().cast(_SPANS))
+    more = F.zip_with(_pieces(F.col("text")), "found", lambda p, spans: F.array_sort(F.concat(spans, _matches(p, pattern, "term", len(KINDS)))))
     return (
-        found.join(used, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
-        .withColumn("spans", F.array_sort(F.concat("spans", more)))
+        docs.join(used, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
+        .withColumn("found", F.when(F.col("_terms").isNotNull(), more).otherwise(F.col("found")))
         .drop("_doc", "_terms")
     )
 
 
+def _with_row(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns in one, where their names can't clash."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", *([F.struct(*others).alias("_row")] if others else []))
+
+
+def _column(name: str) -> Column:
+    return F.col(name) if name in ("doc_id", "text") else F.col("_row")[name].alias(name)
+
+
+def personal_data(docs: DataFrame) -> DataFrame:
+    """Add ``spans``, the personal data in each text, to ``docs``.
+
+    ``docs`` has ``doc_id`` and ``text``; other columns stay, except that one
+    named ``spans`` is replaced.  A span has ``start``, ``end`` (code points,
+    end exclusive), ``kind`` (one of ``KINDS`` or ``term``), ``rank`` (order
+    of the kinds) and ``value``.  Null and empty texts have no spans; repeated
+    rows each get theirs.
+    """
+    return _searched(_with_row(docs)).select(*(_column(c) for c in docs.columns if c != "spans"), F.flatten("found").alias("spans"))
+
+
 def without_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with identifiers generalised to their kind and disclosing terms removed.
 
     Overlapping spans become one replacement; texts without spans, nulls
     included, stay as they are.  Other columns stay too, whatever their names.
     """
-    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-
-    def step(state: Column, span: Column) -> Column:
-        kept = F.substring(F.col("text"), state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        label = F.when(span["kind"] == "term", F.lit("[...]")).otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))
-        text = F.when(span["start"] >= state["at"], F.concat(state["done"], kept, label)).otherwise(state["done"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), text.alias("done"))
 
-    def rest(state: Column) -> Column:
-        return F.concat(state["done"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
+    def label(_: Column, kind: Column) -> Column:
+        return F.when(kind.isNull(), "").when(kind == "term", "[...]").otherwise(F.concat(F.lit("["), kind, F.lit("]")))
 
-    clean = F.when(F.size("spans") > 0, F.aggregate("spans", start, step, rest)).otherwise(F.col("text"))
-    found = personal_data(docs.select("doc_id", "text", row))
-    return found.select(*((clean if c == "text" else F.col("_row")[c]).alias(c) for c in docs.columns))
+    pieces = F.zip_with(_pieces(F.col("text")), "found", lambda p, spans: _replaced(p, spans, label))
+    clean = F.when(F.exists("found", lambda spans: F.size(spans) > 0), F.array_join(pieces, "")).otherwise(F.col("text"))
+    return _searched(_with_row(docs)).select(*(clean.alias(c) if c == "text" else _column(c) for c in docs.columns))
 
 
 def privacy_report(docs: DataFrame) -> DataFrame:

@@ -107,3 +107,25 @@ def test_short_names_at_the_ends_of_a_text_are_protected(spark):
 
 def test_empty_table(spark):
     assert privacy_report(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_long_texts_are_searched_and_cleaned_whole(spark):
+    """Fifty thousand made-up addresses, and texts whose identifiers lie around the places where long texts are cut."""
+    many = " ".join(f"to user{i}@mail.example.com" for i in range(50_000))
+    around = ["x" * n + " Ann called +1 (017) 555-7713 from 10.0.0.1 " + "word 4111 1111 1111 1111 " * 200 for n in range(2000, 2060, 7)]
+    docs = spark.createDataFrame([(i, t, i) for i, t in enumerate([many, *around])], "doc_id long, text string, `a.b` long")
+    rows = {r["doc_id"]: r for r in personal_data(docs).collect()}
+    for i, text in enumerate([many, *around]):
+        assert [(s["start"], s["rank"], s["end"], s["kind"]) for s in rows[i]["spans"] if s["kind"] != "term"] == sorted(expected(text))
+        assert rows[i]["a.b"] == i
+    clean = without_personal_data(docs.where("doc_id = 0")).first()
+    assert clean["text"] == " ".join(["to [email]"] * 50_000)
+
+
+def test_words_between_two_places_of_an_identifier_count_once(spark):
+    """The made-up name stands as often outside as beside the address, if the place between two addresses counts once."""
+    text = "ann@mail.example.com Quillon ann@mail.example.com"
+    near = [f"{text} a{i} b{i}" for i in range(6)]
+    others = [f"other{i} x{i}@mail.example.com e{i}" for i in range(60)]
+    assert terms(spark, near + others) == {"Quillon"}
+    assert terms(spark, near + others + [f"f{i} Quillon g{i}" for i in range(7)]) == set()
