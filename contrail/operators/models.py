@@ -30,6 +30,7 @@ def _median(c: str) -> Column:
 
 DURATION_LEVELS = [
     # (key columns, least training flights for the key to be used)
+    (["callsign", "estDepartureAirport", "estArrivalAirport", "weekday", "hour"], 5),
     (["callsign", "estDepartureAirport", "estArrivalAirport", "hour"], 5),
     (["callsign", "estDepartureAirport", "estArrivalAirport"], 3),
     (["callsign"], 1),
@@ -56,12 +57,9 @@ def predict_duration(rows: DataFrame, train: DataFrame) -> DataFrame:
     out = rows
     for i, ((keys, _), table) in enumerate(zip(DURATION_LEVELS, duration_model_tables(train))):
         out = out.join(table, keys, "left")
-    overall = train.agg(_median("duration")).first()[0]
+    overall = train.agg(_median("duration")).scalar()
     levels = [F.col(f"m{i}") for i in range(len(DURATION_LEVELS))]
-    fallback = F.lit(float(overall) if overall is not None else 0.0)
-    return out.withColumn(
-        "predicted_seconds", F.greatest(F.coalesce(*levels, fallback), F.lit(0.0))
-    )
+    return out.withColumn("predicted_seconds", F.greatest(F.coalesce(*levels, overall), F.lit(0.0)))
 
 
 def flight_duration_model(flights: DataFrame, split_date="2024-03-15") -> DataFrame:
@@ -85,18 +83,20 @@ def flight_duration_model(flights: DataFrame, split_date="2024-03-15") -> DataFr
 
 
 ARRIVAL_LEVELS = [
-    ["callsign", "estDepartureAirport", "hour"],
-    ["callsign", "estDepartureAirport"],
-    ["callsign"],
+    # (key columns, least training flights for the key to be used)
+    (["callsign", "estDepartureAirport", "weekday", "hour"], 5),
+    (["callsign", "estDepartureAirport", "hour"], 3),
+    (["callsign", "estDepartureAirport"], 1),
+    (["callsign"], 1),
 ]
 
 
-def arrival_mode_table(train: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Most frequent training arrival per key (ties: smallest code)."""
+def arrival_mode_table(train: DataFrame, keys: list[str], min_n: int, name: str) -> DataFrame:
+    """Most frequent training arrival (ties: smallest code) per key with at least ``min_n`` flights."""
     counts = train.groupBy(*keys, "estArrivalAirport").agg(F.count("*").alias("n"))
     return counts.groupBy(*keys).agg(
-        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("estArrivalAirport").alias("a"))).alias("best")
-    ).select(*keys, F.col("best.a").alias(name))
+        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("estArrivalAirport").alias("a"))).alias("best"), F.sum("n").alias("flights")
+    ).where(F.col("flights") >= min_n).select(*keys, F.col("best.a").alias(name))
 
 
 def arrival_airport_imputation(flights: DataFrame) -> DataFrame:
@@ -106,15 +106,15 @@ def arrival_airport_imputation(flights: DataFrame) -> DataFrame:
     multiple of 10.  Training: the other flights with a known arrival.
     """
     base = flights.where(F.col("callsign").isNotNull() & (F.col("callsign") != "")).select(
-        "icao24", "firstSeen", "callsign", "estDepartureAirport", "estArrivalAirport", _hour().alias("hour")
+        "icao24", "firstSeen", "callsign", "estDepartureAirport", "estArrivalAirport", _hour().alias("hour"), _weekday().alias("weekday")
     )
     known = F.col("estArrivalAirport").isNotNull()
     holdout = known & (F.col("firstSeen") % 10 == 0)
     train = base.where(known & ~holdout)
     targets = base.where(holdout | ~known).withColumn("is_holdout", holdout)
     out = targets
-    for i, keys in enumerate(ARRIVAL_LEVELS):
-        out = out.join(arrival_mode_table(train, keys, f"p{i}"), keys, "left")
+    for i, (keys, min_n) in enumerate(ARRIVAL_LEVELS):
+        out = out.join(arrival_mode_table(train, keys, min_n, f"p{i}"), keys, "left")
     return out.select(
         "icao24",
         "firstSeen",
