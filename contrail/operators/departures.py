@@ -6,8 +6,10 @@ looks at flight numbers over weeks.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -260,33 +262,125 @@ def unrecorded_flight_evidence(outcomes: DataFrame, rotations: DataFrame) -> Dat
 
 # Flights that would have brought the customer there instead.
 
-#: Parts that a day's questions are split into.
-QUESTION_PARTS = 16
+#: Parts that a day's questions are split into, by target.
+QUESTION_PARTS = 4
+#: Targets that the connections of a day are worked out for at once.
+TARGET_BLOCK = 64
+
+
+class Timetable:
+    """The flights of a few days, to find the earliest arrivals at some targets.
+
+    Flights are held by airport and take-off.  ``best[i, t]`` is the earliest
+    arrival at target ``t`` of all chains that leave flight ``i``'s airport no
+    earlier than it does, with the fewest flights of such a chain as the lower
+    digits.  It follows from later flights alone, so one pass backwards in
+    time settles every question, however many there are.
+    """
+
+    def __init__(self, flights: pd.DataFrame, connection: int):
+        ends = pd.concat([flights["estDepartureAirport"], flights["estArrivalAirport"]])
+        codes, airports = pd.factorize(ends)
+        self.airports = pd.Index(airports)
+        order = np.lexsort((flights["firstSeen"], codes[: len(flights)]))
+        self.origin, self.to = codes[: len(flights)][order], codes[len(flights) :][order]
+        self.callsign = flights["callsign"].to_numpy()[order]
+        leaves, lands = (flights[c].to_numpy(np.int64)[order] for c in ("firstSeen", "lastSeen"))
+        self.zero = int(leaves.min())
+        self.leaves, self.lands = leaves - self.zero, lands - self.zero
+        self.span = int(self.lands.max()) + connection + 1
+        self.keys = self.origin * self.span + self.leaves
+        self.unit = len(self.airports) + 2  # a best chain visits no airport twice
+        # Flights that take off within this time can't follow each other.
+        self.apart = int((self.lands - self.leaves).min()) + connection
+        self.next = self.first_from(self.to, self.lands + connection)
+
+    def first_from(self, airport: np.ndarray, ready: np.ndarray) -> np.ndarray:
+        """The first flight from each airport at or after a time; the number of flights if there is none."""
+        found = np.searchsorted(self.keys, airport * self.span + np.clip(ready, 0, self.span - 1))
+        there = np.append(self.origin, -1)[found] == airport
+        return np.where(there & (ready < self.span), found, len(self.keys))
+
+    def arrivals(self, targets: np.ndarray) -> np.ndarray:
+        """``best`` for these airports; values from ``never`` on mean that there is no chain."""
+        n, column = len(self.keys), np.full(len(self.airports), -1)
+        column[targets] = np.arange(len(targets))
+        kind = np.int32 if self.span * self.unit < np.iinfo(np.int32).max // 2 else np.int64
+        self.never = np.iinfo(kind).max // 2
+        best = np.full((n + 1, len(targets)), self.never, dtype=kind)
+        by_time = np.argsort(self.leaves, kind="stable")
+        times, end = self.leaves[by_time], n
+        while end:
+            begin = int(np.searchsorted(times, times[end - 1] - self.apart, "right"))
+            rows = np.sort(by_time[begin:end])
+            found = best[self.next[rows]] + 1
+            ends_here = np.flatnonzero(column[self.to[rows]] >= 0)
+            found[ends_here, column[self.to[rows[ends_here]]]] = self.lands[rows[ends_here]] * self.unit + 1
+            # The least of each flight and the later ones from its airport: those settled before, then those of this step.
+            later = np.flatnonzero(np.append(self.origin, -1)[rows + 1] == self.origin[rows])
+            found[later] = np.minimum(found[later], best[rows[later] + 1])
+            step, same = 1, np.arange(0)
+            while step < len(rows):
+                same = np.flatnonzero(self.origin[rows[:-step]] == self.origin[rows[step:]])
+                if not len(same):
+                    break
+                found[same] = np.minimum(found[same], found[same + step])
+                step *= 2
+            best[rows] = found
+            end = begin
+        return best
+
+    def chain(self, best: np.ndarray, first: int, target: int) -> list[str]:
+        """Callsigns of the chain behind ``best[first, target]``."""
+        callsigns = []
+        while True:
+            value = best[first, target]
+            last = int(np.searchsorted(self.origin, self.origin[first], "right"))
+            # The value grows with the take-off; the last flight that has it is the one to take.
+            taken = bisect_right(range(first, last), value, key=lambda i: best[i, target]) + first - 1
+            callsigns.append(self.callsign[taken])
+            if value % self.unit == 1:
+                return callsigns
+            first = self.next[taken]
+
+
+def earliest_arrivals(questions: pd.DataFrame, flights: pd.DataFrame, connection: int, reach: int) -> pd.DataFrame:
+    """For each question (``origin``, ``target``, ``ready``) the earliest arrival within ``reach`` seconds.
+
+    Gives the time of ``arrival``, the fewest ``flights`` that reach it and
+    their ``callsigns``; questions without an answer are left out.
+    """
+    found = []
+    if len(questions) and len(flights):
+        table = Timetable(flights, connection)
+        origin, target = (table.airports.get_indexer(questions[c]) for c in ("origin", "target"))
+        asked = np.flatnonzero((origin >= 0) & (target >= 0))
+        ready = questions["ready"].to_numpy(np.int64) - table.zero
+        first = table.first_from(origin, ready)
+        targets = np.unique(target[asked])
+        for start in range(0, len(targets), TARGET_BLOCK):
+            block = targets[start : start + TARGET_BLOCK]
+            best = table.arrivals(block)
+            rows = asked[np.isin(target[asked], block)]
+            columns = np.searchsorted(block, target[rows])
+            values = best[first[rows], columns]
+            reached = (values < table.never) & (values // table.unit <= ready[rows] + reach)
+            for row, column, value in zip(rows[reached].tolist(), columns[reached].tolist(), values[reached].tolist()):
+                found.append((row, value // table.unit + table.zero, value % table.unit, table.chain(best, first[row], column)))
+    answers = pd.DataFrame(found, columns=["row", "arrival", "flights", "callsigns"])
+    asked = questions[["origin", "target", "ready"]].iloc[answers["row"].astype(int)].reset_index(drop=True)
+    return pd.concat([asked, answers.drop(columns="row")], axis=1)
 
 
 def soonest(flights: list[tuple], origin: str, target: str, ready: int, connection: int, latest: int) -> tuple[int, list[str]] | None:
-    """Earliest arrival and the callsigns of the fewest flights that reach it.
+    """Earliest arrival and the callsigns of the fewest flights that reach it, for one question.
 
-    ``flights`` are ``(take-off, landing, from, to, callsign)`` in order of
-    take-off, the first at or after ``ready``.  For every airport and number
-    of flights the earliest arrival so far is kept; one pass settles all.
+    ``flights`` are ``(take-off, landing, from, to, callsign)``.
     """
-    reached = {origin: {0: (ready - connection, ())}}
-    best = None
-    for start, end, a, b, callsign in flights:
-        if best and start >= best[0] or start > latest:
-            break
-        if end > latest or a not in reached:
-            continue
-        for count, (arrived, used) in list(reached[a].items()):
-            if arrived + connection > start:
-                continue
-            known = reached.setdefault(b, {})
-            if all(end < t for k, (t, _) in known.items() if k <= count + 1):
-                known[count + 1] = (end, (*used, callsign))
-                if b == target and (not best or (end, count + 1) < (best[0], len(best[1]))):
-                    best = (end, [*used, callsign])
-    return best
+    legs = pd.DataFrame(flights, columns=["firstSeen", "lastSeen", "estDepartureAirport", "estArrivalAirport", "callsign"])
+    question = pd.DataFrame({"origin": [origin], "target": [target], "ready": [ready]})
+    found = earliest_arrivals(question, legs, connection, latest - ready)
+    return (int(found["arrival"][0]), found["callsigns"][0]) if len(found) else None
 
 
 def flown_alternatives(outcomes: DataFrame, flights: DataFrame, min_connection: int = 45, max_hours: int = 24) -> DataFrame:
@@ -305,24 +399,15 @@ def flown_alternatives(outcomes: DataFrame, flights: DataFrame, min_connection:
         F.col("departureAirportIcao").alias("origin"), F.col("arrivalAirportIcao").alias("target"), ready.alias("ready")
     ).where("origin != target").distinct()
     questions = asked.withColumn("day", F.floor(F.col("ready") / SECONDS_PER_DAY)).withColumn(
-        "part", F.pmod(F.xxhash64("origin", "target", "ready"), F.lit(QUESTION_PARTS))
+        "part", F.pmod(F.xxhash64("target"), F.lit(QUESTION_PARTS))
     )
     day = F.floor(F.col("firstSeen") / SECONDS_PER_DAY)
-    timetable = flights.select(
+    timetable = flights.where(F.col("lastSeen") - F.col("firstSeen") <= reach).select(
         F.explode(F.sequence(day - days, day)).alias("day"), "firstSeen", "lastSeen", "estDepartureAirport", "estArrivalAirport", "callsign"
     ).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(QUESTION_PARTS - 1).cast("long"))))
 
     def answer(questions: pd.DataFrame, timetable: pd.DataFrame) -> pd.DataFrame:
-        legs = timetable.sort_values(["firstSeen", "lastSeen", "callsign"])
-        starts = legs["firstSeen"].to_numpy()
-        rows = list(legs[["firstSeen", "lastSeen", "estDepartureAirport", "estArrivalAirport", "callsign"]].itertuples(index=False, name=None))
-        found = []
-        for q in questions.itertuples():
-            first = int(starts.searchsorted(q.ready))
-            best = soonest(rows[first : int(starts.searchsorted(q.ready + reach, "right"))], q.origin, q.target, q.ready, connection, q.ready + reach)
-            if best:
-                found.append((q.origin, q.target, q.ready, best[0], len(best[1]), best[1]))
-        return pd.DataFrame(found, columns=["origin", "target", "ready", "arrival", "flights", "callsigns"])
+        return earliest_arrivals(questions, timetable, connection, reach)
 
     key = ["day", "part"]
     answers = questions.groupBy(*key).cogroup(timetable.groupBy(*key)).applyInPandas(

@@ -6,6 +6,7 @@ import json
 import os
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,6 +153,27 @@ def test_soonest_equals_trying_every_chain():
     assert hits > 10
 
 
+def test_one_pass_over_the_flights_answers_all_questions_of_some_targets(monkeypatch):
+    """Questions may grow with the flights, so none may look through the flights by itself."""
+    passes = []
+    work = dp.Timetable.arrivals
+    monkeypatch.setattr(dp.Timetable, "arrivals", lambda self, targets: passes.append(len(targets)) or work(self, targets))
+    rng = random.Random(3)
+    airports = [f"K{i:03}" for i in range(30)]
+    columns = ["firstSeen", "lastSeen", "estDepartureAirport", "estArrivalAirport", "callsign"]
+    flights = [(t, t + rng.randrange(600, 9000), *rng.sample(airports, 2), f"F{i}") for i, t in enumerate(rng.choices(range(NOON, NOON + 172800), k=3000))]
+    questions = [(*rng.sample(airports, 2), t) for t in rng.choices(range(NOON, NOON + 86400), k=5000)]
+    found = dp.earliest_arrivals(pd.DataFrame(questions, columns=["origin", "target", "ready"]), pd.DataFrame(flights, columns=columns), 2700, 86400)
+    assert passes == [30] and len(found) > 4500
+    by_name = {f[4]: f for f in flights}
+    for row in found.itertuples():
+        at, free = row.origin, row.ready
+        for start, end, a, b, _ in map(by_name.get, row.callsigns):
+            assert a == at and start >= free
+            at, free = b, end + 2700
+        assert (at, end, len(row.callsigns)) == (row.target, row.arrival, row.flights)
+
+
 def test_alternatives_worked_by_hand(spark):
     """A connection over midnight beats a later direct flight; one minute too little to change planes doesn't count."""
     h = 3600
