@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -97,31 +99,41 @@ def time_periods(minutes: np.ndarray, change_cost: int) -> list[tuple[int, int,
     distances plus ``change_cost`` per change (ties: fewest periods, then the
     longest first one, and so on; of equally good minutes the smallest).
 
-    Going backwards, the least cost of what remains is kept for every minute
-    that may be the usual one now: either it stays, or a change to the best
-    one is paid.  Work grows in proportion to the number of flights.
+    The best minute of a period is one of its own departures' or midnight, so
+    only those are tried.  A row that one minute explains for less than a
+    change costs is one period.  Else, going backwards, the least cost of what
+    remains is kept for every minute that may be the usual one now: either it
+    stays, or a change to the best one is paid.
     """
+    tried, kind = np.unique(np.append(minutes, 0), return_inverse=True)
+    kind = kind[:-1]
+    apart = _FROM_MIDNIGHT[(tried[:, None] - tried) % MINUTES]
+    alone = apart @ np.bincount(kind, minlength=len(tried))
+    if alone.min() <= change_cost:
+        return [(0, len(minutes), int(tried[alone.argmin()]))]
     unit = len(minutes) + 1  # costs count in these, so that a period more breaks ties between equal costs
     change = change_cost * unit + 1
-    stays = np.zeros((len(minutes), MINUTES // 8), dtype=np.uint8)
+    apart = apart * unit
+    stays = np.zeros((len(minutes), -(-len(tried) // 8)), dtype=np.uint8)
     best = np.zeros_like(stays)
-    cost = np.zeros(MINUTES, dtype=np.int64)
-    for i in range(len(minutes) - 1, -1, -1):
-        if i < len(minutes) - 1:
-            changed = cost.min() + change
-            stays[i] = np.packbits(cost <= changed)
-            cost = np.minimum(cost, changed)
-        cost = cost + np.roll(_FROM_MIDNIGHT, minutes[i]) * unit
-        best[i] = np.packbits(cost == cost.min())
+    cost = apart[kind[-1]]
+    least = cost.min()
+    best[-1] = np.packbits(cost == least)
+    for i in range(len(minutes) - 2, -1, -1):
+        changed = least + change
+        stays[i + 1] = np.packbits(cost <= changed)
+        cost = np.minimum(cost, changed) + apart[kind[i]]
+        least = cost.min()
+        best[i] = np.packbits(cost == least)
     periods, begin = [], 0
     while begin < len(minutes):
         usual, end = np.unpackbits(best[begin]).astype(bool), begin + 1
         while end < len(minutes):
-            longer = usual & np.unpackbits(stays[end - 1]).astype(bool)
+            longer = usual & np.unpackbits(stays[end]).astype(bool)
             if not longer.any():
                 break
             usual, end = longer, end + 1
-        periods.append((begin, end, int(usual.argmax())))
+        periods.append((begin, end, int(tried[usual.argmax()])))
         begin = end
     return periods
 
@@ -131,27 +143,42 @@ def retimed_flights(flights: DataFrame, change_cost: int = 720) -> DataFrame:
 
     A new period begins only where it explains the departures better by more
     than ``change_cost`` minutes in all, so a late flight makes none.
-    One task holds the take-off times of one callsign at one airport, of
-    which there are a few for each day.
+    Flights arrive in order, many callsigns at a time; the take-off times of
+    one callsign at one airport, a few for each day, are held at once.
     """
-
-    def cut(flights: pd.DataFrame) -> pd.DataFrame:
-        flights = flights.sort_values(["firstSeen", "icao24"])
-        seconds = flights["firstSeen"].to_numpy()
-        rows, before = [], None
-        for number, (begin, end, usual) in enumerate(time_periods(seconds // 60 % MINUTES, change_cost), 1):
-            shift = None if before is None else (usual - before + MINUTES // 2 - 1) % MINUTES - MINUTES // 2 + 1
-            rows.append((number, seconds[begin], seconds[end - 1], end - begin, usual, shift))
-            before = usual
-        found = pd.DataFrame(rows, columns=["period", "first", "last", "flights", "usual_minute", "shift_minutes"])
+    key = ["callsign", "estDepartureAirport"]
+
+    def cut(flights: pd.DataFrame, begins: np.ndarray) -> pd.DataFrame:
+        seconds, rows = flights["firstSeen"].to_numpy(), []
+        for first, last in zip(begins.tolist(), (*begins[1:].tolist(), len(flights))):
+            before = None
+            for number, (begin, end, usual) in enumerate(time_periods(seconds[first:last] // 60 % MINUTES, change_cost), 1):
+                shift = None if before is None else (usual - before + MINUTES // 2 - 1) % MINUTES - MINUTES // 2 + 1
+                rows.append((first, number, seconds[first + begin], seconds[first + end - 1], end - begin, usual, shift))
+                before = usual
+        found = pd.DataFrame(rows, columns=["row", "period", "first", "last", "flights", "usual_minute", "shift_minutes"])
         found["shift_minutes"] = found["shift_minutes"].astype("Int32")
-        return found.assign(callsign=flights["callsign"].iloc[0], airport=flights["estDepartureAirport"].iloc[0])
+        names = flights[key].iloc[found.pop("row")].set_axis(["callsign", "airport"], axis=1).reset_index(drop=True)
+        return pd.concat([names, found], axis=1)
+
+    def cut_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for flights in batches:
+            if held is not None:
+                flights = pd.concat([held, flights], ignore_index=True)
+            begins = np.flatnonzero((flights[key] != flights[key].shift()).any(axis=1))
+            if len(begins) > 1:
+                yield cut(flights.iloc[: begins[-1]], begins[:-1])
+            held = flights.iloc[begins[-1] :] if len(begins) else None  # may go on in the next batch
+        if held is not None:
+            yield cut(held, np.array([0]))
 
     periods = (
         flights.where("callsign <> '' AND estDepartureAirport IS NOT NULL")
-        .select("callsign", "estDepartureAirport", "firstSeen", "icao24")
-        .groupBy("callsign", "estDepartureAirport")
-        .applyInPandas(cut, "callsign string, airport string, period int, first long, last long, flights long, usual_minute int, shift_minutes int")
+        .select(*key, "firstSeen", "icao24")
+        .repartition(*key)
+        .sortWithinPartitions(*key, "firstSeen", "icao24")
+        .mapInPandas(cut_all, "callsign string, airport string, period int, first long, last long, flights long, usual_minute int, shift_minutes int")
     )
     return periods.select(
         "callsign", "airport", "period", F.timestamp_seconds("first").alias("first_flight"), F.timestamp_seconds("last").alias("last_flight"),

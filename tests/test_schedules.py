@@ -93,6 +93,27 @@ def test_periods_equal_trying_every_cut():
             assert usual == np.minimum(apart, 1440 - apart).sum(0).argmin()
 
 
+def test_a_steady_row_is_settled_without_a_search(monkeypatch):
+    """Most callsigns keep their time; none of their flights may cost a step of the search for changes."""
+    minutes = np.array([600, 610, 590] * 20)
+    assert sc.time_periods(minutes, 399) == [(0, 60, 600)]
+    monkeypatch.setattr(np, "packbits", None)
+    assert sc.time_periods(minutes, 400) == [(0, 60, 600)]
+
+
+def test_retimed_flights_do_not_depend_on_batches(spark):
+    rows = [("a", START + d * DAY + (d // 7 % 2) * 8 * 3600 + n, f"XAA{n}", "KA", None) for n in range(1, 4) for d in range(28)]
+    whole = sc.retimed_flights(spark.createDataFrame(rows, FLIGHT), 300).collect()
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(batch)
+    spark.conf.set(batch, 3)
+    try:
+        cut = sc.retimed_flights(spark.createDataFrame(rows, FLIGHT), 300).collect()
+    finally:
+        spark.conf.set(batch, usual)
+    assert sorted(map(str, cut)) == sorted(map(str, whole)) and len(whole) == 12 and sum(r.flights for r in whole) == 84
+
+
 def test_retimed_flights_worked_by_hand(spark):
     """A flight moved over midnight is found; one late flight and a steady callsign give no new period."""
     rows = [("a", START + d * DAY + 23 * 3600 + 59 * 60 + (0 if d != 4 else 3 * 3600), "XAA1", "KA", None) for d in range(10)]
