@@ -24,7 +24,7 @@ from contrail.streaming.sources import table_stream
 SIGHTINGS = "flight_sightings"
 
 
-def flights_incremental(spark: SparkSession, root: str, max_files_per_trigger: int = 1) -> DataFrame:
+def flights_incremental(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Clean landed flight records incrementally into an append-only table."""
     run = run_folder(spark, "flights_incremental")
     jobs.incremental_flights(table_stream(spark, root, SIGHTINGS, max_files_per_trigger),
@@ -32,7 +32,7 @@ def flights_incremental(spark: SparkSession, root: str, max_files_per_trigger: i
     return spark.read.parquet(f"{run}/out")
 
 
-def stream_offer_segments(spark: SparkSession, root: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_offer_segments(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Flatten landed offer pages into legs incrementally, once per page."""
     run = run_folder(spark, "stream_offer_segments")
     jobs.offer_segments_stream(table_stream(spark, root, "offer_pages", max_files_per_trigger),

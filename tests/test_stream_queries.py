@@ -21,3 +21,14 @@ def test_matches_sql(spark, data_dir, query, sql):
     if not os.path.isdir(root):
         root = os.path.join(data_dir, "sf0.01")
     assert_same_rows(query(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("query", [q.stream_offer_segments, q.flights_incremental])
+def test_a_run_reads_all_landed_files_together(spark, sf001, tmp_path, monkeypatch, query):
+    """One file at a time would leave all cores but one idle."""
+    for name in ("offer_pages", q.SIGHTINGS):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(5).write.parquet(f"{tmp_path}/{name}.parquet")
+    expected = query(spark, sf001).count()
+    monkeypatch.setattr(q, "run_folder", lambda spark, name: f"{tmp_path}/run")
+    assert query(spark, str(tmp_path)).count() == expected > 0
+    assert [f for f in os.listdir(tmp_path / "run/checkpoint/commits") if f.isdigit()] == ["0"]
