@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators.flights import clean_flights
 from contrail.schemas import FLIGHT_RECORD_COLUMNS
+from contrail.sinks.landing import land_flights
 from contrail.streaming import jobs
 from contrail.streaming.sources import parquet_stream
 from tests.sql_check import _norm
@@ -89,7 +90,6 @@ def test_partial_counts_survive_restarts(spark, sf0001):
 
 
 def test_incremental_flights_from_landed_json(spark, sf0001):
-    from contrail.sinks.landing import land_flights
     from contrail.streaming.sources import json_flight_stream
 
     records = spark.read.parquet(os.path.join(sf0001, "flight_sightings.parquet"))
@@ -165,3 +165,20 @@ def test_unflown_alerts_over_several_batches(spark, ahead):
     assert sorted((r.flightId, r.deadline.day) for r in got) == [("XA2", 9), ("XA3", 10)]
     waiting = spark.read.parquet(f"{root}/out/waiting").where(f"turn = {(i % 2)}")
     assert "XA4" in {r.flightId for r in waiting.collect()}
+
+
+def test_landed_flights_fill_one_file_per_folder(spark, tmp_path):
+    """However much a task has to write: files in thousands of folders cost far more than their bytes."""
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    record = '{"icao24":"abc123","firstSeen":1704067200}'
+    responses = spark.range(0, 4000, 1, 8).selectExpr(
+        "'departure' AS direction", "concat('K', id % 20) AS airport", "DATE'2024-01-01' AS extracted_at", f"'[{record},{record}]' AS body"
+    )
+    usual = spark.conf.get(size)
+    spark.conf.set(size, "1k")
+    try:
+        land_flights(responses, str(tmp_path / "landed"))
+    finally:
+        spark.conf.set(size, usual)
+    assert len(list(tmp_path.glob("landed/*/*/*/*.json"))) == 20
+    assert spark.read.text(str(tmp_path / "landed")).count() == 8000
