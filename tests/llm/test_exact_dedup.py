@@ -39,5 +39,17 @@ def test_rows_without_an_id_stay(spark):
     assert sorted(left, key=str) == [(1, "a b"), (None, "c d"), (None, "e f")]
 
 
+def test_texts_are_not_shuffled_again_to_drop_a_few(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.greatest("id", F.lit(100)).cast("string").alias("text"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "40k")  # twenty thousand ids take more, a hundred less
+    try:
+        left = without_exact_duplicates(docs)
+        assert left.count() == 19_900
+        assert "SortMergeJoin" not in left._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_empty_table(spark):
     assert exact_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -1,10 +1,13 @@
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from contrail.llm import jaccard_join
-from contrail.llm.jaccard_join import near_duplicates, without_near_duplicates
+from contrail.llm.jaccard_join import linked, near_duplicates, without_near_duplicates
 
 
 def shingles(text):
@@ -65,5 +68,28 @@ def test_rows_without_an_id_stay(spark):
     assert sorted(left, key=str) == [(1, "a b"), (None, "c d"), (None, "e f")]
 
 
+def test_texts_are_not_shuffled_again_to_drop_a_few(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.greatest("id", F.lit(100)).cast("string").alias("text"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "40k")  # twenty thousand ids take more, a hundred less
+    try:
+        left = without_near_duplicates(docs)
+        assert left.count() == 19_900
+        assert "SortMergeJoin" not in left._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_comparing_a_large_block_holds_few_matrices():
+    """Three thousand sets, every two neighbours equal: their matrix of common shingles has 36 MB."""
+    sets = [np.arange(10, dtype=np.uint64) + np.uint64(i // 2 * 10) for i in range(3000)]
+    tracemalloc.start()
+    links = linked(sets)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 150e6
+    assert links.sum() == 3000 and all(links[i, i ^ 1] for i in range(3000))
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
