@@ -1,6 +1,7 @@
 import hashlib
 import re
 
+from contrail.llm import privacy
 from contrail.llm.privacy import personal_data, privacy_report, without_personal_data
 
 KINDS = {
@@ -129,3 +130,21 @@ def test_words_between_two_places_of_an_identifier_count_once(spark):
     others = [f"other{i} x{i}@mail.example.com e{i}" for i in range(60)]
     assert terms(spark, near + others) == {"Quillon"}
     assert terms(spark, near + others + [f"f{i} Quillon g{i}" for i in range(7)]) == set()
+
+
+def test_terms_are_counted_without_shuffling_texts(spark, monkeypatch):
+    texts = [f"a{i} b{i} met Quillon at ann@mail.example.com c{i} d{i}" for i in range(5)]
+    texts += [f"other{i} met at x{i}@mail.example.com e{i}" for i in range(60)] + texts[:1] * 20
+    plans = []
+
+    def counted(found):
+        result = disclosing_terms(found)
+        plans.append(result._jdf.queryExecution().executedPlan().toString())
+        return result
+
+    disclosing_terms = privacy.disclosing_terms
+    monkeypatch.setattr(privacy, "disclosing_terms", counted)
+    assert terms(spark, texts) == {"Quillon"}
+    assert "hashpartitioning(text" not in plans[0]
+    monkeypatch.setattr(privacy, "SENT_TERMS", 0)
+    assert terms(spark, texts) == {"Quillon"}
